@@ -74,6 +74,17 @@ def overwrite_table(df: DataFrame, path: str, staging_path: str,
     return df.sparkSession.read.parquet(path)
 
 
+def publish(staged: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Publish rows already staged elsewhere: overwrite the partitions present
+    in them, or the whole table when it is not partitioned."""
+    writer = staged.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+        _with_overwrite_mode(staged.sparkSession, "dynamic", lambda: writer.parquet(path))
+    else:
+        _with_overwrite_mode(staged.sparkSession, "static", lambda: writer.parquet(path))
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                          staging_path: str | None = None) -> None:
     """Replace only the partitions present in ``df``; others are untouched."""
