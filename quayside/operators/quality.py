@@ -64,21 +64,29 @@ class Check:
         return "size_size" if self.type == "size" else f"{self.column}_{self.type}"
 
 
-def _assert(assertion: str, metric: str) -> Column:
+def assertion_holds(assertion: str, metric: str) -> Column:
+    """An assertion over ``value`` evaluated on the column ``metric``."""
     return F.expr(re.sub(r"\bvalue\b", metric, assertion))
 
 
-def _share_counts(check: Check) -> Column:
-    """Count of passing rows for the row-share checks computed in the fused pass."""
+def row_passes(check: Check) -> Column:
+    """Whether one row passes a row-share check (never NULL)."""
     c = F.col(check.column)
     if check.type == "complete":
-        return F.count(c)
-    if check.type == "contained_in":
-        return F.count_if(c.isNull() | c.isin(*check.values))
-    if check.type == "non_negative":
-        return F.count_if(c.isNull() | (c >= 0))
-    pattern = {"name": NAME_PATTERN, "email": EMAIL_PATTERN, "url": URL_PATTERN}[check.type]
-    return F.count_if(F.coalesce(c.cast("string").rlike(pattern), F.lit(False)))
+        cond = c.isNotNull()
+    elif check.type == "contained_in":
+        cond = c.isNull() | c.isin(*check.values)
+    elif check.type == "non_negative":
+        cond = c.isNull() | (c >= 0)
+    else:
+        pattern = {"name": NAME_PATTERN, "email": EMAIL_PATTERN, "url": URL_PATTERN}[check.type]
+        cond = c.cast("string").rlike(pattern)
+    return F.coalesce(cond, F.lit(False))
+
+
+def _share_counts(check: Check) -> Column:
+    """Count of passing rows for the row-share checks computed in the fused pass."""
+    return F.count_if(row_passes(check))
 
 
 def _metric(check: Check) -> Column:
@@ -124,7 +132,7 @@ def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
                 passed = F.col(f"_g{i}") == F.col("_n")
             else:
                 metric = F.col(f"_m{i}")
-                passed = F.coalesce(F.col(f"_m{i}").isNotNull() & _assert(c.assertion, f"_m{i}"),
+                passed = F.coalesce(F.col(f"_m{i}").isNotNull() & assertion_holds(c.assertion, f"_m{i}"),
                                     F.lit(False))
             rows.append(_report_row(i, c, metric, passed))
         parts.append(fused.select(F.inline(F.array(*rows))))

@@ -131,3 +131,26 @@ def test_foreign_key_orphans(spark):
     parent = spark.createDataFrame([(1,)], "id long")
     got = [tuple(r) for r in foreign_key_orphans(child, "p", parent, "id", "fk").collect()]
     assert got == [("fk", 9, 2)]
+
+
+def test_stab_matches_brute_force(spark):
+    import random
+
+    from quayside.operators.intervals import stab
+
+    rnd = random.Random(7)
+    ivs = []
+    for _ in range(300):
+        lo = rnd.randrange(0, 200)
+        hi = lo + rnd.randrange(-3, 60)
+        ivs.append((lo, hi, rnd.choice([None, rnd.randrange(-50, 50)])))
+    points = [(p,) for p in range(0, 256)]
+    idf = spark.createDataFrame(ivs, "lo long, hi long, v long")
+    pdf = spark.createDataFrame(points, "p long")
+    got = {r["p"]: (r["n"], r["s"], r["mx"], r["mn"]) for r in stab(
+        idf, "lo", "hi", pdf, "p", [("n", "count", "v"), ("s", "sum", "v"), ("mx", "max", "v"),
+                                    ("mn", "min", "v")], levels=8).collect()}
+    for (p,) in points:
+        vals = [v for lo, hi, v in ivs if lo <= p <= hi and v is not None]
+        want = (len(vals), sum(vals), max(vals) if vals else None, min(vals) if vals else None)
+        assert got[p] == want, p
