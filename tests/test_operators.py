@@ -154,3 +154,37 @@ def test_stab_matches_brute_force(spark):
         vals = [v for lo, hi, v in ivs if lo <= p <= hi and v is not None]
         want = (len(vals), sum(vals), max(vals) if vals else None, min(vals) if vals else None)
         assert got[p] == want, p
+
+
+def _walk_brute(links, ends):
+    out = {}
+    for start in links:
+        seen, cur, hops = [start], start, 0
+        while True:
+            if cur in ends:
+                out[start] = (cur, hops, "ok")
+                break
+            nxt = links[cur]
+            if nxt is None or nxt not in links:
+                out[start] = (cur, hops, "broken")
+                break
+            hops += 1
+            if nxt in seen:
+                out[start] = (None, hops, "cycle")
+                break
+            seen.append(nxt)
+            cur = nxt
+    return out
+
+
+def test_walk_links_matches_brute_force(spark):
+    from quayside.operators.hierarchy import walk_links
+
+    # Chains, a missing target, a NULL link, a 3-cycle with a tail and a 2-cycle.
+    links = {1: 1, 2: 1, 3: 2, 4: 3, 5: 4, 6: 99, 7: 6, 8: None, 9: 10, 10: 11, 11: 9, 12: 9,
+             13: 12, 14: 15, 15: 14, 16: 5}
+    ends = {k for k, v in links.items() if v == k}
+    df = spark.createDataFrame(list(links.items()), "id long, nxt long")
+    got = {r["id"]: (r["final"], r["hops"], r["status"])
+           for r in walk_links(df, "id", "nxt", F.col("id") == F.col("nxt")).collect()}
+    assert got == _walk_brute(links, ends)
