@@ -158,6 +158,16 @@ def gate_passes(report: DataFrame) -> bool:
     return row is None or int(row["bad"]) == 0
 
 
+def audit(df: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, bool]:
+    """Run the checks once and return the report (one row per check, held as
+    a small local frame so writing it and gating on it do not run the checks
+    again) and whether the gate passes."""
+    rows = run_checks(df, checks).collect()
+    report = df.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
+    passed = not any(r["level"] == "error" and not r["passed"] for r in rows)
+    return report, passed
+
+
 def gate_row(report: DataFrame) -> DataFrame:
     """The report's gate as one more report row: passed when no error failed."""
     return report.agg(

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from quayside.functions.calendar import calendar_attributes
 from quayside.functions.decode import decode_flag, days_of_date
 from quayside.functions.fingerprint import row_fingerprint
-from quayside.operators.quality import Check, gate_passes, run_checks
+from quayside.operators.quality import Check, audit
 from quayside.operators.scd import DimensionSpec, as_of, scd_merge
 from quayside.plans.states import Landing, before_date
 from quayside.session import new_run_dir
-from quayside.sources.tables import overwrite_table, stage, upsert_rows, write_report
+from quayside.sources.tables import overwrite_table, publish, stage, upsert_rows, write_report
 
 # The two loads every dimension query replays: the state at the start of
 # 2025, then the state at the end of the captured period.
@@ -233,6 +233,41 @@ def supplier_source(t: Landing, as_of_date: str | None) -> DataFrame:
 SourceFn = Callable[[Landing, "str | None"], DataFrame]
 
 
+# Natural keys of each dimension's source rows, without the lookups: the
+# lookups are left joins on unique keys, so they never add or drop rows.
+def city_ids(t: Landing, as_of_date: str | None) -> DataFrame:
+    return t.current("application_cities", before_date(as_of_date), ["cityid"]).select(
+        F.col("cityid").alias("city_id"))
+
+
+def customer_ids(t: Landing, as_of_date: str | None) -> DataFrame:
+    return t.current("sales_customers", before_date(as_of_date), ["customerid"]).select(
+        F.col("customerid").alias("customer_id"))
+
+
+def employee_ids(t: Landing, as_of_date: str | None) -> DataFrame:
+    people = t.current("application_people", before_date(as_of_date), ["personid", "isemployee"])
+    return people.where(F.col("isemployee") == 1).select(F.col("personid").alias("employee_id"))
+
+
+def stock_item_ids(t: Landing, as_of_date: str | None) -> DataFrame:
+    return t.current("warehouse_stock_items", before_date(as_of_date), ["stockitemid"]).select(
+        F.col("stockitemid").alias("stock_item_id"))
+
+
+def supplier_ids(t: Landing, as_of_date: str | None) -> DataFrame:
+    return t.images("purchasing", "suppliers", as_of_date).select(
+        F.col("supplierid").alias("supplier_id"))
+
+
+def payment_method_ids(t: Landing, as_of_date: str | None) -> DataFrame:
+    return payment_method_source(t, as_of_date).select("payment_method_id")
+
+
+def transaction_type_ids(t: Landing, as_of_date: str | None) -> DataFrame:
+    return transaction_type_source(t, as_of_date).select("transaction_type_id")
+
+
 @dataclass(frozen=True)
 class Load:
     """One dimension load: the load date and the as-of date of its sources
@@ -261,11 +296,10 @@ def load_dimension(target: DataFrame | None, source: DataFrame, spec: DimensionS
     overwrite the published dimension only when the audit passes."""
     candidate = scd_merge(target, source, spec, load_date)
     staged = stage(candidate, f"{run_dir}/staging/{spec.name}/{load_date}")
-    report = run_checks(staged, spec.checks)
+    report, published = audit(staged, spec.checks)
     write_report(report, f"{run_dir}/reports/{spec.name}/load_date={load_date}")
-    published = gate_passes(report)
     if published:
-        overwrite_table(staged, table_path, f"{run_dir}/staging/{spec.name}/{load_date}-publish")
+        publish(staged, table_path)
     return LoadResult(staged, report, published)
 
 

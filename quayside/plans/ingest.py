@@ -38,8 +38,7 @@ from pyspark.sql import functions as F
 from quayside.functions.decode import decode_epoch_micros, decode_flag, micros_of_date
 from quayside.operators.intervals import stab
 from quayside.operators.latest import latest_per_key
-from quayside.operators.quality import (
-    SHARE_TYPES, Check, assertion_holds, gate_passes, row_passes, run_checks)
+from quayside.operators.quality import SHARE_TYPES, Check, assertion_holds, audit, row_passes
 from quayside.plans.specs import (
     CUSTOMER_TRANSACTIONS, CUSTOMERS, INVOICE_LINES, IngestSpec, map_columns)
 from quayside.plans.states import Landing
@@ -150,9 +149,8 @@ def validate_batch(spark: SparkSession, spec: IngestSpec, raw_path: str, validat
     current = read_or_empty(spark, validated_path, raw.schema)
     candidate = upsert_rows(current, rows, [spec.key])
     staged = stage(candidate, f"{work_dir}/candidates/{spec.raw}/batch={batch_id}")
-    report = run_checks(staged, spec.checks)
+    report, published = audit(staged, spec.checks)
     write_report(report, f"{work_dir}/reports/{spec.raw}/batch={batch_id}")
-    published = gate_passes(report)
     if published:
         publish(staged, validated_path)
     return report, published
@@ -294,6 +292,15 @@ def replay_validation(records: DataFrame, spec: IngestSpec, work_dir: str,
     return final_report, validated
 
 
+def write_batch_reports(report: DataFrame, location: str) -> None:
+    """JSON reports of many batches, one dataset per table: rows carry their
+    batch id, sorted by batch and check, in one folder per month of batches
+    (a folder per hour would cost a file per hour for a few rows each)."""
+    month = (F.col("batch_id") / 10000).cast("long").alias("report_month")
+    (report.select("*", month).repartition("report_month").sortWithinPartitions("batch_id", "check")
+     .write.mode("overwrite").partitionBy("report_month").json(location))
+
+
 VALIDATION_REPORT_COLUMNS = ("batch_id", "check", "check_type", "column_name", "level", "metric",
                              "passed", "published")
 
@@ -307,8 +314,8 @@ def validate_publish_batch(spark: SparkSession, root: str) -> DataFrame:
     spec = CUSTOMER_TRANSACTIONS
     records = decoded_records(landing, spec)
     report, validated = replay_validation(records, spec, run_dir)
-    report = stage(report.select(*VALIDATION_REPORT_COLUMNS), f"{run_dir}/reports-all/{spec.raw}")
-    report.write.mode("overwrite").partitionBy("batch_id").json(f"{run_dir}/reports/{spec.raw}")
+    report = stage(report.select(*VALIDATION_REPORT_COLUMNS), f"{run_dir}/staging/report")
+    write_batch_reports(report, f"{run_dir}/reports/{spec.raw}")
     stage(validated, f"{run_dir}/validated/{spec.raw}")
     return report
 

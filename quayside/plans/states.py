@@ -58,9 +58,13 @@ class Landing:
         """Every record as given, repeats and versions included."""
         return read_table(self.spark, self.root, name)
 
-    def current(self, name: str, before_micros: int | None = None) -> DataFrame:
-        """Latest version per key, optionally among versions before an instant."""
-        return current_state(self.raw(name), name, before_micros)
+    def current(self, name: str, before_micros: int | None = None,
+                columns: list[str] | None = None) -> DataFrame:
+        """Latest version per key, optionally among versions before an instant.
+
+        ``columns`` keeps only those columns (with the key) through the
+        latest-version aggregate, which then shuffles less."""
+        return current_state(self.raw(name), name, before_micros, columns)
 
     def envelopes(self) -> DataFrame:
         return self.raw("change_envelopes")
@@ -72,12 +76,20 @@ class Landing:
         return env.latest_images(self.envelopes(), schema_name, table, bound)
 
 
-def current_state(df: DataFrame, name: str, before_micros: int | None = None) -> DataFrame:
+def current_state(df: DataFrame, name: str, before_micros: int | None = None,
+                  columns: list[str] | None = None) -> DataFrame:
     key, version = LANDING_KEYS[name], VERSION_COLUMNS[name]
     rows = df
     if before_micros is not None:
         rows = rows.where(F.col(version) < F.lit(int(before_micros)))
-    return latest_per_key(rows, [key], [version, batch_id_of()])
+    rows = rows.withColumn("_batch", batch_id_of())
+    if columns is not None:
+        keep = [key] + [c for c in columns if c != key]
+        rows = rows.select(*keep, *([version] if version not in keep else []), "_batch")
+    latest = latest_per_key(rows, [key], [version, "_batch"])
+    if columns is not None:
+        return latest.select(key, *[c for c in columns if c != key])
+    return latest.drop("_batch")
 
 
 def before_date(date_text: str | None) -> int | None:
@@ -85,16 +97,23 @@ def before_date(date_text: str | None) -> int | None:
     return None if date_text is None else micros_of_date(date_text)
 
 
+# Columns of invoice lines and invoice headers the sales reports and facts use.
+LINE_COLUMNS = ["invoicelineid", "invoiceid", "stockitemid", "description", "packagetypeid",
+                "quantity", "unitprice", "taxrate", "lineprofit"]
+INVOICE_HEADER_COLUMNS = ["invoiceid", "customerid", "billtocustomerid", "salespersonpersonid",
+                          "invoicedate", "totaldryitems", "totalchilleritems"]
+
+
 def sales_lines(t: Landing, priced_only: bool = True) -> DataFrame:
     """Current invoice lines joined to their current invoice.
 
     Lines without their invoice are left out, and with ``priced_only`` also
     lines with a NULL unit price. Adds ``invoice_date`` (a date) and
     ``invoice_customer_id``."""
-    lines = t.current("sales_invoice_lines")
+    lines = t.current("sales_invoice_lines", columns=LINE_COLUMNS)
     if priced_only:
         lines = lines.where(F.col("unitprice").isNotNull())
-    invoices = t.current("sales_invoices").select(
+    invoices = t.current("sales_invoices", columns=INVOICE_HEADER_COLUMNS).select(
         "invoiceid", F.col("customerid").alias("invoice_customer_id"),
         F.col("billtocustomerid").alias("invoice_bill_to_id"),
         F.col("salespersonpersonid").alias("invoice_salesperson_id"),

@@ -188,3 +188,22 @@ def test_walk_links_matches_brute_force(spark):
     got = {r["id"]: (r["final"], r["hops"], r["status"])
            for r in walk_links(df, "id", "nxt", F.col("id") == F.col("nxt")).collect()}
     assert got == _walk_brute(links, ends)
+
+
+def test_dimension_id_sources_match_full_sources(spark):
+    from conftest import data_dir
+
+    from quayside.plans import dimensions as d
+    from quayside.plans.states import Landing
+
+    t = Landing(spark, data_dir("odd"))
+    pairs = [(d.customer_source, d.customer_ids, "customer_id"),
+             (d.employee_source, d.employee_ids, "employee_id"),
+             (d.stock_item_source, d.stock_item_ids, "stock_item_id"),
+             (d.city_source, d.city_ids, "city_id"),
+             (d.supplier_source, d.supplier_ids, "supplier_id")]
+    for full, ids, col in pairs:
+        for as_of in (d.LOAD_A, None):
+            a = sorted(r[0] for r in full(t, as_of).select(col).collect())
+            b = sorted(r[0] for r in ids(t, as_of).collect())
+            assert a == b, col
