@@ -191,7 +191,7 @@ def test_walk_links_matches_brute_force(spark):
 
 
 def test_dimension_id_sources_match_full_sources(spark):
-    from conftest import data_dir
+    from sqlcheck import data_dir
 
     from quayside.plans import dimensions as d
     from quayside.plans.states import Landing

@@ -1,4 +1,4 @@
-from conftest import assert_same_rows, data_dir
+from sqlcheck import assert_same_rows, data_dir
 
 from quayside.plans import reports
 
