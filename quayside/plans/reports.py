@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.decode import days_of_date, decode_epoch_micros
 from quayside.functions.measures import gross_amount, line_value, net_amount, tax_amount
+from quayside.plans import sqlparts as q
 from quayside.plans.states import Landing, sales_lines
 
 MONEY = "decimal(28,2)"
@@ -89,7 +90,7 @@ def salesperson_monthly_performance(spark: SparkSession, root: str) -> DataFrame
            .agg(F.countDistinct("invoiceid").alias("invoices"),
                 F.count(F.lit(1)).alias("lines"),
                 _money_sum(line_value("unitprice", "quantity")).alias("net_sales"),
-                _money_sum("lineprofit").alias("profit")))
+                F.sum("lineprofit").cast(MONEY).alias("profit")))
     ranked = per.withColumn("sales_rank", F.rank().over(
         Window.partitionBy("month").orderBy(F.col("net_sales").desc())).cast("int"))
     return ranked.join(people, "salesperson_id", "left").select(
@@ -104,9 +105,10 @@ def top_items_by_profit(spark: SparkSession, root: str, top: int = 10) -> DataFr
     lines = sales_lines(t, priced_only=False)
     per = (lines.groupBy(F.year("invoice_date").alias("year"),
                          F.col("stockitemid").alias("stock_item_id"))
-           .agg(_money_sum("lineprofit").alias("profit"),
-                F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity")))
-    w = Window.partitionBy("year").orderBy(F.col("profit").desc(), F.col("stock_item_id").asc())
+           .agg(F.sum("lineprofit").cast(MONEY).alias("profit"),
+                F.sum("quantity").cast("long").alias("quantity")))
+    w = Window.partitionBy("year").orderBy(F.col("profit").desc_nulls_last(),
+                                           F.col("stock_item_id").asc())
     best = per.withColumn("position", F.row_number().over(w).cast("int")).where(
         F.col("position") <= top)
     items = t.current("warehouse_stock_items").select(
@@ -452,3 +454,247 @@ SELECT month, category, count(*) AS lines,
 FROM measured
 GROUP BY month, category
 """
+
+
+# --- reference SQL (DuckDB) over the landing tables -------------------------------------------
+
+SALES_BY_TERRITORY_MONTH_SQL = f"""
+WITH {q.SALES}, {q.CUSTOMERS}, {q.CITIES},
+{q.images("states", "application", "state_provinces",
+          {"stateprovinceid": "BIGINT", "salesterritory": "VARCHAR"})}
+SELECT CAST(date_trunc('month', s.invoice_date) AS DATE) AS month,
+       st.salesterritory AS sales_territory, count(*) AS lines,
+       CAST(sum(s.quantity) AS BIGINT) AS quantity,
+       CAST(sum(s.unitprice * s.quantity) AS DECIMAL(28,2)) AS net_sales
+FROM sales s
+LEFT JOIN customers c ON c.customerid = s.inv_customer
+LEFT JOIN cities ct ON ct.cityid = c.deliverycityid
+LEFT JOIN states st ON st.stateprovinceid = ct.stateprovinceid
+GROUP BY ALL
+"""
+
+SALESPERSON_MONTHLY_PERFORMANCE_SQL = f"""
+WITH {q.SALES}, {q.PEOPLE},
+per AS (SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month,
+               inv_salesperson AS salesperson_id, count(DISTINCT invoiceid) AS invoices,
+               count(*) AS lines, CAST(sum(unitprice * quantity) AS DECIMAL(28,2)) AS net_sales,
+               CAST(sum(lineprofit) AS DECIMAL(28,2)) AS profit
+        FROM sales GROUP BY ALL)
+SELECT p.month, p.salesperson_id, pe.fullname AS salesperson, p.invoices, p.lines, p.net_sales,
+       p.profit, CAST(rank() OVER (PARTITION BY p.month ORDER BY p.net_sales DESC) AS INTEGER)
+       AS sales_rank
+FROM per p LEFT JOIN people pe ON pe.personid = p.salesperson_id
+"""
+
+TOP_ITEMS_BY_PROFIT_SQL = f"""
+WITH {q.LINES}, {q.INVOICES}, {q.ITEMS},
+per AS (SELECT CAST(year({q.day("i.invoicedate")}) AS INTEGER) AS year,
+               l.stockitemid AS stock_item_id, CAST(sum(l.lineprofit) AS DECIMAL(28,2)) AS profit,
+               CAST(sum(l.quantity) AS BIGINT) AS quantity
+        FROM lines l JOIN invoices i ON l.invoiceid = i.invoiceid GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY profit DESC NULLS LAST,
+                                        stock_item_id) AS pos FROM per)
+SELECT r.year, CAST(r.pos AS INTEGER) AS position, r.stock_item_id,
+       it.stockitemname AS stock_item, r.profit, r.quantity
+FROM ranked r LEFT JOIN items it ON it.stockitemid = r.stock_item_id WHERE r.pos <= 10
+"""
+
+SALES_BY_STOCK_GROUP_SQL = f"""
+WITH {q.SALES},
+{q.images("memberships_latest", "warehouse", "stock_item_stock_groups",
+          {"stockitemstockgroupid": "BIGINT", "stockitemid": "BIGINT", "stockgroupid": "BIGINT"})},
+memberships AS (SELECT DISTINCT stockitemid, stockgroupid FROM memberships_latest),
+{q.images("groups", "warehouse", "stock_groups", {"stockgroupid": "BIGINT",
+                                                  "stockgroupname": "VARCHAR"})}
+SELECT CAST(year(s.invoice_date) AS INTEGER) AS year, m.stockgroupid AS stock_group_id,
+       g.stockgroupname AS stock_group, count(*) AS lines,
+       CAST(sum(s.unitprice * s.quantity) AS DECIMAL(28,2)) AS net_sales
+FROM sales s LEFT JOIN memberships m ON m.stockitemid = s.stockitemid
+LEFT JOIN groups g ON g.stockgroupid = m.stockgroupid
+GROUP BY ALL
+"""
+
+CUSTOMER_MONTHLY_COHORTS_SQL = f"""
+WITH {q.INVOICES},
+act AS (SELECT DISTINCT customerid, {q.month_of_day("invoicedate")} AS m FROM invoices
+        WHERE customerid IS NOT NULL),
+firsts AS (SELECT customerid, min(m) AS cohort_month FROM act GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, a.m) AS INTEGER) AS months_since,
+       count(*) AS active_customers, any_value(s.cohort_size) AS cohort_size
+FROM act a JOIN firsts f ON f.customerid = a.customerid
+JOIN sizes s ON s.cohort_month = f.cohort_month
+GROUP BY f.cohort_month, months_since
+"""
+
+UNFULFILLED_ORDER_LINES_SQL = f"""
+WITH {q.ORDER_LINES}, {q.ORDERS}
+SELECT l.orderlineid AS order_line_id, l.orderid AS order_id, o.customerid AS customer_id,
+       {q.day("o.orderdate")} AS order_date, l.stockitemid AS stock_item_id, l.quantity
+FROM order_lines l JOIN orders o ON o.orderid = l.orderid
+WHERE NOT EXISTS (SELECT 1 FROM sales_invoices i WHERE i.orderid = l.orderid)
+"""
+
+ORDER_FULFILMENT_LAG_SQL = f"""
+WITH {q.ORDERS}, {q.INVOICES},
+fi AS (SELECT orderid, min(invoicedate) AS first_invoice FROM invoices
+       WHERE orderid IS NOT NULL GROUP BY 1)
+SELECT {q.month_of_day("o.orderdate")} AS month, count(*) AS orders,
+       count(fi.first_invoice) AS invoiced_orders,
+       CAST(avg(fi.first_invoice - o.orderdate) AS DOUBLE) AS avg_lag_days,
+       CAST(max(fi.first_invoice - o.orderdate) AS INTEGER) AS max_lag_days
+FROM orders o LEFT JOIN fi ON fi.orderid = o.orderid GROUP BY 1
+"""
+
+CUSTOMER_RECENCY_FREQUENCY_VALUE_SQL = f"""
+WITH {q.LINES}, {q.INVOICES},
+inv AS (SELECT * FROM invoices WHERE invoicedate < (DATE '2026-07-01' - DATE '1970-01-01')
+        AND customerid IS NOT NULL),
+net AS (SELECT i.customerid, sum(l.unitprice * l.quantity) AS net FROM lines l
+        JOIN inv i ON i.invoiceid = l.invoiceid WHERE l.unitprice IS NOT NULL GROUP BY 1)
+SELECT i.customerid AS customer_id,
+       CAST((DATE '2026-07-01' - DATE '1970-01-01') - max(i.invoicedate) AS INTEGER) AS recency_days,
+       count(DISTINCT i.invoiceid) AS invoices,
+       CAST(coalesce(any_value(n.net), 0) AS DECIMAL(28,2)) AS net_sales
+FROM inv i LEFT JOIN net n ON n.customerid = i.customerid GROUP BY i.customerid
+"""
+
+RECEIVABLES_AGING_SQL = f"""
+WITH {q.LEDGER},
+open AS (SELECT customerid, outstandingbalance AS bal,
+                (DATE '2026-07-01' - DATE '1970-01-01') - transactiondate AS age
+         FROM ledger WHERE transactiondate < (DATE '2026-07-01' - DATE '1970-01-01')
+         AND outstandingbalance <> 0),
+b AS (SELECT customerid AS customer_id,
+             CAST(coalesce(sum(bal) FILTER (WHERE age <= 30), 0) AS DECIMAL(28,2)) AS due_0_30,
+             CAST(coalesce(sum(bal) FILTER (WHERE age BETWEEN 31 AND 60), 0) AS DECIMAL(28,2))
+             AS due_31_60,
+             CAST(coalesce(sum(bal) FILTER (WHERE age BETWEEN 61 AND 90), 0) AS DECIMAL(28,2))
+             AS due_61_90,
+             CAST(coalesce(sum(bal) FILTER (WHERE age > 90), 0) AS DECIMAL(28,2)) AS due_over_90
+      FROM open GROUP BY 1)
+SELECT *, CAST(due_0_30 + due_31_60 + due_61_90 + due_over_90 AS DECIMAL(28,2))
+       AS total_outstanding FROM b
+"""
+
+SUPPLIER_SPEND_BY_MONTH_SQL = f"""
+WITH {q.images("st", "purchasing", "supplier_transactions", {
+    "suppliertransactionid": "BIGINT", "supplierid": "BIGINT", "transactiontypeid": "BIGINT",
+    "transactiondate": "INTEGER", "transactionamount": "DECIMAL(18,2)"})}
+SELECT supplierid AS supplier_id, {q.month_of_day("transactiondate")} AS month,
+       CAST(coalesce(sum(transactionamount) FILTER (WHERE transactiontypeid = 5), 0)
+            AS DECIMAL(28,2)) AS invoiced,
+       CAST(-coalesce(sum(transactionamount) FILTER (WHERE transactiontypeid = 6), 0)
+            AS DECIMAL(28,2)) AS paid,
+       count(*) AS rows
+FROM st GROUP BY ALL
+"""
+
+CUSTOMER_CREDIT_EXPOSURE_SQL = f"""
+WITH {q.CUSTOMERS}, {q.LEDGER},
+bal AS (SELECT customerid, sum(outstandingbalance) AS open FROM ledger GROUP BY 1)
+SELECT c.customerid AS customer_id, CAST(c.creditlimit AS DECIMAL(18,2)) AS credit_limit,
+       CAST(coalesce(b.open, 0) AS DECIMAL(28,2)) AS open_balance,
+       coalesce(c.creditlimit IS NOT NULL AND coalesce(b.open, 0) > c.creditlimit, false)
+       AS over_limit,
+       coalesce(c.isoncredithold = 1, false) AS on_credit_hold
+FROM customers c LEFT JOIN bal b ON b.customerid = c.customerid
+"""
+
+STOCK_ON_HAND_RECONCILIATION_SQL = f"""
+WITH {q.MOVES}, {q.HOLDINGS},
+net AS (SELECT stockitemid, sum(quantity) AS net FROM moves GROUP BY 1)
+SELECT coalesce(h.stockitemid, n.stockitemid) AS stock_item_id,
+       CAST(h.quantityonhand AS BIGINT) AS quantity_on_hand,
+       CAST(coalesce(n.net, 0) AS DECIMAL(28,3)) AS movement_net,
+       CAST(h.quantityonhand - coalesce(n.net, 0) AS DECIMAL(28,3)) AS difference
+FROM holdings h FULL OUTER JOIN net n ON n.stockitemid = h.stockitemid
+"""
+
+REORDER_ALERTS_SQL = f"""
+WITH {q.HOLDINGS}, {q.ITEMS}
+SELECT h.stockitemid AS stock_item_id, it.stockitemname AS stock_item,
+       h.quantityonhand AS quantity_on_hand, h.reorderlevel AS reorder_level,
+       h.targetstocklevel AS target_stock_level,
+       CAST(h.targetstocklevel - h.quantityonhand AS INTEGER) AS shortfall,
+       it.leadtimedays AS lead_time_days
+FROM holdings h LEFT JOIN items it ON it.stockitemid = h.stockitemid
+WHERE h.quantityonhand <= h.reorderlevel
+"""
+
+PURCHASE_RECEIPT_GAP_SQL = f"""
+WITH {q.images("pol", "purchasing", "purchase_order_lines", {
+    "purchaseorderlineid": "BIGINT", "purchaseorderid": "BIGINT", "orderedouters": "INTEGER",
+    "receivedouters": "INTEGER"})},
+{q.images("po", "purchasing", "purchase_orders", {"purchaseorderid": "BIGINT",
+                                                  "supplierid": "BIGINT"})}
+SELECT po.supplierid AS supplier_id, count(*) AS lines,
+       CAST(coalesce(sum(l.orderedouters), 0) AS BIGINT) AS ordered_outers,
+       CAST(coalesce(sum(l.receivedouters), 0) AS BIGINT) AS received_outers,
+       CASE WHEN coalesce(sum(l.orderedouters), 0) <> 0
+            THEN CAST(sum(l.receivedouters) AS DOUBLE) / sum(l.orderedouters) END AS fill_rate
+FROM pol l JOIN po ON po.purchaseorderid = l.purchaseorderid GROUP BY 1
+"""
+
+DELIVERY_PERFORMANCE_SQL = f"""
+WITH {q.INVOICES}, {q.ORDERS},
+d AS (SELECT CAST(make_timestamp(i.confirmeddeliverytime) AS DATE) AS delivered_on,
+             {q.day("o.expecteddeliverydate")} AS expected
+      FROM invoices i JOIN orders o ON o.orderid = i.orderid
+      WHERE i.confirmeddeliverytime IS NOT NULL)
+SELECT CAST(date_trunc('month', delivered_on) AS DATE) AS month, count(*) AS delivered,
+       count(*) FILTER (WHERE delivered_on <= expected) AS on_time,
+       CAST(count(*) FILTER (WHERE delivered_on <= expected) AS DOUBLE) / count(*) AS on_time_share
+FROM d GROUP BY 1
+"""
+
+PICKER_PRODUCTIVITY_SQL = f"""
+WITH {q.ORDERS}, {q.ORDER_LINES},
+per_order AS (SELECT orderid, count(*) AS n, sum(quantity) AS qty FROM order_lines GROUP BY 1)
+SELECT o.pickedbypersonid AS picker_id,
+       CAST(make_timestamp(o.pickingcompletedwhen) AS DATE) AS day, count(*) AS orders,
+       CAST(coalesce(sum(p.n), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(p.qty), 0) AS BIGINT) AS quantity
+FROM orders o LEFT JOIN per_order p ON p.orderid = o.orderid
+WHERE o.pickedbypersonid IS NOT NULL AND o.pickingcompletedwhen IS NOT NULL
+GROUP BY ALL
+"""
+
+STOCK_ITEM_PRICE_HISTORY_SQL = f"""
+WITH v AS (SELECT stockitemid, validfrom, unitprice FROM warehouse_stock_items
+           QUALIFY row_number() OVER (PARTITION BY stockitemid, validfrom
+                                      ORDER BY {q.BATCH} DESC, unitprice DESC NULLS LAST) = 1),
+w AS (SELECT *, lag(unitprice) OVER (PARTITION BY stockitemid ORDER BY validfrom) AS old_price,
+             row_number() OVER (PARTITION BY stockitemid ORDER BY validfrom) AS n FROM v)
+SELECT stockitemid AS stock_item_id, make_timestamp(validfrom) AS changed_at,
+       CAST(old_price AS DECIMAL(18,2)) AS old_price, CAST(unitprice AS DECIMAL(18,2)) AS new_price,
+       CASE WHEN old_price <> 0 THEN CAST((unitprice - old_price) AS DOUBLE) / CAST(old_price AS DOUBLE)
+       END AS change_ratio
+FROM w WHERE n > 1 AND old_price IS DISTINCT FROM unitprice
+"""
+
+CHILLER_EXCURSIONS_DAILY_SQL = """
+SELECT vehicleregistration AS vehicle_registration, CAST(recordedwhen AS DATE) AS day,
+       count(*) AS readings, count(*) FILTER (WHERE temperature > 8.00) AS above_limit,
+       CAST(max(temperature) AS DECIMAL(10,2)) AS max_temperature
+FROM warehouse_vehicle_temperatures GROUP BY ALL
+"""
+
+SALES_BY_CATEGORY_AS_OF_INVOICE_SQL = f"""
+WITH {q.SALES},
+{q.images("cats", "sales", "customer_categories", {"customercategoryid": "BIGINT",
+                                                   "customercategoryname": "VARCHAR"})},
+pts AS (SELECT DISTINCT inv_customer, invoice_date FROM sales),
+ver AS (SELECT DISTINCT customerid, validfrom, customercategoryid FROM sales_customers),
+m AS (SELECT p.inv_customer, p.invoice_date, arg_max(v.customercategoryid, v.validfrom) AS cat
+      FROM pts p JOIN ver v ON v.customerid = p.inv_customer
+       AND v.validfrom < epoch_us(CAST(p.invoice_date + 1 AS TIMESTAMP))
+      GROUP BY ALL)
+SELECT CAST(date_trunc('month', s.invoice_date) AS DATE) AS month,
+       c.customercategoryname AS category, count(*) AS lines,
+       CAST(sum(s.unitprice * s.quantity) AS DECIMAL(28,2)) AS net_sales
+FROM sales s
+LEFT JOIN m ON m.inv_customer = s.inv_customer AND m.invoice_date = s.invoice_date
+LEFT JOIN cats c ON c.customercategoryid = m.cat
+GROUP BY ALL
+"""
