@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.plans import sqlparts as q
 from quayside.plans.states import Landing, sales_lines
 
 # Relative standard deviation of the HyperLogLog++ distinct counts: 1%, so
@@ -176,3 +177,17 @@ def demand_forecast_weekly(spark: SparkSession, root: str, horizon: int = 4,
         F.col("weeks_ahead").cast("int"), F.round("level", 3).alias("forecast_quantity"),
         (F.col("oldest") + 1).cast("int").alias("history_weeks"),
         F.coalesce(F.col("last_week_quantity"), F.lit(0)).cast("long").alias("last_week_quantity"))
+
+
+# --- reference SQL (DuckDB) over the landing tables -------------------------------------------
+
+ITEM_PAIR_CO_PURCHASE_SQL = f"""
+WITH {q.LINES},
+baskets AS (SELECT DISTINCT invoiceid, stockitemid FROM lines WHERE stockitemid IS NOT NULL),
+pairs AS (SELECT a.stockitemid AS item_a, b.stockitemid AS item_b, count(*) AS support
+          FROM baskets a JOIN baskets b ON a.invoiceid = b.invoiceid AND a.stockitemid < b.stockitemid
+          GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY support DESC, item_a, item_b) AS INTEGER) AS rank_position,
+       item_a, item_b, support
+FROM pairs ORDER BY support DESC, item_a, item_b LIMIT 100
+"""

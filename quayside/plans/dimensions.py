@@ -474,3 +474,15 @@ def customer_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return cur.select(F.col("customerid").alias("customer_id"),
                       row_fingerprint("customername", "customercategoryid", "buyinggroupid",
                                       "postalpostalcode").alias("fingerprint"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+LOAD_DIM_DATE_SQL = """
+SELECT CAST(d AS DATE) AS date_key, CAST(year(d) AS INTEGER) AS year,
+       CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day_of_month,
+       monthname(d) AS month_name, CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week,
+       dayname(d) AS day_name, CASE WHEN dayofweek(d) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
+       CAST(quarter(d) AS INTEGER) AS quarter_of_year
+FROM range(DATE '2000-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)
+"""

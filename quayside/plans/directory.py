@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.plans import sqlparts as q
 from quayside.plans.states import Landing
 from quayside.sources.landing import read_table
 
@@ -93,3 +94,55 @@ def sensor_readings(spark: SparkSession, root: str) -> DataFrame:
         F.col("recordedwhen").cast("timestamp").alias("recorded_when"), "temperature",
         sensor_payload("fullsensordata", "compressedsensordata", "iscompressed")
         .alias("sensor_data"))
+
+
+# --- reference SQL (DuckDB) over the landing tables -------------------------------------------
+
+_DELIVERY_METHODS = q.images("methods", "application", "delivery_methods",
+                             {"deliverymethodid": "BIGINT", "deliverymethodname": "VARCHAR"})
+
+CUSTOMER_DIRECTORY_SQL = f"""
+WITH {q.CUSTOMERS}, {q.PEOPLE}, {q.CITIES}, {_DELIVERY_METHODS},
+{q.images("cats", "sales", "customer_categories", {"customercategoryid": "BIGINT",
+                                                   "customercategoryname": "VARCHAR"})},
+{q.images("groups", "sales", "buying_groups", {"buyinggroupid": "BIGINT",
+                                               "buyinggroupname": "VARCHAR"})}
+SELECT c.customerid AS customer_id, c.customername AS customer_name,
+       cat.customercategoryname AS customer_category_name, p1.fullname AS primary_contact,
+       p2.fullname AS alternate_contact, c.phonenumber AS phone_number,
+       c.faxnumber AS fax_number, g.buyinggroupname AS buying_group_name,
+       c.websiteurl AS website_url, m.deliverymethodname AS delivery_method,
+       ct.cityname AS city_name, c.deliverylocation AS delivery_location,
+       c.deliveryrun AS delivery_run, c.runposition AS run_position
+FROM customers c
+LEFT JOIN cats cat ON cat.customercategoryid = c.customercategoryid
+LEFT JOIN people p1 ON p1.personid = c.primarycontactpersonid
+LEFT JOIN people p2 ON p2.personid = c.alternatecontactpersonid
+LEFT JOIN groups g ON g.buyinggroupid = c.buyinggroupid
+LEFT JOIN methods m ON m.deliverymethodid = c.deliverymethodid
+LEFT JOIN cities ct ON ct.cityid = c.deliverycityid
+"""
+
+SUPPLIER_DIRECTORY_SQL = f"""
+WITH {q.PEOPLE}, {q.CITIES}, {_DELIVERY_METHODS},
+{q.images("suppliers", "purchasing", "suppliers", {
+    "supplierid": "BIGINT", "suppliername": "VARCHAR", "suppliercategoryid": "BIGINT",
+    "primarycontactpersonid": "BIGINT", "alternatecontactpersonid": "BIGINT",
+    "deliverymethodid": "BIGINT", "deliverycityid": "BIGINT", "phonenumber": "VARCHAR",
+    "faxnumber": "VARCHAR", "websiteurl": "VARCHAR", "deliverylocation": "VARCHAR",
+    "supplierreference": "VARCHAR"})},
+{q.images("cats", "purchasing", "supplier_categories", {"suppliercategoryid": "BIGINT",
+                                                        "suppliercategoryname": "VARCHAR"})}
+SELECT s.supplierid AS supplier_id, s.suppliername AS supplier_name,
+       cat.suppliercategoryname AS supplier_category_name, p1.fullname AS primary_contact,
+       p2.fullname AS alternate_contact, s.phonenumber AS phone_number, s.faxnumber AS fax_number,
+       s.websiteurl AS website_url, m.deliverymethodname AS delivery_method,
+       ct.cityname AS city_name, s.deliverylocation AS delivery_location,
+       s.supplierreference AS supplier_reference
+FROM suppliers s
+LEFT JOIN cats cat ON cat.suppliercategoryid = s.suppliercategoryid
+LEFT JOIN people p1 ON p1.personid = s.primarycontactpersonid
+LEFT JOIN people p2 ON p2.personid = s.alternatecontactpersonid
+LEFT JOIN methods m ON m.deliverymethodid = s.deliverymethodid
+LEFT JOIN cities ct ON ct.cityid = s.deliverycityid
+"""

@@ -39,6 +39,7 @@ from quayside.functions.decode import decode_epoch_micros, decode_flag, micros_o
 from quayside.operators.intervals import stab
 from quayside.operators.latest import latest_per_key
 from quayside.operators.quality import SHARE_TYPES, Check, assertion_holds, audit, row_passes
+from quayside.plans import sqlparts as q
 from quayside.plans.specs import (
     CUSTOMER_TRANSACTIONS, CUSTOMERS, INVOICE_LINES, IngestSpec, map_columns)
 from quayside.plans.states import Landing
@@ -335,3 +336,49 @@ def table_append(spark: SparkSession, root: str) -> DataFrame:
     later = orders.where(~F.col("year").eqNullSafe(F.lit(2024)))
     append_table(later.select(*reversed(TABLE_APPEND_COLUMNS)), path)
     return spark.read.parquet(path).select(*TABLE_APPEND_COLUMNS)
+
+
+# --- reference SQL (DuckDB) over the landing tables -------------------------------------------
+
+def _micros(col: str) -> str:
+    return (f"CASE WHEN {col} >= 253402300800000000 THEN TIMESTAMP '9999-12-31 23:59:59.999999' "
+            f"ELSE make_timestamp({col}) END")
+
+
+INGEST_LANDING_HOUR_SQL = f"""
+WITH {q.latest("l", "sales_invoice_lines", "invoicelineid", "lasteditedwhen")}
+SELECT invoicelineid AS invoice_line_id, invoiceid AS invoice_id, stockitemid AS stock_item_id,
+       description, packagetypeid AS package_type_id, quantity,
+       CAST(unitprice AS DECIMAL(18,2)) AS unit_price, CAST(taxrate AS DECIMAL(18,3)) AS tax_rate,
+       CAST(taxamount AS DECIMAL(18,2)) AS tax_amount,
+       CAST(lineprofit AS DECIMAL(18,2)) AS line_profit,
+       CAST(extendedprice AS DECIMAL(18,2)) AS extended_price, lasteditedby AS last_edited_by,
+       {_micros("lasteditedwhen")} AS last_edited_when, CAST({q.BATCH} AS BIGINT) AS batch_id
+FROM l
+"""
+
+REINGEST_LATE_HOURS_SQL = f"""
+WITH {q.CUSTOMERS}
+SELECT customerid AS customer_id, customername AS customer_name,
+       billtocustomerid AS bill_to_customer_id, customercategoryid AS customer_category_id,
+       buyinggroupid AS buying_group_id, CAST(creditlimit AS DECIMAL(18,2)) AS credit_limit,
+       {q.day("accountopeneddate")} AS account_opened_date,
+       coalesce(isoncredithold = 1, false) AS is_on_credit_hold, deliverycityid AS delivery_city_id,
+       deliverypostalcode AS delivery_postal_code, {_micros("validfrom")} AS valid_from,
+       {_micros("validto")} AS valid_to
+FROM customers
+"""
+
+RAW_STATE_AS_OF_SQL = f"""
+WITH {q.latest("i", "sales_invoices", "invoiceid", "lasteditedwhen",
+               "lasteditedwhen < epoch_us(TIMESTAMP '2025-07-01')")}
+SELECT invoiceid AS invoice_id, customerid AS customer_id, {q.day("invoicedate")} AS invoice_date,
+       coalesce(iscreditnote = 1, false) AS is_credit_note,
+       {_micros("confirmeddeliverytime")} AS confirmed_delivery_time,
+       {_micros("lasteditedwhen")} AS last_edited_when
+FROM i
+"""
+
+TABLE_APPEND_SQL = """
+SELECT orderid, customerid, orderdate, lasteditedwhen, year, month, day, hour FROM sales_orders
+"""
