@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.decode import decode_epoch_micros
 from quayside.operators.latest import latest_per_key
+from quayside.plans import sqlparts as q
 from quayside.plans.specs import ORDERS, map_columns
 from quayside.session import new_run_dir
 from quayside.sources.landing import batch_id_of
@@ -143,3 +144,67 @@ def stream_order_invoice_match(spark: SparkSession, root: str) -> DataFrame:
     invoice_date = F.date_from_unix_date(F.col("i.d"))
     return table.select(*keys, order_date.alias("order_date"), invoice_date.alias("invoice_date"),
                         F.datediff(invoice_date, order_date).alias("days_between"))
+
+
+# --- reference SQL (DuckDB): the batch result each stream must reach -----------------------------
+
+def _micros(col: str) -> str:
+    return (f"CASE WHEN {col} >= 253402300800000000 THEN TIMESTAMP '9999-12-31 23:59:59.999999' "
+            f"ELSE make_timestamp({col}) END")
+
+
+STREAM_INGEST_RAW_SQL = f"""
+WITH {q.ORDERS}
+SELECT orderid AS order_id, customerid AS customer_id,
+       salespersonpersonid AS salesperson_person_id, pickedbypersonid AS picked_by_person_id,
+       contactpersonid AS contact_person_id, backorderorderid AS backorder_order_id,
+       {q.day("orderdate")} AS order_date, {q.day("expecteddeliverydate")} AS expected_delivery_date,
+       customerpurchaseordernumber AS customer_purchase_order_number,
+       coalesce(isundersupplybackordered = 1, false) AS is_undersupply_backordered,
+       comments, deliveryinstructions AS delivery_instructions,
+       internalcomments AS internal_comments,
+       {_micros("pickingcompletedwhen")} AS picking_completed_when, lasteditedby AS last_edited_by,
+       {_micros("lasteditedwhen")} AS last_edited_when
+FROM orders
+"""
+
+STREAM_HOURLY_LINE_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM sales_invoice_lines)
+SELECT date_trunc('hour', make_timestamp(lasteditedwhen)) AS window_start, count(*) AS records,
+       count(DISTINCT invoicelineid) AS lines, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
+FROM d GROUP BY 1
+"""
+
+STREAM_CHILLER_ALERTS_SQL = """
+SELECT vehicleregistration AS vehicle_registration, chillersensornumber AS chiller_sensor_number,
+       time_bucket(INTERVAL 10 MINUTE, recordedwhen) AS window_start, count(*) AS readings,
+       CAST(max(temperature) AS DECIMAL(10,2)) AS max_temperature,
+       min(recordedwhen) FILTER (WHERE temperature > 8.00) AS first_above
+FROM warehouse_vehicle_temperatures GROUP BY 1, 2, 3 HAVING max(temperature) > 8.00
+"""
+
+STREAM_STOCK_BALANCE_SQL = """
+WITH m AS (SELECT * FROM warehouse_stock_item_transactions
+           QUALIFY row_number() OVER (PARTITION BY stockitemtransactionid) = 1)
+SELECT stockitemid AS stock_item_id, CAST(sum(quantity) AS DECIMAL(28,3)) AS balance,
+       count(*) FILTER (WHERE quantity < 0) AS issues,
+       count(*) FILTER (WHERE quantity > 0) AS receipts,
+       make_timestamp(max(transactionoccurredwhen)) AS last_movement
+FROM m GROUP BY 1
+"""
+
+STREAM_DEDUP_ENVELOPES_SQL = """
+SELECT position, source_table, op, ts FROM change_envelopes
+QUALIFY row_number() OVER (PARTITION BY position) = 1
+"""
+
+STREAM_ORDER_INVOICE_MATCH_SQL = """
+WITH o AS (SELECT orderid, arg_max(orderdate, lasteditedwhen) AS od FROM sales_orders GROUP BY 1),
+i AS (SELECT invoiceid, orderid, arg_max(invoicedate, lasteditedwhen) AS idate FROM sales_invoices
+      WHERE orderid IS NOT NULL GROUP BY 1, 2)
+SELECT o.orderid AS order_id, i.invoiceid AS invoice_id,
+       DATE '1970-01-01' + CAST(o.od AS INTEGER) AS order_date,
+       DATE '1970-01-01' + CAST(i.idate AS INTEGER) AS invoice_date,
+       CAST(i.idate - o.od AS INTEGER) AS days_between
+FROM o JOIN i ON i.orderid = o.orderid
+"""
