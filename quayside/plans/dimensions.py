@@ -27,6 +27,7 @@ from quayside.functions.decode import decode_flag, days_of_date
 from quayside.functions.fingerprint import row_fingerprint
 from quayside.operators.quality import Check, audit
 from quayside.operators.scd import DimensionSpec, as_of, scd_merge
+from quayside.plans import sqlparts as q
 from quayside.plans.states import Landing, before_date
 from quayside.session import new_run_dir
 from quayside.sources.tables import overwrite_table, publish, stage, upsert_rows, write_report
@@ -486,3 +487,189 @@ SELECT CAST(d AS DATE) AS date_key, CAST(year(d) AS INTEGER) AS year,
        CAST(quarter(d) AS INTEGER) AS quarter_of_year
 FROM range(DATE '2000-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)
 """
+
+
+# --- reference SQL (DuckDB): two loads of each slowly changing dimension ------------------------
+
+def _bound(as_of: str | None) -> str:
+    return f"validfrom < epoch_us(TIMESTAMP '{as_of}')" if as_of else ""
+
+
+def _city_sql(p: str, as_of: str | None) -> tuple[str, str]:
+    ctes = ", ".join([
+        q.latest(f"{p}_cities", "application_cities", "cityid", "validfrom", _bound(as_of)),
+        q.images(f"{p}_states", "application", "state_provinces", {
+            "stateprovinceid": "BIGINT", "stateprovincename": "VARCHAR", "countryid": "BIGINT",
+            "salesterritory": "VARCHAR"}, as_of or ""),
+        q.images(f"{p}_countries", "application", "countries", {
+            "countryid": "BIGINT", "countryname": "VARCHAR", "continent": "VARCHAR",
+            "region": "VARCHAR", "subregion": "VARCHAR"}, as_of or "")])
+    select = (f"SELECT c.cityid AS city_id, c.cityname AS city, s.stateprovincename AS state_province, "
+              f"n.countryname AS country, n.continent, s.salesterritory AS sales_territory, n.region, "
+              f"n.subregion, c.location, c.latestrecordedpopulation AS latest_recorded_population "
+              f"FROM {p}_cities c LEFT JOIN {p}_states s ON s.stateprovinceid = c.stateprovinceid "
+              f"LEFT JOIN {p}_countries n ON n.countryid = s.countryid")
+    return ctes, select
+
+
+def _customer_sql(p: str, as_of: str | None) -> tuple[str, str]:
+    ctes = ", ".join([
+        q.latest(f"{p}_cust", "sales_customers", "customerid", "validfrom", _bound(as_of)),
+        q.latest(f"{p}_people", "application_people", "personid", "validfrom", _bound(as_of)),
+        q.images(f"{p}_cats", "sales", "customer_categories", {
+            "customercategoryid": "BIGINT", "customercategoryname": "VARCHAR"}, as_of or ""),
+        q.images(f"{p}_groups", "sales", "buying_groups", {
+            "buyinggroupid": "BIGINT", "buyinggroupname": "VARCHAR"}, as_of or "")])
+    select = (f"SELECT c.customerid AS customer_id, c.customername AS customer, "
+              f"b.customername AS bill_to_customer, k.customercategoryname AS category, "
+              f"g.buyinggroupname AS buying_group, pe.fullname AS primary_contact, "
+              f"c.postalpostalcode AS postal_code FROM {p}_cust c "
+              f"LEFT JOIN {p}_cust b ON b.customerid = c.billtocustomerid "
+              f"LEFT JOIN {p}_cats k ON k.customercategoryid = c.customercategoryid "
+              f"LEFT JOIN {p}_groups g ON g.buyinggroupid = c.buyinggroupid "
+              f"LEFT JOIN {p}_people pe ON pe.personid = c.primarycontactpersonid")
+    return ctes, select
+
+
+def _employee_sql(p: str, as_of: str | None) -> tuple[str, str]:
+    ctes = q.latest(f"{p}_people", "application_people", "personid", "validfrom", _bound(as_of))
+    select = (f"SELECT personid AS employee_id, fullname AS employee, "
+              f"preferredname AS preferred_name, coalesce(issalesperson = 1, false) AS is_salesperson, "
+              f"photo FROM {p}_people WHERE isemployee = 1")
+    return ctes, select
+
+
+def _code_sql(table: str, id_field: str, name_field: str, id_col: str, name_col: str):
+    def build(p: str, as_of: str | None) -> tuple[str, str]:
+        ctes = q.images(f"{p}_codes", "application", table, {id_field: "BIGINT",
+                                                             name_field: "VARCHAR"}, as_of or "")
+        return ctes, f"SELECT {id_field} AS {id_col}, {name_field} AS {name_col} FROM {p}_codes"
+    return build
+
+
+def _stock_item_sql(p: str, as_of: str | None) -> tuple[str, str]:
+    ctes = ", ".join([
+        q.latest(f"{p}_items", "warehouse_stock_items", "stockitemid", "validfrom", _bound(as_of)),
+        q.images(f"{p}_colors", "warehouse", "colors", {"colorid": "BIGINT",
+                                                         "colorname": "VARCHAR"}, as_of or ""),
+        q.images(f"{p}_packs", "warehouse", "package_types", {
+            "packagetypeid": "BIGINT", "packagetypename": "VARCHAR"}, as_of or "")])
+    select = (f"SELECT i.stockitemid AS stock_item_id, i.stockitemname AS stock_item, "
+              f"c.colorname AS color, u.packagetypename AS selling_package, "
+              f"o.packagetypename AS buying_package, i.brand, i.size, "
+              f"i.leadtimedays AS lead_time_days, i.quantityperouter AS quantity_per_outer, "
+              f"coalesce(i.ischillerstock = 1, false) AS is_chiller_stock, i.barcode, "
+              f"CAST(i.taxrate AS DECIMAL(18,3)) AS tax_rate, "
+              f"CAST(i.unitprice AS DECIMAL(18,2)) AS unit_price, "
+              f"CAST(i.recommendedretailprice AS DECIMAL(18,2)) AS recommended_retail_price, "
+              f"CAST(i.typicalweightperunit AS DECIMAL(18,3)) AS typical_weight_per_unit, i.photo "
+              f"FROM {p}_items i LEFT JOIN {p}_colors c ON c.colorid = i.colorid "
+              f"LEFT JOIN {p}_packs u ON u.packagetypeid = i.unitpackageid "
+              f"LEFT JOIN {p}_packs o ON o.packagetypeid = i.outerpackageid")
+    return ctes, select
+
+
+def _supplier_sql(p: str, as_of: str | None) -> tuple[str, str]:
+    ctes = ", ".join([
+        q.images(f"{p}_sup", "purchasing", "suppliers", {
+            "supplierid": "BIGINT", "suppliername": "VARCHAR", "suppliercategoryid": "BIGINT",
+            "primarycontactpersonid": "BIGINT", "supplierreference": "VARCHAR",
+            "paymentdays": "INTEGER", "deliverypostalcode": "VARCHAR"}, as_of or ""),
+        q.images(f"{p}_scats", "purchasing", "supplier_categories", {
+            "suppliercategoryid": "BIGINT", "suppliercategoryname": "VARCHAR"}, as_of or ""),
+        q.latest(f"{p}_people", "application_people", "personid", "validfrom", _bound(as_of))])
+    select = (f"SELECT s.supplierid AS supplier_id, s.suppliername AS supplier, "
+              f"k.suppliercategoryname AS category, pe.fullname AS primary_contact, "
+              f"s.supplierreference AS supplier_reference, s.paymentdays AS payment_days, "
+              f"s.deliverypostalcode AS postal_code FROM {p}_sup s "
+              f"LEFT JOIN {p}_scats k ON k.suppliercategoryid = s.suppliercategoryid "
+              f"LEFT JOIN {p}_people pe ON pe.personid = s.primarycontactpersonid")
+    return ctes, select
+
+
+def two_loads_sql(spec: DimensionSpec, source_sql, loads) -> str:
+    """The dimension after two loads, written as one SQL statement."""
+    (a_date, a_as_of), (b_date, b_as_of) = [(x.load_date, x.as_of) for x in loads]
+    ctes_a, sel_a = source_sql("a", a_as_of)
+    ctes_b, sel_b = source_sql("b", b_as_of)
+    nk, cols = spec.natural_key, list(spec.columns)
+
+    def differ(group):
+        return " OR ".join(f"a_{c} IS DISTINCT FROM b_{c}" for c in group) or "false"
+    ch2, ch1 = differ(spec.type2), differ(spec.type1)
+    a_vals = ", ".join(f"a_{c} AS {c}" for c in cols)
+    b_vals = ", ".join(f"b_{c} AS {c}" for c in cols)
+    t1_vals = ", ".join(f"{'b' if spec.rule_of(c) == 1 else 'a'}_{c} AS {c}" for c in cols)
+    opened_vals = ", ".join(f"{'a' if spec.rule_of(c) == 0 else 'b'}_{c} AS {c}" for c in cols)
+    ta, tb = f"TIMESTAMP '{a_date}'", f"TIMESTAMP '{b_date}'"
+    null_ts = "CAST(NULL AS TIMESTAMP)"
+    both = "a_id IS NOT NULL AND b_id IS NOT NULL"
+    return f"""
+WITH {ctes_a}, {ctes_b},
+sa AS ({sel_a}), sb AS ({sel_b}),
+j AS (SELECT sa.{nk} AS a_id, sb.{nk} AS b_id,
+             {", ".join(f"sa.{c} AS a_{c}" for c in cols)},
+             {", ".join(f"sb.{c} AS b_{c}" for c in cols)}
+      FROM sa FULL OUTER JOIN sb ON sa.{nk} = sb.{nk}),
+r AS (
+    SELECT a_id AS nk, {a_vals}, {ta} AS start_date, {null_ts} AS end_date, true AS cur, 0 AS closed
+    FROM j WHERE a_id IS NOT NULL AND (b_id IS NULL OR NOT ({ch2}) AND NOT ({ch1}))
+    UNION ALL
+    SELECT b_id, {b_vals}, {tb}, {null_ts}, true, 0 FROM j WHERE a_id IS NULL
+    UNION ALL
+    SELECT a_id, {t1_vals}, {ta}, {null_ts}, true, 0 FROM j
+    WHERE {both} AND NOT ({ch2}) AND ({ch1})
+    UNION ALL
+    SELECT a_id, {a_vals}, {ta}, {tb}, false, 1 FROM j WHERE {both} AND ({ch2})
+    UNION ALL
+    SELECT a_id, {opened_vals}, {tb}, {null_ts}, true, 0 FROM j WHERE {both} AND ({ch2})),
+n AS (SELECT *, row_number() OVER (PARTITION BY closed ORDER BY nk) AS rn FROM r)
+SELECT CAST(CASE WHEN closed = 1 THEN -rn ELSE nk END AS BIGINT) AS {spec.key_col},
+       nk AS {nk}, {", ".join(cols)}, start_date, end_date, cur AS is_current
+FROM n
+"""
+
+
+LOAD_DIM_CITY_SQL = two_loads_sql(CITY, _city_sql, TWO_LOADS_B_ALL)
+LOAD_DIM_CUSTOMER_SQL = two_loads_sql(CUSTOMER, _customer_sql, TWO_LOADS)
+LOAD_DIM_EMPLOYEE_SQL = two_loads_sql(EMPLOYEE, _employee_sql, TWO_LOADS)
+LOAD_DIM_PAYMENT_METHOD_SQL = two_loads_sql(
+    PAYMENT_METHOD, _code_sql("payment_methods", "paymentmethodid", "paymentmethodname",
+                              "payment_method_id", "payment_method"), TWO_LOADS_B_ALL)
+LOAD_DIM_TRANSACTION_TYPE_SQL = two_loads_sql(
+    TRANSACTION_TYPE, _code_sql("transaction_types", "transactiontypeid", "transactiontypename",
+                                "transaction_type_id", "transaction_type"), TWO_LOADS_B_ALL)
+LOAD_DIM_STOCK_ITEM_SQL = two_loads_sql(STOCK_ITEM, _stock_item_sql, TWO_LOADS)
+LOAD_DIM_SUPPLIER_SQL = two_loads_sql(SUPPLIER, _supplier_sql, TWO_LOADS)
+
+DIM_CUSTOMER_AS_OF_SQL = f"""
+WITH d AS ({LOAD_DIM_CUSTOMER_SQL})
+SELECT customer_id, customer_key, customer, bill_to_customer, category, buying_group,
+       primary_contact, postal_code
+FROM d WHERE start_date <= TIMESTAMP '2025-06-30 00:00:00'
+AND (end_date IS NULL OR end_date > TIMESTAMP '2025-06-30 00:00:00')
+"""
+
+SCD_INTEGRITY_AUDIT_SQL = f"""
+WITH d AS ({LOAD_DIM_CUSTOMER_SQL}),
+r AS (SELECT *, row_number() OVER () AS rid,
+             end_date IS NULL OR end_date > start_date AS nonempty FROM d),
+keys AS (SELECT customer_key, count(*) AS n FROM d GROUP BY 1),
+per AS (SELECT customer_id,
+               count(*) FILTER (WHERE is_current) <> 1 AS one_current,
+               bool_or(is_current <> (end_date IS NULL)) AS open_is_current,
+               bool_or(end_date IS NOT NULL AND start_date > end_date) AS ordered
+        FROM d GROUP BY 1),
+overlaps AS (SELECT DISTINCT a.customer_id FROM r a JOIN r b
+             ON a.customer_id = b.customer_id AND a.rid < b.rid
+             WHERE a.nonempty AND b.nonempty
+             AND a.start_date < coalesce(b.end_date, TIMESTAMP '9999-12-31 23:59:59')
+             AND b.start_date < coalesce(a.end_date, TIMESTAMP '9999-12-31 23:59:59')),
+shared AS (SELECT DISTINCT d.customer_id FROM d JOIN keys k ON k.customer_key = d.customer_key
+           WHERE k.n > 1)
+SELECT 'one_current' AS rule, count(*) FILTER (WHERE one_current) AS violations FROM per
+UNION ALL SELECT 'open_is_current', count(*) FILTER (WHERE open_is_current) FROM per
+UNION ALL SELECT 'ordered', count(*) FILTER (WHERE ordered) FROM per
+UNION ALL SELECT 'no_overlap', count(*) FROM overlaps
+UNION ALL SELECT 'unique_key', count(*) FROM shared
+"""
