@@ -660,7 +660,7 @@ per AS (SELECT customer_id,
                bool_or(is_current <> (end_date IS NULL)) AS open_is_current,
                bool_or(end_date IS NOT NULL AND start_date > end_date) AS ordered
         FROM d GROUP BY 1),
-overlaps AS (SELECT DISTINCT a.customer_id FROM r a JOIN r b
+overlapping AS (SELECT DISTINCT a.customer_id FROM r a JOIN r b
              ON a.customer_id = b.customer_id AND a.rid < b.rid
              WHERE a.nonempty AND b.nonempty
              AND a.start_date < coalesce(b.end_date, TIMESTAMP '9999-12-31 23:59:59')
@@ -670,6 +670,6 @@ shared AS (SELECT DISTINCT d.customer_id FROM d JOIN keys k ON k.customer_key =
 SELECT 'one_current' AS rule, count(*) FILTER (WHERE one_current) AS violations FROM per
 UNION ALL SELECT 'open_is_current', count(*) FILTER (WHERE open_is_current) FROM per
 UNION ALL SELECT 'ordered', count(*) FILTER (WHERE ordered) FROM per
-UNION ALL SELECT 'no_overlap', count(*) FROM overlaps
+UNION ALL SELECT 'no_overlap', count(*) FROM overlapping
 UNION ALL SELECT 'unique_key', count(*) FROM shared
 """
