@@ -82,10 +82,12 @@ def key_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
     parts = [
         key_audit(t.raw("warehouse_vehicle_temperatures"), "pk_vehicle_temperatures",
                   ["vehicletemperatureid"], primary=True),
-        key_audit(t.current("sales_customers"), "uq_customer_name", ["customername"], False),
-        key_audit(t.current("warehouse_stock_items"), "uq_stock_item_name", ["stockitemname"],
+        key_audit(t.current("sales_customers", columns=["customername"]), "uq_customer_name", ["customername"], False),
+        key_audit(t.current("warehouse_stock_items", columns=["stockitemname"]),
+                  "uq_stock_item_name", ["stockitemname"],
                   False),
-        key_audit(t.current("application_cities"), "uq_city_in_state",
+        key_audit(t.current("application_cities", columns=["cityname", "stateprovinceid"]),
+                  "uq_city_in_state",
                   ["cityname", "stateprovinceid"], False),
     ]
     out = parts[0]

@@ -129,7 +129,8 @@ SUPPLIER = DimensionSpec(
 
 def city_source(t: Landing, as_of_date: str | None) -> DataFrame:
     """Cities with their state province and country as of a date (None = all)."""
-    cities = t.current("application_cities", before_date(as_of_date))
+    cities = t.current("application_cities", before_date(as_of_date), [
+        "cityname", "stateprovinceid", "location", "latestrecordedpopulation"])
     states = t.images("application", "state_provinces", as_of_date).select(
         F.col("stateprovinceid"), F.col("stateprovincename").alias("state_province"),
         F.col("countryid"), F.col("salesterritory").alias("sales_territory"))
@@ -146,14 +147,16 @@ def city_source(t: Landing, as_of_date: str | None) -> DataFrame:
 def customer_source(t: Landing, as_of_date: str | None) -> DataFrame:
     """Customers with bill-to name, category, buying group and primary contact."""
     bound = before_date(as_of_date)
-    customers = t.current("sales_customers", bound)
+    customers = t.current("sales_customers", bound, [
+        "customername", "billtocustomerid", "customercategoryid", "buyinggroupid",
+        "primarycontactpersonid", "postalpostalcode"])
     bill_to = customers.select(F.col("customerid").alias("billtocustomerid"),
                                F.col("customername").alias("bill_to_customer"))
     categories = t.images("sales", "customer_categories", as_of_date).select(
         "customercategoryid", F.col("customercategoryname").alias("category"))
     groups = t.images("sales", "buying_groups", as_of_date).select(
         "buyinggroupid", F.col("buyinggroupname").alias("buying_group"))
-    people = t.current("application_people", bound).select(
+    people = t.current("application_people", bound, ["fullname"]).select(
         F.col("personid").alias("primarycontactpersonid"),
         F.col("fullname").alias("primary_contact"))
     return (customers.join(bill_to, "billtocustomerid", "left")
@@ -168,7 +171,8 @@ def customer_source(t: Landing, as_of_date: str | None) -> DataFrame:
 
 def employee_source(t: Landing, as_of_date: str | None) -> DataFrame:
     """People flagged as employees in the state as of a date."""
-    people = t.current("application_people", before_date(as_of_date))
+    people = t.current("application_people", before_date(as_of_date),
+                       ["fullname", "preferredname", "issalesperson", "photo", "isemployee"])
     return (people.where(F.col("isemployee") == 1)
             .select(F.col("personid").alias("employee_id"), F.col("fullname").alias("employee"),
                     F.col("preferredname").alias("preferred_name"),
@@ -219,7 +223,7 @@ def supplier_source(t: Landing, as_of_date: str | None) -> DataFrame:
     suppliers = t.images("purchasing", "suppliers", as_of_date)
     categories = t.images("purchasing", "supplier_categories", as_of_date).select(
         "suppliercategoryid", F.col("suppliercategoryname").alias("category"))
-    people = t.current("application_people", before_date(as_of_date)).select(
+    people = t.current("application_people", before_date(as_of_date), ["fullname"]).select(
         F.col("personid").alias("primarycontactpersonid"),
         F.col("fullname").alias("primary_contact"))
     return (suppliers.join(categories, "suppliercategoryid", "left")
@@ -471,7 +475,8 @@ def customer_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of each current customer's tracked attributes (name,
     category, buying group, postal code); equal exactly when all four are."""
     t = Landing(spark, root)
-    cur = t.current("sales_customers")
+    cur = t.current("sales_customers", columns=["customername", "customercategoryid",
+                                                "buyinggroupid", "postalpostalcode"])
     return cur.select(F.col("customerid").alias("customer_id"),
                       row_fingerprint("customername", "customercategoryid", "buyinggroupid",
                                       "postalpostalcode").alias("fingerprint"))

@@ -12,7 +12,7 @@ from quayside.sources.landing import read_table
 
 
 def _people(t: Landing, key: str, name: str) -> DataFrame:
-    return t.current("application_people").select(F.col("personid").alias(key),
+    return t.current("application_people", columns=["fullname"]).select(F.col("personid").alias(key),
                                                   F.col("fullname").alias(name))
 
 
@@ -21,14 +21,17 @@ def customer_directory(spark: SparkSession, root: str) -> DataFrame:
     buying group, delivery method and delivery city; lookups that find
     nothing give NULL."""
     t = Landing(spark, root)
-    customers = t.current("sales_customers")
+    customers = t.current("sales_customers", columns=[
+        "customername", "customercategoryid", "primarycontactpersonid", "alternatecontactpersonid",
+        "phonenumber", "faxnumber", "buyinggroupid", "websiteurl", "deliverymethodid",
+        "deliverycityid", "deliverylocation", "deliveryrun", "runposition"])
     categories = t.images("sales", "customer_categories").select(
         "customercategoryid", F.col("customercategoryname").alias("customer_category_name"))
     groups = t.images("sales", "buying_groups").select(
         "buyinggroupid", F.col("buyinggroupname").alias("buying_group_name"))
     methods = t.images("application", "delivery_methods").select(
         "deliverymethodid", F.col("deliverymethodname").alias("delivery_method"))
-    cities = t.current("application_cities").select(
+    cities = t.current("application_cities", columns=["cityname"]).select(
         F.col("cityid").alias("deliverycityid"), F.col("cityname").alias("city_name"))
     rows = (customers.join(categories, "customercategoryid", "left")
             .join(_people(t, "primarycontactpersonid", "primary_contact"),
@@ -56,7 +59,7 @@ def supplier_directory(spark: SparkSession, root: str) -> DataFrame:
         "suppliercategoryid", F.col("suppliercategoryname").alias("supplier_category_name"))
     methods = t.images("application", "delivery_methods").select(
         "deliverymethodid", F.col("deliverymethodname").alias("delivery_method"))
-    cities = t.current("application_cities").select(
+    cities = t.current("application_cities", columns=["cityname"]).select(
         F.col("cityid").alias("deliverycityid"), F.col("cityname").alias("city_name"))
     rows = (suppliers.join(categories, "suppliercategoryid", "left")
             .join(_people(t, "primarycontactpersonid", "primary_contact"),

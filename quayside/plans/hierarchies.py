@@ -16,7 +16,7 @@ def bill_to_roots(t: Landing) -> DataFrame:
 
     A self-billing customer is a root; a NULL or missing bill-to link breaks
     the chain and a loop without a root is a cycle; both give a NULL root."""
-    customers = t.current("sales_customers").select("customerid", "billtocustomerid")
+    customers = t.current("sales_customers", columns=["billtocustomerid"])
     walked = walk_links(customers, "customerid", "billtocustomerid",
                         F.col("billtocustomerid") == F.col("customerid"))
     return walked.select(
@@ -33,7 +33,7 @@ def bill_to_root_resolution(spark: SparkSession, root: str) -> DataFrame:
 def backorder_chain_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Each order followed along its back-order links to the last order of the
     chain, counting the hops; a link to a missing order stops there."""
-    orders = Landing(spark, root).current("sales_orders").select("orderid", "backorderorderid")
+    orders = Landing(spark, root).current("sales_orders", columns=["backorderorderid"])
     walked = walk_links(orders, "orderid", "backorderorderid", F.col("backorderorderid").isNull())
     return walked.select(F.col("id").alias("order_id"), F.col("final").alias("final_order_id"),
                          F.col("hops").cast("int").alias("hops"), "status")

@@ -129,7 +129,8 @@ def raw_state_as_of(spark: SparkSession, root: str, instant: str = "2025-07-01")
     """Invoices as the raw table stood at an instant: per invoice, the latest
     version edited before it."""
     t = Landing(spark, root)
-    state = t.current("sales_invoices", micros_of_date(instant))
+    state = t.current("sales_invoices", micros_of_date(instant), [
+        "customerid", "invoicedate", "iscreditnote", "confirmeddeliverytime", "lasteditedwhen"])
     return state.select(
         F.col("invoiceid").alias("invoice_id"), F.col("customerid").alias("customer_id"),
         F.date_from_unix_date("invoicedate").alias("invoice_date"),

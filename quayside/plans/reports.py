@@ -29,7 +29,7 @@ def _invoice_month() -> F.Column:
 
 def sales_by_month_category_df(t: Landing) -> DataFrame:
     lines = sales_lines(t, priced_only=False)
-    customers = t.current("sales_customers").select(
+    customers = t.current("sales_customers", columns=["customerid", "customercategoryid"]).select(
         F.col("customerid").alias("invoice_customer_id"), "customercategoryid")
     categories = t.images("sales", "customer_categories").select(
         "customercategoryid", F.col("customercategoryname").alias("category"))
@@ -55,9 +55,9 @@ def sales_by_month_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _territory_of_customers(t: Landing) -> DataFrame:
-    customers = t.current("sales_customers").select(
+    customers = t.current("sales_customers", columns=["customerid", "deliverycityid"]).select(
         F.col("customerid").alias("invoice_customer_id"), "deliverycityid")
-    cities = t.current("application_cities").select(
+    cities = t.current("application_cities", columns=["cityid", "stateprovinceid"]).select(
         F.col("cityid").alias("deliverycityid"), "stateprovinceid")
     states = t.images("application", "state_provinces").select(
         "stateprovinceid", F.col("salesterritory").alias("sales_territory"))
@@ -82,7 +82,7 @@ def salesperson_monthly_performance(spark: SparkSession, root: str) -> DataFrame
     """Salespeople ranked each month by net sales (ties share a rank, the next
     rank skips), with invoices, lines and profit."""
     t = Landing(spark, root)
-    people = t.current("application_people").select(
+    people = t.current("application_people", columns=["personid", "fullname"]).select(
         F.col("personid").alias("salesperson_id"), F.col("fullname").alias("salesperson"))
     per = (sales_lines(t)
            .groupBy(_invoice_month().alias("month"),
@@ -111,7 +111,7 @@ def top_items_by_profit(spark: SparkSession, root: str, top: int = 10) -> DataFr
                                            F.col("stock_item_id").asc())
     best = per.withColumn("position", F.row_number().over(w).cast("int")).where(
         F.col("position") <= top)
-    items = t.current("warehouse_stock_items").select(
+    items = t.current("warehouse_stock_items", columns=["stockitemid", "stockitemname"]).select(
         F.col("stockitemid").alias("stock_item_id"), F.col("stockitemname").alias("stock_item"))
     return best.join(items, "stock_item_id", "left").select(
         "year", "position", "stock_item_id", "stock_item", "profit", "quantity")
@@ -140,7 +140,7 @@ def customer_monthly_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Retention: per cohort of first-invoice month, the customers invoiced
     again in each later month."""
     t = Landing(spark, root)
-    activity = (t.current("sales_invoices").where(F.col("customerid").isNotNull())
+    activity = (t.current("sales_invoices", columns=["customerid", "invoicedate"]).where(F.col("customerid").isNotNull())
                 .select(F.col("customerid"),
                         F.trunc(F.date_from_unix_date("invoicedate"), "month").alias("m"))
                 .distinct())
@@ -157,11 +157,11 @@ def customer_monthly_cohorts(spark: SparkSession, root: str) -> DataFrame:
 def unfulfilled_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Order lines of existing orders that no invoice record refers to."""
     t = Landing(spark, root)
-    orders = t.current("sales_orders").select(
+    orders = t.current("sales_orders", columns=["customerid", "orderdate"]).select(
         "orderid", F.col("customerid").alias("customer_id"),
         F.date_from_unix_date("orderdate").alias("order_date"))
     invoiced = t.raw("sales_invoices").where(F.col("orderid").isNotNull()).select("orderid")
-    lines = t.current("sales_order_lines")
+    lines = t.current("sales_order_lines", columns=["orderid", "stockitemid", "quantity"])
     return (lines.join(orders, "orderid", "inner")
             .join(invoiced, "orderid", "left_anti")
             .select(F.col("orderlineid").alias("order_line_id"), F.col("orderid").alias("order_id"),
@@ -172,8 +172,9 @@ def unfulfilled_order_lines(spark: SparkSession, root: str) -> DataFrame:
 def order_fulfilment_lag(spark: SparkSession, root: str) -> DataFrame:
     """Days from order to its first invoice, by order month."""
     t = Landing(spark, root)
-    orders = t.current("sales_orders").select("orderid", "orderdate")
-    first_invoice = (t.current("sales_invoices").where(F.col("orderid").isNotNull())
+    orders = t.current("sales_orders", columns=["orderdate"]).select("orderid", "orderdate")
+    first_invoice = (t.current("sales_invoices", columns=["orderid", "invoicedate"])
+                     .where(F.col("orderid").isNotNull())
                      .groupBy("orderid").agg(F.min("invoicedate").alias("first_invoice")))
     rows = orders.join(first_invoice, "orderid", "left").select(
         F.trunc(F.date_from_unix_date("orderdate"), "month").alias("month"),
@@ -190,10 +191,11 @@ def customer_recency_frequency_value(spark: SparkSession, root: str,
     net spend of priced lines."""
     t = Landing(spark, root)
     cutoff = days_of_date(as_of)
-    invoices = (t.current("sales_invoices")
+    invoices = (t.current("sales_invoices", columns=["customerid", "invoicedate"])
                 .where((F.col("invoicedate") < cutoff) & F.col("customerid").isNotNull())
                 .select("invoiceid", "customerid", "invoicedate"))
-    lines = (t.current("sales_invoice_lines").where(F.col("unitprice").isNotNull())
+    lines = (t.current("sales_invoice_lines", columns=["invoiceid", "unitprice", "quantity"])
+             .where(F.col("unitprice").isNotNull())
              .join(invoices.select("invoiceid", "customerid"), "invoiceid")
              .groupBy("customerid")
              .agg(F.sum(line_value("unitprice", "quantity")).alias("net")))
@@ -210,7 +212,8 @@ def receivables_aging(spark: SparkSession, root: str, as_of: str = "2026-07-01")
     day buckets; NULL customer ids form one row."""
     t = Landing(spark, root)
     cutoff = days_of_date(as_of)
-    ledger = t.current("sales_customer_transactions").where(
+    ledger = t.current("sales_customer_transactions",
+                       columns=["customerid", "transactiondate", "outstandingbalance"]).where(
         (F.col("transactiondate") < cutoff) & (F.col("outstandingbalance") != 0))
     age = F.lit(cutoff) - F.col("transactiondate")
     bal = F.col("outstandingbalance")
@@ -245,9 +248,11 @@ def customer_credit_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's open balance against its credit limit, flagging those
     over the limit or on credit hold."""
     t = Landing(spark, root)
-    balances = (t.current("sales_customer_transactions").where(F.col("customerid").isNotNull())
+    balances = (t.current("sales_customer_transactions",
+                          columns=["customerid", "outstandingbalance"])
+                .where(F.col("customerid").isNotNull())
                 .groupBy("customerid").agg(F.sum("outstandingbalance").alias("open")))
-    customers = t.current("sales_customers").select("customerid", "creditlimit", "isoncredithold")
+    customers = t.current("sales_customers", columns=["creditlimit", "isoncredithold"])
     rows = customers.join(balances, "customerid", "left").select(
         F.col("customerid").alias("customer_id"),
         F.col("creditlimit").cast("decimal(18,2)").alias("credit_limit"),
@@ -263,7 +268,7 @@ def customer_credit_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 def current_movements(t: Landing) -> DataFrame:
     """One row per stock transaction: its latest version (NULL edit time lowest)."""
-    return t.current("warehouse_stock_item_transactions")
+    return t.current("warehouse_stock_item_transactions", columns=["stockitemid", "quantity"])
 
 
 def stock_on_hand_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -288,7 +293,8 @@ def reorder_alerts(spark: SparkSession, root: str) -> DataFrame:
     t = Landing(spark, root)
     holdings = t.images("warehouse", "stock_item_holdings").where(
         F.col("quantityonhand") <= F.col("reorderlevel"))
-    items = t.current("warehouse_stock_items").select(
+    items = t.current("warehouse_stock_items",
+                      columns=["stockitemname", "leadtimedays"]).select(
         "stockitemid", F.col("stockitemname").alias("stock_item"),
         F.col("leadtimedays").alias("lead_time_days"))
     return holdings.join(items, "stockitemid", "left").select(
@@ -320,10 +326,11 @@ def delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     """Share of delivered invoices confirmed by the order's expected delivery
     date, by delivery month."""
     t = Landing(spark, root)
-    invoices = (t.current("sales_invoices").where(F.col("confirmeddeliverytime").isNotNull())
+    invoices = (t.current("sales_invoices", columns=["orderid", "confirmeddeliverytime"])
+                .where(F.col("confirmeddeliverytime").isNotNull())
                 .select("orderid", F.to_date(F.timestamp_micros("confirmeddeliverytime"))
                         .alias("delivered_on")))
-    orders = t.current("sales_orders").select(
+    orders = t.current("sales_orders", columns=["expecteddeliverydate"]).select(
         "orderid", F.date_from_unix_date("expecteddeliverydate").alias("expected"))
     rows = invoices.join(orders, "orderid", "inner")
     return (rows.groupBy(F.trunc("delivered_on", "month").alias("month"))
@@ -336,12 +343,12 @@ def delivery_performance(spark: SparkSession, root: str) -> DataFrame:
 def picker_productivity(spark: SparkSession, root: str) -> DataFrame:
     """Orders, order lines and quantity picked per picker and day."""
     t = Landing(spark, root)
-    picked = (t.current("sales_orders")
+    picked = (t.current("sales_orders", columns=["pickedbypersonid", "pickingcompletedwhen"])
               .where(F.col("pickedbypersonid").isNotNull()
                      & F.col("pickingcompletedwhen").isNotNull())
               .select("orderid", F.col("pickedbypersonid").alias("picker_id"),
                       F.to_date(F.timestamp_micros("pickingcompletedwhen")).alias("day")))
-    lines = (t.current("sales_order_lines").groupBy("orderid")
+    lines = (t.current("sales_order_lines", columns=["orderid", "quantity"]).groupBy("orderid")
              .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("qty")))
     rows = picked.join(lines, "orderid", "left")
     return rows.groupBy("picker_id", "day").agg(
