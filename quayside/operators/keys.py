@@ -5,7 +5,8 @@ Keys must be dense, repeatable and follow a stated order (for example
 global ``row_number()`` window would pull every row into one task, so the
 numbering is distributed instead:
 
-1. range-partition the rows on the order columns and sort each partition;
+1. stage the rows, then range-partition them on the order columns and sort
+   each partition;
 2. tag each row with its partition and its position in the partition, and
    stage the result with a reliable checkpoint, which freezes the sampled
    range boundaries;
@@ -40,7 +41,10 @@ def assign_sequence(df: DataFrame, order: Sequence[str | Column], key_col: str,
     ensure_checkpoint_dir(spark)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    ranged = (df.repartitionByRange(n, *order_cols)
+    # Range partitioning samples its input in a job of its own; materialising
+    # the input first keeps an expensive plan from running twice.
+    source = df.checkpoint(eager=True)
+    ranged = (source.repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()))
