@@ -1,10 +1,10 @@
 """Stream sources, the keyed merge sink and the run-to-end driver.
 
-Sources read the landing tables as file streams. The keyed merge sink folds
-each micro-batch into a Parquet table with an idempotent, order-insensitive
-merge per key, so a micro-batch that Spark replays after a failure, or a
-restart from the checkpoint, leaves the table as it was. Every stream keeps its
-progress in a checkpoint folder below the shared work root.
+Sources read the landing tables as file streams. The keyed merge sink keeps
+each micro-batch as a delta and folds the deltas with an idempotent,
+order-insensitive merge per key, so a micro-batch that Spark replays after a
+failure, or a restart from the checkpoint, leaves the result as it was. Every
+stream keeps its progress in a checkpoint folder below the shared work root.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.sources.landing import read_table
-from quayside.sources.tables import stage, table_exists
+from quayside.sources.tables import stage
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
@@ -54,9 +54,12 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, restarts: int = 1) ->
 class KeyedMergeSink:
     """foreachBatch sink folding micro-batches into a table, per key.
 
-    ``merge(existing_and_batch)`` receives the union of the stored rows and the
-    micro-batch and returns one row per key; it must be idempotent (merging
-    the same batch twice changes nothing), which makes replays harmless."""
+    Each micro-batch is written as its own delta folder ``epoch=<id>``; a
+    micro-batch that Spark replays after a failure overwrites the same folder.
+    ``merge`` folds rows into one row per key, must give the same answer in
+    any order and when a row is seen twice, and is applied when the table is
+    read (``table``). A micro-batch therefore costs its own size, not the
+    table's."""
 
     def __init__(self, path: str, staging_root: str,
                  merge: Callable[[DataFrame], DataFrame], keys: Sequence[str]):
@@ -66,12 +69,15 @@ class KeyedMergeSink:
         self.keys = list(keys)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
         if batch.isEmpty():
             return
-        if table_exists(spark, self.path):
-            both = spark.read.parquet(self.path).unionByName(batch, allowMissingColumns=True)
-        else:
-            both = batch
-        staged = stage(self.merge(both), f"{self.staging_root}/epoch={epoch_id}-{uuid.uuid4().hex[:8]}")
-        staged.write.mode("overwrite").parquet(self.path)
+        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch_id)}")
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The merged table: one row per key over every delta so far."""
+        deltas = spark.read.parquet(self.path).drop("epoch")
+        return self.merge(deltas)
+
+    def compact(self, spark: SparkSession) -> DataFrame:
+        """The merged table staged once, for readers that scan it often."""
+        return stage(self.table(spark), f"{self.staging_root}/compacted-{uuid.uuid4().hex[:8]}")

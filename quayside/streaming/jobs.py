@@ -24,7 +24,7 @@ from quayside.streaming.feeds import KeyedMergeSink, run_to_end, stream_table
 def _run_keyed(stream: DataFrame, mode: str, sink: KeyedMergeSink, checkpoint: str) -> DataFrame:
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink)
     run_to_end(writer, checkpoint)
-    return stream.sparkSession.read.parquet(sink.path)
+    return sink.compact(stream.sparkSession)
 
 
 # --- raw ingest from a stream ---------------------------------------------------------------

@@ -46,18 +46,21 @@ def test_stream_ingest_restarts_with_new_files(spark, tmp_dir):
     spark.createDataFrame(first, ORDER_SCHEMA).coalesce(1).write.parquet(src)
     schema = spark.read.parquet(src).schema
 
+    sink = KeyedMergeSink(f"{tmp_dir}/raw", f"{tmp_dir}/staging",
+                          lambda df: latest_per_key(df, [ORDERS.key], [ORDERS.order, "batch_id"]),
+                          [ORDERS.key])
+
     def run():
         stream = stream_files(spark, src, schema, max_files_per_trigger=1)
         decoded = map_columns(stream.withColumn("batch_id", batch_id_of()), ORDERS)
-        sink = KeyedMergeSink(f"{tmp_dir}/raw", f"{tmp_dir}/staging",
-                              lambda df: latest_per_key(df, [ORDERS.key],
-                                                        [ORDERS.order, "batch_id"]), [ORDERS.key])
         run_to_end(decoded.writeStream.foreachBatch(sink), f"{tmp_dir}/checkpoint", restarts=0)
 
     run()
     spark.createDataFrame(second, ORDER_SCHEMA).coalesce(1).write.mode("append").parquet(src)
     run()
     run()
-    got = {r["order_id"]: (r["customer_id"], r["batch_id"])
-           for r in spark.read.parquet(f"{tmp_dir}/raw").collect()}
+    replay = map_columns(spark.createDataFrame(first, ORDER_SCHEMA)
+                         .withColumn("batch_id", batch_id_of()), ORDERS)
+    sink(replay, 0)
+    got = {r["order_id"]: (r["customer_id"], r["batch_id"]) for r in sink.table(spark).collect()}
     assert got == {1: (9, 2024050103), 2: (1, 2024050101), 3: (1, 2024050104)}
