@@ -46,7 +46,7 @@ from quayside.plans.states import Landing
 from quayside.session import new_run_dir
 from quayside.sources.landing import HOUR_COLUMNS, batch_id_of, batch_range_filter, read_table
 from quayside.sources.tables import (
-    append_table, overwrite_table, publish, read_or_empty, stage, table_exists, upsert_latest,
+    append_table, publish, read_or_empty, stage, table_exists, upsert_latest,
     upsert_rows, write_report)
 
 log = logging.getLogger(__name__)
@@ -66,21 +66,52 @@ def decoded_records(landing: DataFrame, spec: IngestSpec, first: int | None = No
     return mapped.select(*spec.target_names(), *extras, F.col("_batch").alias("batch_id"))
 
 
+KEY_RANGE = 1_000_000   # keys per raw-table partition
+RANGE_COLUMN = "_key_range"
+
+
+def key_range(c: Column) -> Column:
+    """The raw-table partition of a key: consecutive ranges of integral keys.
+
+    Ids grow with time, so an hour's batch lands mostly in the newest ranges;
+    late corrections touch a few older ones."""
+    return F.floor(c.cast("long") / F.lit(KEY_RANGE)).cast("long")
+
+
+def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
+    """A raw table with every column any of its partitions gained, without
+    its partition column."""
+    return spark.read.option("mergeSchema", "true").parquet(raw_path).drop(RANGE_COLUMN)
+
+
 def ingest(landing: DataFrame, spec: IngestSpec, raw_path: str, work_dir: str,
            first: int | None = None, last: int | None = None) -> DataFrame:
     """Upsert the landing hours first..last into the raw table at ``raw_path``
-    and return the raw table read back. Empty hours change nothing."""
+    and return the raw table read back. Empty hours change nothing.
+
+    The raw table is partitioned by key range. Only the ranges the batch
+    touches are read, merged and rewritten (dynamic partition overwrite from
+    a staged copy), so an hourly ingest costs the touched ranges, not the
+    whole table."""
     spark = landing.sparkSession
     batch = decoded_records(landing, spec, first, last)
     if batch.isEmpty():
-        return read_or_empty(spark, raw_path, batch.schema)
+        if table_exists(spark, raw_path):
+            return read_raw(spark, raw_path)
+        return spark.createDataFrame([], batch.schema)
     order = [spec.order, "batch_id"]
-    latest = latest_per_key(batch, [spec.key], order)
+    latest = latest_per_key(batch, [spec.key], order).withColumn(
+        RANGE_COLUMN, key_range(F.col(spec.key)))
     if table_exists(spark, raw_path):
-        merged = upsert_latest(spark.read.parquet(raw_path), latest, [spec.key], order)
+        stored = spark.read.option("mergeSchema", "true").parquet(raw_path)
+        touched = latest.select(RANGE_COLUMN).distinct()
+        old = stored.join(touched, RANGE_COLUMN, "left_semi")
+        merged = upsert_latest(old, latest, [spec.key], order)
     else:
         merged = latest
-    return overwrite_table(merged, raw_path, f"{work_dir}/staging/{spec.raw}-{uuid.uuid4().hex[:8]}")
+    staged = stage(merged, f"{work_dir}/staging/{spec.raw}-{uuid.uuid4().hex[:8]}", [RANGE_COLUMN])
+    publish(staged, raw_path, [RANGE_COLUMN])
+    return read_raw(spark, raw_path)
 
 
 def landing_hours(landing: DataFrame) -> list[int]:
@@ -146,7 +177,7 @@ def validate_batch(spark: SparkSession, spec: IngestSpec, raw_path: str, validat
     """Promote one raw batch to the validated zone through an audited candidate.
 
     Returns the report and whether the candidate was published."""
-    raw = spark.read.parquet(raw_path)
+    raw = read_raw(spark, raw_path)
     rows = raw.where(F.col("batch_id") == F.lit(int(batch_id)))
     current = read_or_empty(spark, validated_path, raw.schema)
     candidate = upsert_rows(current, rows, [spec.key])

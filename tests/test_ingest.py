@@ -1,12 +1,9 @@
 """Ingest and validation: the hourly jobs against their set-based replays."""
 
-import math
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from quayside.plans.ingest import (
-    decoded_records, ingest, replay_validation, validate_batch)
+    RANGE_COLUMN, decoded_records, ingest, read_raw, replay_validation, validate_batch)
 from quayside.plans.specs import CUSTOMER_TRANSACTIONS, INVOICE_LINES
 from quayside.sources.landing import batch_id_of
 
@@ -101,13 +98,36 @@ def test_ingest_keeps_newest_and_replays_idempotently(spark, tmp_dir):
     raw = f"{tmp_dir}/raw"
     for hour in (1, 2, 3, 4, 5):                         # hour 5 has no records
         ingest(landing, INVOICE_LINES, raw, tmp_dir, 2024030100 + hour, 2024030100 + hour)
-    once = sorted(map(tuple, spark.read.parquet(raw).collect()))
+    once = sorted(map(tuple, read_raw(spark, raw).collect()))
     ingest(landing, INVOICE_LINES, raw, tmp_dir, 2024030101, 2024030103)
-    again = sorted(map(tuple, spark.read.parquet(raw).collect()))
+    again = sorted(map(tuple, read_raw(spark, raw).collect()))
     assert once == again
-    rows = {r["invoice_line_id"]: r for r in spark.read.parquet(raw).collect()}
+    rows = {r["invoice_line_id"]: r for r in read_raw(spark, raw).collect()}
     assert rows[1]["quantity"] == 7 and rows[1]["batch_id"] == 2024030103
     assert rows[2]["last_edited_when"].year == 9999
     catch_up = f"{tmp_dir}/raw2"
     ingest(landing, INVOICE_LINES, catch_up, tmp_dir)
-    assert sorted(map(tuple, spark.read.parquet(catch_up).collect())) == once
+    assert sorted(map(tuple, read_raw(spark, catch_up).collect())) == once
+
+
+def test_ingest_rewrites_only_touched_key_ranges(spark, tmp_dir):
+    import os
+
+    base = ("invoicelineid long, invoiceid long, stockitemid long, description string, "
+            "packagetypeid long, quantity int, unitprice decimal(18,2), taxrate decimal(18,3), "
+            "taxamount decimal(18,2), lineprofit decimal(18,2), extendedprice decimal(18,2), "
+            "lasteditedby long, lasteditedwhen long, year int, month int, day int, hour int")
+
+    def line(lid, qty, edited, hour):
+        return (lid, 1, 5, "made-up line", 1, qty, Decimal("2.00"), Decimal("15.000"),
+                Decimal("0.30"), Decimal("1.00"), Decimal("2.30"), 1, edited, 2024, 3, 1, hour)
+    landing = spark.createDataFrame([line(1, 5, 100, 1), line(2_500_000, 6, 100, 1),
+                                     line(1, 9, 200, 2)], base)
+    raw = f"{tmp_dir}/raw"
+    ingest(landing, INVOICE_LINES, raw, tmp_dir, 2024030101, 2024030101)
+    far = f"{raw}/{RANGE_COLUMN}=2"
+    before = {f: os.path.getmtime(f"{far}/{f}") for f in os.listdir(far)}
+    ingest(landing, INVOICE_LINES, raw, tmp_dir, 2024030102, 2024030102)
+    assert {f: os.path.getmtime(f"{far}/{f}") for f in os.listdir(far)} == before
+    rows = {r["invoice_line_id"]: r["quantity"] for r in read_raw(spark, raw).collect()}
+    assert rows == {1: 9, 2_500_000: 6}
