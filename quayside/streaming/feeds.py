@@ -1,4 +1,4 @@
-"""Stream sources, the keyed merge sink and the run-to-end driver.
+"""Stream sources, the keyed merge sink and the run-to-end runner.
 
 Sources read the landing tables as file streams. The keyed merge sink keeps
 each micro-batch as a delta and folds the deltas with an idempotent,
