@@ -3,10 +3,12 @@ items, column profiles, item co-purchase and a weekly demand forecast."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +88,10 @@ def approx_frequent_items_per_month(spark: SparkSession, root: str,
 ITEM_BLOCK = 2048       # items per dense block of the co-occurrence product
 INVOICE_CHUNK = 8192    # invoices per dense block
 
+# The pandas function below runs in Python workers; it is shipped by value so
+# that executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Co-occurrence counts of item pairs over the invoices of one partition.
@@ -93,9 +99,10 @@ def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     The partition's invoice x item incidence matrix X is multiplied as X^T X in
     dense blocks of bounded size, so an invoice with many items is one row of
     X and no per-invoice pair list is ever built."""
-    frame = pd.concat(list(batches), ignore_index=True)
-    if frame.empty:
+    parts = [b for b in batches if not b.empty]
+    if not parts:
         return
+    frame = pd.concat(parts, ignore_index=True)
     inv_codes, _ = pd.factorize(frame["invoiceid"])
     item_codes, items = pd.factorize(frame["stockitemid"], sort=True)
     n_inv, n_items = int(inv_codes.max()) + 1, len(items)
