@@ -200,9 +200,13 @@ def hour_number(batch: Column) -> Column:
 def stamped_rows(records: DataFrame, spec: IngestSpec) -> DataFrame:
     """The rows each hour writes into the raw table, in hour order.
 
-    Within an hour the latest version per key is kept; it is written (stamped
-    with that hour) when its ordering value is at least every earlier hour's.
-    Adds ``_hour_no``, the hour's number since 1970."""
+    Within an hour the latest version per key is kept (a combinable
+    aggregate); it is written (stamped with that hour) when its ordering value
+    is at least every earlier hour's. The running maximum is a window per key
+    over those per-hour rows, so a key's window holds at most one row per
+    landing hour: its size is bounded by the calendar span of the replay, not
+    by how many records the key has. Adds ``_hour_no``, the hour's number since
+    1970."""
     per_hour = latest_per_key(records, [spec.key, "batch_id"], [spec.order])
     prior = (Window.partitionBy(spec.key).orderBy("batch_id")
              .rowsBetween(Window.unboundedPreceding, -1))
