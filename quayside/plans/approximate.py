@@ -93,16 +93,12 @@ INVOICE_CHUNK = 8192    # invoices per dense block
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Co-occurrence counts of item pairs over the invoices of one partition.
-
-    The partition's invoice x item incidence matrix X is multiplied as X^T X in
-    dense blocks of bounded size, so an invoice with many items is one row of
-    X and no per-invoice pair list is ever built."""
-    parts = [b for b in batches if not b.empty]
-    if not parts:
-        return
-    frame = pd.concat(parts, ignore_index=True)
+def _block_pairs(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Co-occurrence counts of item pairs over the whole invoices in ``frame``.
+
+    The invoice x item incidence matrix X is multiplied as X^T X in dense
+    blocks of bounded size, so an invoice with many items is one row of X and
+    no per-invoice pair list is ever built."""
     inv_codes, _ = pd.factorize(frame["invoiceid"])
     item_codes, items = pd.factorize(frame["stockitemid"], sort=True)
     n_inv, n_items = int(inv_codes.max()) + 1, len(items)
@@ -134,13 +130,33 @@ def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "support": block[i[keep], j[keep]].astype(np.int64)})
 
 
+def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pair counts of a partition sorted by invoice, one Arrow batch at a time.
+
+    The rows of the last invoice of a batch are held back and joined to the
+    next batch, so every invoice is counted whole while memory stays bounded
+    by a batch plus one invoice. Partial counts are summed by Spark."""
+    carry = None
+    for batch in batches:
+        frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+        if frame.empty:
+            continue
+        last = frame["invoiceid"].iloc[-1]
+        tail = (frame["invoiceid"] == last).to_numpy()
+        done, carry = frame[~tail], frame[tail]
+        if not done.empty:
+            yield from _block_pairs(done)
+    if carry is not None and not carry.empty:
+        yield from _block_pairs(carry)
+
+
 def item_pair_co_purchase(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
     """The item pairs most often bought on the same invoice (distinct items per
     invoice), ranked by support, then the smaller item ids."""
     lines = Landing(spark, root).current("sales_invoice_lines")
     baskets = (lines.where(F.col("stockitemid").isNotNull())
                .select("invoiceid", "stockitemid").distinct()
-               .repartition("invoiceid"))
+               .repartition("invoiceid").sortWithinPartitions("invoiceid"))
     pairs = baskets.mapInPandas(_pair_counts, "item_a long, item_b long, support long")
     support = pairs.groupBy("item_a", "item_b").agg(F.sum("support").alias("support"))
     best = support.orderBy(F.col("support").desc(), "item_a", "item_b").limit(top)

@@ -162,3 +162,22 @@ def test_merge_keeps_keys_and_numbers_new_rows(spark):
     incoming = spark.createDataFrame([(20, "b2"), (40, "d"), (35, "e")], "line long, v string")
     merged = sorted(tuple(r) for r in facts.merge_fact(existing, incoming, "line", "k").collect())
     assert merged == [(1, 10, "a"), (2, 20, "b2"), (3, 30, "c"), (4, 35, "e"), (5, 40, "d")]
+
+
+def test_pair_counts_across_batches_match_brute_force():
+    import itertools
+    import random
+
+    import pandas as pd
+
+    rnd = random.Random(3)
+    rows = sorted({(inv, rnd.randrange(1, 40)) for inv in range(60) for _ in range(rnd.randrange(1, 9))})
+    frame = pd.DataFrame(rows, columns=["invoiceid", "stockitemid"])
+    batches = [frame.iloc[i:i + 7] for i in range(0, len(frame), 7)]   # invoices split across batches
+    got = pd.concat(list(approximate._pair_counts(iter(batches))), ignore_index=True)
+    got = got.groupby(["item_a", "item_b"])["support"].sum().to_dict()
+    want = {}
+    for _, group in frame.groupby("invoiceid"):
+        for a, b in itertools.combinations(sorted(set(group["stockitemid"])), 2):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    assert got == want
