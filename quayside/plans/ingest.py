@@ -78,10 +78,10 @@ def key_range(c: Column) -> Column:
     return F.floor(c.cast("long") / F.lit(KEY_RANGE)).cast("long")
 
 
-def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    """A raw table with every column any of its partitions gained, without
-    its partition column."""
-    return spark.read.option("mergeSchema", "true").parquet(raw_path).drop(RANGE_COLUMN)
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """A raw or validated table with every column any of its key-range
+    partitions gained, without its partition column."""
+    return spark.read.option("mergeSchema", "true").parquet(path).drop(RANGE_COLUMN)
 
 
 def ingest(landing: DataFrame, spec: IngestSpec, raw_path: str, work_dir: str,
@@ -97,7 +97,7 @@ def ingest(landing: DataFrame, spec: IngestSpec, raw_path: str, work_dir: str,
     batch = decoded_records(landing, spec, first, last)
     if batch.isEmpty():
         if table_exists(spark, raw_path):
-            return read_raw(spark, raw_path)
+            return read_keyed(spark, raw_path)
         return spark.createDataFrame([], batch.schema)
     order = [spec.order, "batch_id"]
     latest = latest_per_key(batch, [spec.key], order).withColumn(
@@ -111,7 +111,7 @@ def ingest(landing: DataFrame, spec: IngestSpec, raw_path: str, work_dir: str,
         merged = latest
     staged = stage(merged, f"{work_dir}/staging/{spec.raw}-{uuid.uuid4().hex[:8]}", [RANGE_COLUMN])
     publish(staged, raw_path, [RANGE_COLUMN])
-    return read_raw(spark, raw_path)
+    return read_keyed(spark, raw_path)
 
 
 def landing_hours(landing: DataFrame) -> list[int]:
@@ -176,16 +176,31 @@ def validate_batch(spark: SparkSession, spec: IngestSpec, raw_path: str, validat
                    batch_id: int, work_dir: str) -> tuple[DataFrame, bool]:
     """Promote one raw batch to the validated zone through an audited candidate.
 
-    Returns the report and whether the candidate was published."""
-    raw = read_raw(spark, raw_path)
-    rows = raw.where(F.col("batch_id") == F.lit(int(batch_id)))
-    current = read_or_empty(spark, validated_path, raw.schema)
-    candidate = upsert_rows(current, rows, [spec.key])
-    staged = stage(candidate, f"{work_dir}/candidates/{spec.raw}/batch={batch_id}")
-    report, published = audit(staged, spec.checks)
+    The validated table is partitioned by key range like the raw table. The
+    key ranges the batch touches are merged and staged; the candidate is those
+    staged ranges together with the untouched ranges of the validated table,
+    and the whole candidate is audited. Publishing overwrites only the touched
+    ranges, so a failed audit leaves the table's rows and schema as they were
+    and a passing one writes only what changed. Returns the report and whether
+    the candidate was published."""
+    raw = read_keyed(spark, raw_path)
+    rows = (raw.where(F.col("batch_id") == F.lit(int(batch_id)))
+            .withColumn(RANGE_COLUMN, key_range(F.col(spec.key))))
+    staging = f"{work_dir}/candidates/{spec.raw}/batch={batch_id}"
+    if table_exists(spark, validated_path):
+        stored = spark.read.option("mergeSchema", "true").parquet(validated_path)
+        touched = rows.select(RANGE_COLUMN).distinct()
+        changed = stage(upsert_rows(stored.join(touched, RANGE_COLUMN, "left_semi"), rows,
+                                    [spec.key]), staging, [RANGE_COLUMN])
+        untouched = stored.join(touched, RANGE_COLUMN, "left_anti")
+        candidate = changed.unionByName(untouched, allowMissingColumns=True)
+    else:
+        changed = stage(rows, staging, [RANGE_COLUMN])
+        candidate = changed
+    report, published = audit(candidate.drop(RANGE_COLUMN), spec.checks)
     write_report(report, f"{work_dir}/reports/{spec.raw}/batch={batch_id}")
     if published:
-        publish(staged, validated_path)
+        publish(changed, validated_path, [RANGE_COLUMN])
     return report, published
 
 

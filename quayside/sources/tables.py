@@ -55,12 +55,18 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def stage(df: DataFrame, staging_path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows to a staging folder and return them read back from it."""
+    """Write rows to a staging folder and return them read back from it.
+
+    A partitioned write of no rows leaves no files, so an empty result is
+    read back with the frame's own schema."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging_path)
-    return df.sparkSession.read.parquet(staging_path)
+    try:
+        return df.sparkSession.read.parquet(staging_path)
+    except AnalysisException:
+        return df.sparkSession.read.schema(df.schema).parquet(staging_path).select(*df.columns)
 
 
 def overwrite_table(df: DataFrame, path: str, staging_path: str,

@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from quayside.plans.ingest import (
-    RANGE_COLUMN, decoded_records, ingest, read_raw, replay_validation, validate_batch)
+    RANGE_COLUMN, decoded_records, ingest, read_keyed, replay_validation, validate_batch)
 from quayside.plans.specs import CUSTOMER_TRANSACTIONS, INVOICE_LINES
 from quayside.sources.landing import batch_id_of
 
@@ -33,7 +33,7 @@ def _sequential(spark, landing, spec, work):
         ingest(landing, spec, raw, work, b, b)
         report, published = validate_batch(spark, spec, raw, validated, b, work)
         rows += [(b, r["check"], r["metric"], r["passed"], published) for r in report.collect()]
-    return rows, spark.read.parquet(validated)
+    return rows, read_keyed(spark, validated)
 
 
 def _norm(rows):
@@ -98,16 +98,16 @@ def test_ingest_keeps_newest_and_replays_idempotently(spark, tmp_dir):
     raw = f"{tmp_dir}/raw"
     for hour in (1, 2, 3, 4, 5):                         # hour 5 has no records
         ingest(landing, INVOICE_LINES, raw, tmp_dir, 2024030100 + hour, 2024030100 + hour)
-    once = sorted(map(tuple, read_raw(spark, raw).collect()))
+    once = sorted(map(tuple, read_keyed(spark, raw).collect()))
     ingest(landing, INVOICE_LINES, raw, tmp_dir, 2024030101, 2024030103)
-    again = sorted(map(tuple, read_raw(spark, raw).collect()))
+    again = sorted(map(tuple, read_keyed(spark, raw).collect()))
     assert once == again
-    rows = {r["invoice_line_id"]: r for r in read_raw(spark, raw).collect()}
+    rows = {r["invoice_line_id"]: r for r in read_keyed(spark, raw).collect()}
     assert rows[1]["quantity"] == 7 and rows[1]["batch_id"] == 2024030103
     assert rows[2]["last_edited_when"].year == 9999
     catch_up = f"{tmp_dir}/raw2"
     ingest(landing, INVOICE_LINES, catch_up, tmp_dir)
-    assert sorted(map(tuple, read_raw(spark, catch_up).collect())) == once
+    assert sorted(map(tuple, read_keyed(spark, catch_up).collect())) == once
 
 
 def test_ingest_rewrites_only_touched_key_ranges(spark, tmp_dir):
@@ -129,5 +129,5 @@ def test_ingest_rewrites_only_touched_key_ranges(spark, tmp_dir):
     before = {f: os.path.getmtime(f"{far}/{f}") for f in os.listdir(far)}
     ingest(landing, INVOICE_LINES, raw, tmp_dir, 2024030102, 2024030102)
     assert {f: os.path.getmtime(f"{far}/{f}") for f in os.listdir(far)} == before
-    rows = {r["invoice_line_id"]: r["quantity"] for r in read_raw(spark, raw).collect()}
+    rows = {r["invoice_line_id"]: r["quantity"] for r in read_keyed(spark, raw).collect()}
     assert rows == {1: 9, 2_500_000: 6}
