@@ -181,3 +181,31 @@ def test_pair_counts_across_batches_match_brute_force():
         for a, b in itertools.combinations(sorted(set(group["stockitemid"])), 2):
             want[(a, b)] = want.get((a, b), 0) + 1
     assert got == want
+
+
+def test_weekly_forecast_matches_smoothed_level(spark):
+    import datetime as d
+
+    got = {(r["stock_item_id"], r["weeks_ahead"]): r for r in
+           approximate.demand_forecast_weekly(spark, data_dir("sf0.01")).collect()}
+    weekly = duck("sf0.01").execute(f"""WITH x AS ({LINES_WITH_INVOICES}),
+        inv AS (SELECT invoiceid, arg_max(invoicedate, lasteditedwhen) AS invoicedate
+                FROM sales_invoices GROUP BY 1)
+        SELECT x.stockitemid, CAST(date_trunc('week', DATE '1970-01-01'
+               + CAST(inv.invoicedate AS INTEGER)) AS DATE) AS w, sum(x.quantity)
+        FROM x JOIN inv ON inv.invoiceid = x.invoiceid GROUP BY 1, 2""").fetchall()
+    last = max(w for _, w, _ in weekly)
+    series = {}
+    for item, w, q in weekly:
+        series.setdefault(item, {})[w] = q
+    assert {k[0] for k in got} == set(series)
+    for item, weeks in series.items():
+        first = min(weeks)
+        ages = (last - first).days // 7
+        num = sum(q * 0.7 ** ((last - w).days // 7) for w, q in weeks.items())
+        den = sum(0.7 ** a for a in range(ages + 1))
+        for ahead in range(1, 5):
+            r = got[(item, ahead)]
+            assert abs(r["forecast_quantity"] - round(num / den, 3)) <= 1e-3
+            assert r["week_start"] == last + d.timedelta(days=7 * ahead)
+            assert r["history_weeks"] == ages + 1
