@@ -7,6 +7,10 @@ have a chunk with at most one difference, so each chunk is filed once for every
 symbol that may be wrong, and every such pair shares an entry. Texts that share
 one are candidates; their full shingle sets decide.
 
+Candidates also carry 256 symbols of 2 bits. Pairs in which too few of these agree
+are dropped before any text is moved; a pair that is similar enough falls below
+that threshold less than once in a million times.
+
 Groups of equal texts are one entry. In an entry of many texts not all pairs are
 tried: texts are first compared with one hub, and what is linked already needs no
 second link. Pairs of texts that stay apart in spite of a shared entry are all
@@ -29,14 +33,16 @@ from quayside.session import ensure_checkpoint_dir, new_run_dir
 SIMILAR_PERCENT = 75
 CHUNKS, CHUNK_SYMBOLS = 8, 4
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
-# Rounds with another hub each go on while more pairs than this per text are open.
-OPEN_PAIRS_PER_TEXT = 1
-HUB_ROUNDS = 6
+# Agreement is counted on so many small symbols. In texts that are just similar
+# enough 208 agree on average (standard deviation 6.2), at 50 % similarity 160.
+SMALL_SYMBOLS, LEAST_AGREEING = 256, 177
+# Rounds with another hub each go on while they link more than this share of the texts.
+WORTHWHILE_SHARE = 0.01
 
 
 def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """SYMBOLS smallest hashes, one per hash function, of each run of shingles."""
-    draw = np.random.default_rng(77).integers(0, 2 ** 32, (2, SYMBOLS), dtype=np.uint32)
+    """SMALL_SYMBOLS smallest hashes, one per hash function, of each run of shingles."""
+    draw = np.random.default_rng(77).integers(0, 2 ** 32, (2, SMALL_SYMBOLS), dtype=np.uint32)
     folded = (shingles >> np.uint64(32)).astype(np.uint32)
     return np.stack([np.minimum.reduceat((folded ^ a) * (b | np.uint32(1)), starts)
                      for a, b in draw.T], axis=1)
@@ -57,8 +63,25 @@ def index_keys(signature: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
+def small_symbols(signature: np.ndarray) -> np.ndarray:
+    """The signature's symbols cut to 2 bits each, 32 in a number."""
+    cut = (signature * np.uint32(0x9E3779B1) >> np.uint32(30)).astype(np.uint64)
+    shifts = np.arange(32, dtype=np.uint64) * np.uint64(2)
+    return (cut.reshape(len(cut), -1, 32) << shifts).sum(axis=2, dtype=np.uint64).astype(np.int64)
+
+
+def agreeing(left: str, right: str) -> Column:
+    """Number of equal small symbols: the pairs of bits in which two arrays do not differ."""
+    differing = F.lit(0)
+    for i in range(SMALL_SYMBOLS // 32):
+        bits = F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))
+        bits = bits.bitwiseOR(F.shiftright(bits, 1))
+        differing += F.bit_count(bits.bitwiseAND(F.lit(0x5555555555555555)))
+    return F.lit(SMALL_SYMBOLS) - differing
+
+
 def sketches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc_id, n_shingles, set_key, keys): size, digest and index entries of each shingle set.
+    """(doc_id, n_shingles, set_key, keys, small): size, digest and index of each shingle set.
 
     Texts without words have no digest and no entries.
     """
@@ -69,22 +92,23 @@ def sketches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             for start, end in chunks(texts):
                 shingles, at = hasher.shingles(texts[start:end])
                 filled = np.flatnonzero(np.diff(at))
-                sizes, digests, keys = np.zeros(end - start, np.int64), [None] * (end - start), \
-                    [None] * (end - start)
+                sizes = np.zeros(end - start, np.int64)
+                digests, keys, small = ([None] * (end - start) for _ in range(3))
                 if len(filled):
-                    entries = index_keys(signatures(shingles, at[filled]))
-                    for i, own in zip(filled, entries):
+                    signature = signatures(shingles, at[filled])
+                    for i, own, cut in zip(filled, index_keys(signature), small_symbols(signature)):
                         held = np.unique(shingles[at[i]:at[i + 1]])
-                        sizes[i], keys[i] = len(held), own
+                        sizes[i], keys[i], small[i] = len(held), own, cut
                         again = held * (held >> np.uint64(31) | np.uint64(1))
                         digests[i] = (f"{len(held):x}-{held.sum(dtype=np.uint64):x}-"
                                       f"{again.sum(dtype=np.uint64):x}")
                 yield pd.DataFrame({"doc_id": ids[start:end], "n_shingles": sizes,
-                                    "set_key": digests, "keys": keys})
+                                    "set_key": digests, "keys": keys, "small": small})
 
     return (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
             .where("doc_id is not null")
-            .mapInPandas(sketch, "doc_id long, n_shingles long, set_key string, keys array<long>"))
+            .mapInPandas(sketch, "doc_id long, n_shingles long, set_key string, keys array<long>,"
+                                 " small array<long>"))
 
 
 def shared_shingles(left: Column, right: Column) -> Column:
@@ -112,6 +136,37 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .where(shared_shingles(F.col("text_a"), F.col("text_b"))).select("a", "b"))
 
 
+def open_pairs(labelled: DataFrame, hubs: bool) -> DataFrame:
+    """(a, b): candidate pairs of texts that share an entry but no component yet.
+
+    With ``hubs`` each entry's texts meet one of them only: the text that shares
+    entries with the most others, as the source of many edited copies does.
+    Without, all open pairs are returned; of an entry's largest component only the
+    pairs with other texts are looked at.
+    """
+    by_component = labelled.groupBy("key", "component").agg(F.count("*").alias("n_texts"))
+    mixed = (by_component.groupBy("key")
+             .agg(F.count("*").alias("n_components"), F.max_by("component", "n_texts").alias("main"),
+                  F.sum("n_texts").alias("n_texts"))
+             .where("n_components > 1").select("key", "main", "n_texts"))
+    still = labelled.join(mixed, "key")
+    if not hubs:
+        other = still.where("component <> main")
+        once = (F.col("component") == F.col("main")) | (F.col("id") < F.col("hub"))
+    else:
+        met = still.groupBy("id").agg(F.sum("n_texts").alias("met"))
+        other = still.join(met, "id").groupBy("key").agg(F.max(F.struct(
+            "met", "id", "component", "n", "small")).alias("hub")).select("key", "hub.*")
+        once = F.lit(True)
+    other = other.select("key", F.col("id").alias("hub"), F.col("component").alias("hub_component"),
+                         F.col("n").alias("hub_n"), F.col("small").alias("hub_small"))
+    return (still.join(other, "key")
+            .where((F.col("component") != F.col("hub_component")) & once
+                   & (100 * F.least("n", "hub_n") >= SIMILAR_PERCENT * F.greatest("n", "hub_n"))
+                   & (agreeing("small", "hub_small") >= LEAST_AGREEING))
+            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document that has an id.
 
@@ -128,52 +183,36 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # One entry per distinct set; its smallest id stands for it.
     sets = (sketched.where("set_key is not null").groupBy("set_key")
             .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"),
-                 F.first("n_shingles").alias("n")))
-    filed = sets.select("id", "n", F.explode("keys").alias("key"))
+                 F.first("small").alias("small"), F.first("n_shingles").alias("n")))
+    filed = sets.select("id", "n", "small", F.explode("keys").alias("key"))
     shared = filed.groupBy("key").agg(F.count("*").alias("n_texts")).where("n_texts > 1")
-    filed.join(shared, "key").select("key", "id", "n").write.parquet(f"{work}/entries")
+    filed.join(shared, "key").select("key", "id", "n", "small").write.parquet(f"{work}/entries")
     entries = spark.read.parquet(f"{work}/entries")
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
-    labelled = entries.withColumn("component", F.col("id"))
     n_texts = sketched.count()
+    labelled = entries.withColumn("component", F.col("id"))
     links = tried = components = None
-    for turn in range(HUB_ROUNDS + 1):
-        apart = labelled.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
-            (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("open")).where("open > 0")
-        n_open = (apart.agg(F.sum("open")).first()[0] or 0) // 2
-        if not n_open:
-            break
-        still = labelled.join(apart.select("key"), "key")
-        last = turn == HUB_ROUNDS or n_open <= OPEN_PAIRS_PER_TEXT * n_texts
-        if last:
-            hubs = still
-        else:
-            order = F.xxhash64("id", F.lit(turn))
-            hubs = still.groupBy("key").agg(F.min(F.struct(
-                order, "id", "component", "n")).alias("hub")).select("key", "hub.id", "hub.component", "hub.n")
-        hubs = hubs.select("key", F.col("id").alias("hub"), F.col("component").alias("hub_component"),
-                           F.col("n").alias("hub_n"))
-        pairs = (still.join(hubs, "key").where(
-            (F.col("component") != F.col("hub_component"))
-            & ((F.col("id") < F.col("hub")) if last else F.lit(True))
-            & (100 * F.least("n", "hub_n") >= SIMILAR_PERCENT * F.greatest("n", "hub_n")))
-            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        tried = pairs if tried is None else tried.union(pairs)
+    every_pair = False
+    while True:
+        pairs = open_pairs(labelled, hubs=not every_pair)
+        pairs = (pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs).checkpoint()
         found = confirmed(pairs, texts).distinct().checkpoint()
-        links = found if links is None else links.union(found)
-        components = connected_components(links).checkpoint()
-        if last:
+        n_found = found.count()
+        if n_found:
+            links = links.union(found) if links else found
+            components = connected_components(links)
+        if every_pair:
             break
-        labelled = (entries.join(components, "id", "left")
-                    .withColumn("component", F.coalesce("component", "id")))
+        tried = tried.union(pairs) if tried else pairs
+        if components:
+            labelled = (entries.join(components, "id", "left")
+                        .withColumn("component", F.coalesce("component", "id")))
+        every_pair = n_found <= WORTHWHILE_SHARE * n_texts
 
     component = F.coalesce("set_id", "doc_id")
     members = sketched.join(sets.select("set_key", F.col("id").alias("set_id")), "set_key", "left")
-    if components is not None:
+    if components:
         members = members.join(components, F.col("set_id") == F.col("id"), "left")
         component = F.coalesce("component", "set_id", "doc_id")
     return members.select("doc_id", "n_shingles", component.alias("component_id"),
