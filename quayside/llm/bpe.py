@@ -38,8 +38,8 @@ OTHER_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2
 RUNS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 
 # Words kept per Python worker with their ids; the store starts anew when full.
-WORDS_KEPT = 600_000
-PAIRS_KEPT = 2_000_000
+WORDS_KEPT = 400_000
+PAIRS_KEPT = 500_000
 LONGEST_KEPT_WORD = 40
 
 
@@ -73,23 +73,26 @@ class ByteBpe:
         self.reset()
 
     def reset(self) -> None:
-        self.automaton = None
+        self.automaton = self.bytes_of = None
         self.words: dict[str, bytes] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
 
     def __getstate__(self) -> dict:
         state = dict(self.__dict__)
-        state.update(automaton=None, words={}, pairs={})
+        state.update(automaton=None, bytes_of=None, words={}, pairs={})
         return state
 
-    def prepare(self) -> None:
-        """Build the automaton and the byte tables once per process."""
-        letters = byte_alphabet()
-        byte_of = {letter: bytes([b]) for b, letter in letters.items()}
-        self.letters = "".join(letters[b] for b in range(256))
+    def prepare_decoding(self) -> None:
+        """Build the table of each token's bytes once per process."""
+        byte_of = {letter: bytes([b]) for b, letter in byte_alphabet().items()}
         self.bytes_of = {i: b"".join(byte_of[c] for c in token) for token, i in self.ids.items()
                          if all(c in byte_of for c in token)}
         self.bytes_of.update((i, content.encode()) for content, i in self.special.items())
+
+    def prepare_encoding(self) -> None:
+        """Build the automaton and the splitters once per process."""
+        letters = byte_alphabet()
+        self.letters = "".join(letters[b] for b in range(256))
         self.split_words = regex.compile(WORD_PATTERN).findall
         self.split_special = (regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
@@ -127,7 +130,7 @@ class ByteBpe:
             absorbed, piece = self.rank[piece], self.parts[piece][1]
         if len(self.pairs) >= PAIRS_KEPT:
             self.pairs.clear()
-        self.pairs[left, right] = result
+        self.pairs[left << 32 | right] = result
         return result
 
     def encode_word(self, word: str) -> list[int]:
@@ -143,7 +146,7 @@ class ByteBpe:
                 start = end - length
                 if start >= 0:
                     before = last[start]
-                    fits = pairs.get((before, token))
+                    fits = pairs.get(before << 32 | token)
                     if not (compatible(before, token) if fits is None else fits):
                         continue
                 last[end], back[end] = token, start
@@ -169,7 +172,7 @@ class ByteBpe:
         if not text:
             return b""
         if self.automaton is None:
-            self.prepare()
+            self.prepare_encoding()
         known, pack = self.words.get, self.pack
         packed = []
         for i, part in enumerate(self.split_special(text)):
@@ -184,8 +187,8 @@ class ByteBpe:
         """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
         if not packed:
             return ""
-        if self.automaton is None:
-            self.prepare()
+        if self.bytes_of is None:
+            self.prepare_decoding()
         ids = memoryview(packed).cast("I")
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
