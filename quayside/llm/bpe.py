@@ -13,6 +13,7 @@ column, the form training shards are written in.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -25,6 +26,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import short_batches
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # How byte-level tokenizers cut a text into words before merging.
@@ -91,6 +94,7 @@ class ByteBpe:
 
     def prepare_encoding(self) -> None:
         """Build the automaton and the splitters once per process."""
+        gc.collect()  # what earlier jobs have left in this process
         letters = byte_alphabet()
         self.letters = "".join(letters[b] for b in range(256))
         self.split_words = regex.compile(WORD_PATTERN).findall
@@ -206,6 +210,7 @@ def token_functions(spark: SparkSession, tokenizer: ByteBpe):
     The vocabulary file's fixed size bounds what is broadcast. Null or empty
     texts have no ids; null or empty ids decode to the empty text.
     """
+    short_batches(spark)
     shared = spark.sparkContext.broadcast(tokenizer)
 
     @F.pandas_udf("binary")

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import short_batches
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp noembed noframes iframe".split())
 UNSEEN = frozenset("head script style title template noscript iframe object svg math audio video "
@@ -250,6 +252,7 @@ def visible_text(html: Column) -> Column:
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Visible text of every crawled page and its length."""
+    short_batches(spark)
     pages = spark.read.parquet(f"{tables}/pages.parquet")
     return (pages.select("page_id", "url", visible_text(F.col("html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import short_batches
 from quayside.llm.components import connected_components
 from quayside.llm.shingles import Hasher, chunks, shingle_sets
 from quayside.session import ensure_checkpoint_dir, new_run_dir
@@ -177,6 +178,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    short_batches(spark)
     work = new_run_dir(spark, "near-duplicates")
     sketches(docs, doc_id, text).write.parquet(f"{work}/sketches")
     sketched = spark.read.parquet(f"{work}/sketches")

@@ -19,6 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import short_batches
 from quayside.session import ensure_checkpoint_dir
 
 STATISTICS = ("log_words", "word_length", "distinct_words", "repeated_words", "repeated_lines",
@@ -96,6 +97,7 @@ def fit_quality(docs: DataFrame, text: str, label: Column) -> RuleModel:
     part. With one class among them, or none, the model has no rules.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    short_batches(docs.sparkSession)
     learned = (docs.select(F.col(text).alias("text_"), label.cast("double").alias("label"))
                .where(F.col("label").isin(0.0, 1.0))
                .orderBy(F.xxhash64("text_"), "label").limit(LEARNED_TEXTS))

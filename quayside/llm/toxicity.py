@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import short_batches
+
 CLASS_BITS = 6
 ORDER = 4
 DISCOUNT = 0.75
@@ -182,6 +184,7 @@ def fit_toxicity(docs: DataFrame, text: str, label: Column) -> ToxicityModel:
     Texts of any other label only feed the shared counts. With one class or none
     among the labels every score is one half.
     """
+    short_batches(docs.sparkSession)
     label = F.coalesce(label.cast("int"), F.lit(UNLABELLED))
     counted = count_sequences(docs, text, label).toPandas()
     table = counted.pivot_table(index="code", columns="label", values="n", fill_value=0)
