@@ -162,10 +162,13 @@ def mean_evidence(docs: DataFrame, text: str, codes: np.ndarray, weights: np.nda
 def fit_curve(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the logistic curve over weighted values, by Newton's method.
 
-    The two classes weigh the same and a slight ridge keeps separable data finite.
+    ``toxic`` and ``ordinary`` count the texts of each value. Each class weighs as the
+    root of its size, between equal classes, which would flag clean texts, and plain
+    counts, which would pass toxic ones. A slight ridge keeps separable data finite.
     """
-    weight = toxic / max(toxic.sum(), 1) + ordinary / max(ordinary.sum(), 1)
-    share = toxic / max(toxic.sum(), 1) / weight
+    toxic, ordinary = (n / np.sqrt(max(n.sum(), 1)) for n in (toxic, ordinary))
+    weight = (toxic + ordinary) / (toxic + ordinary).sum()
+    share = toxic / (toxic + ordinary)
     centre = (weight * values).sum() / weight.sum()
     scale = np.sqrt((weight * (values - centre) ** 2).sum() / weight.sum()) or 1.0
     design = np.stack([(values - centre) / scale, np.ones(len(values))])
@@ -181,12 +184,16 @@ def fit_curve(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tu
 def fit_toxicity(docs: DataFrame, text: str, label: Column) -> ToxicityModel:
     """Fit the two models on the texts whose ``label`` is ORDINARY or TOXIC.
 
-    Texts of any other label only feed the shared counts. With one class or none
-    among the labels every score is one half.
+    Texts of any other label only feed the shared counts. One labelled text in four
+    is not counted for its class but serves to fit the curve, since a model thinks
+    too well of texts it has seen; if these lack a class, all labelled texts serve.
+    With one class or none among the labels every score is one half.
     """
     short_batches(docs.sparkSession)
     label = F.coalesce(label.cast("int"), F.lit(UNLABELLED))
-    counted = count_sequences(docs, text, label).toPandas()
+    for_curve = F.coalesce(F.pmod(F.xxhash64(text), F.lit(4)) == 0, F.lit(False))
+    counted = count_sequences(
+        docs, text, F.when(for_curve, UNLABELLED).otherwise(label)).toPandas()
     table = counted.pivot_table(index="code", columns="label", values="n", fill_value=0)
     codes = table.index.to_numpy(dtype=np.int64)
     if ORDINARY not in table or TOXIC not in table:
@@ -194,11 +201,14 @@ def fit_toxicity(docs: DataFrame, text: str, label: Column) -> ToxicityModel:
     weights = evidence(codes, table[ORDINARY].to_numpy(float), table[TOXIC].to_numpy(float))
     width = 2 * np.abs(weights).max() / CELLS or 1.0
     scored = (docs.where(label != UNLABELLED)
-              .select(label.alias("label"),
+              .select(label.alias("label"), for_curve.alias("for_curve"),
                       F.round(mean_evidence(docs, text, codes, weights) / width).alias("cell"))
-              .groupBy("cell").agg(F.count_if(F.col("label") == TOXIC).alias("toxic"),
+              .groupBy("for_curve", "cell").agg(F.count_if(F.col("label") == TOXIC).alias("toxic"),
                                    F.count_if(F.col("label") == ORDINARY).alias("ordinary"))
               .toPandas())
+    unseen = scored[scored["for_curve"]]
+    if unseen["toxic"].sum() and unseen["ordinary"].sum():
+        scored = unseen
     slope, offset = fit_curve(scored["cell"].to_numpy(float) * width,
                               scored["toxic"].to_numpy(float), scored["ordinary"].to_numpy(float))
     return ToxicityModel(codes, weights, slope, offset)
