@@ -188,8 +188,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                  F.first("small").alias("small"), F.first("n_shingles").alias("n")))
     filed = sets.select("id", "n", "small", F.explode("keys").alias("key"))
     shared = filed.groupBy("key").agg(F.count("*").alias("n_texts")).where("n_texts > 1")
-    filed.join(shared, "key").select("key", "id", "n", "small").write.parquet(f"{work}/entries")
-    entries = spark.read.parquet(f"{work}/entries")
+    entries = filed.join(shared, "key").select("key", "id", "n", "small").checkpoint()
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     n_texts = sketched.count()
