@@ -3,10 +3,11 @@
 net = price x quantity, tax = price x rate/100 x quantity and
 gross = (1 + rate/100) x quantity x price, each rounded half up to cents.
 
-Operands are narrowed first so that every product keeps its exact scale:
-Spark reduces the scale of a decimal product only when its precision would
-exceed 38, and these widths stay below that. The single final cast then rounds
-the exact value half up.
+Prices keep their full width. Spark reduces the scale of a decimal product only
+when its precision would exceed 38, and price x quantity x rate stays within
+that. It is rounded half up to a whole number, then multiplied by 1/100, which
+gives whole cents. A rate too large for a percentage gives NULL, which
+completeness checks report.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PRICE = "decimal(15,2)"
+_PRICE = "decimal(18,2)"
 _RATE = "decimal(7,3)"
 _QTY = "decimal(10,0)"
 _CENTS = "decimal(18,2)"
@@ -24,8 +25,9 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _hundredth() -> Column:
-    return F.lit(0.01).cast("decimal(2,2)")
+def _in_cents(product: Column) -> Column:
+    """A product with a percentage, divided by 100 and rounded half up to cents."""
+    return (F.round(product, 0) * F.lit(0.01).cast("decimal(2,2)")).cast(_CENTS)
 
 
 def net_amount(price: Column | str, qty: Column | str) -> Column:
@@ -33,14 +35,12 @@ def net_amount(price: Column | str, qty: Column | str) -> Column:
 
 
 def tax_amount(price: Column | str, qty: Column | str, rate: Column | str) -> Column:
-    exact = _col(price).cast(_PRICE) * _col(rate).cast(_RATE) * _col(qty).cast(_QTY) * _hundredth()
-    return exact.cast(_CENTS)
+    return _in_cents(_col(price).cast(_PRICE) * _col(qty).cast(_QTY) * _col(rate).try_cast(_RATE))
 
 
 def gross_amount(price: Column | str, qty: Column | str, rate: Column | str) -> Column:
-    hundred_plus_rate = F.lit(100).cast("decimal(3,0)") + _col(rate).cast(_RATE)
-    exact = _col(price).cast(_PRICE) * _col(qty).cast(_QTY) * hundred_plus_rate * _hundredth()
-    return exact.cast(_CENTS)
+    hundred_plus_rate = F.lit(100).cast("decimal(3,0)") + _col(rate).try_cast(_RATE)
+    return _in_cents(_col(price).cast(_PRICE) * _col(qty).cast(_QTY) * hundred_plus_rate)
 
 
 def line_tax_measures(price: Column | str, qty: Column | str, rate: Column | str,

@@ -5,8 +5,9 @@ the same way, and spell out the whitespace class instead of using ``\\s``.
 """
 
 # A name: one or more ASCII letters or whitespace (space, tab, newline,
-# carriage return, form feed, vertical tab) and nothing else.
-NAME_PATTERN = r"^[A-Za-z \t\n\r\f\x0B]+$"
+# carriage return, form feed, vertical tab) and nothing else, not even a final
+# line terminator, before which a dollar sign would match too.
+NAME_PATTERN = r"^[A-Za-z \t\n\r\f\x0B]+\z"
 
 # An e-mail address somewhere in the text: local part, '@', one or more
 # dot-separated labels, then a dot and a top-level label of two or more letters.

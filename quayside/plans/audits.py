@@ -247,9 +247,9 @@ checks AS (
            CAST(once AS DOUBLE) / nullif(nn, 0) AS metric, once = nn AS passed FROM u
     UNION ALL
     SELECT 'customername_name', 'name', 'customername', 'warning',
-           CAST(count(*) FILTER (WHERE regexp_full_match(customername, '{NAME_PATTERN[1:-1]}'))
+           CAST(count(*) FILTER (WHERE regexp_full_match(customername, '{NAME_PATTERN[1:-2]}'))
                 AS DOUBLE) / nullif(count(*), 0),
-           count(*) FILTER (WHERE regexp_full_match(customername, '{NAME_PATTERN[1:-1]}'))
+           count(*) FILTER (WHERE regexp_full_match(customername, '{NAME_PATTERN[1:-2]}'))
            = count(*) FROM customers
     UNION ALL
     SELECT 'websiteurl_complete', 'complete', 'websiteurl', 'warning',

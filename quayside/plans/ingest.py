@@ -31,6 +31,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -308,13 +309,14 @@ def _decisions(report: DataFrame) -> DataFrame:
         (F.count_if((F.col("level") == "error") & ~F.col("passed")) == 0).alias("published"))
 
 
-def replay_validation(records: DataFrame, spec: IngestSpec, work_dir: str,
-                      max_rounds: int = 64) -> tuple[DataFrame, DataFrame]:
+def replay_validation(records: DataFrame, spec: IngestSpec,
+                      work_dir: str) -> tuple[DataFrame, DataFrame]:
     """Every landing hour's validation at once, as if run hour by hour.
 
     ``records`` are the decoded landing records with ``batch_id``. Returns the
     report (one row per hour and check, with ``published``) and the final
-    validated table."""
+    validated table. Each round settles at least the earliest open hour, so the
+    rounds end by themselves."""
     checks = list(spec.checks)
     for c in checks:
         if c.type not in REPLAY_TYPES or (c.type == "unique" and c.column != spec.key):
@@ -327,7 +329,7 @@ def replay_validation(records: DataFrame, spec: IngestSpec, work_dir: str,
     nothing = hours.select("batch_id", F.lit(False).alias("published"))
     decisions = stage(_decisions(_audit_hours(stamps, hours, nothing, spec, checks)),
                       f"{base}/decisions-0")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         report = stage(_audit_hours(stamps, hours, decisions, spec, checks),
                        f"{base}/report-{round_no}")
         new = _decisions(report)
@@ -336,8 +338,6 @@ def replay_validation(records: DataFrame, spec: IngestSpec, work_dir: str,
         if changed == 0:
             break
         decisions = stage(new, f"{base}/decisions-{round_no}")
-    else:
-        raise RuntimeError("validation replay did not settle")
     final_report = report.join(decisions, "batch_id")
     published_rows = stamps.join(decisions.where("published"), "batch_id", "left_semi")
     validated = latest_per_key(published_rows.drop("_hour_no"), [spec.key], ["batch_id"])

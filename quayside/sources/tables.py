@@ -57,9 +57,10 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def stage(df: DataFrame, staging_path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a staging folder and return them read back from it.
 
+    Whatever an earlier attempt left there is replaced, all partitions included.
     A partitioned write of no rows leaves no files, so an empty result is
     read back with the frame's own schema."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging_path)

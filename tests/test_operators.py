@@ -207,3 +207,33 @@ def test_dimension_id_sources_match_full_sources(spark):
             a = sorted(r[0] for r in full(t, as_of).select(col).collect())
             b = sorted(r[0] for r in ids(t, as_of).collect())
             assert a == b, col
+
+
+def test_measures_take_prices_of_full_width(spark):
+    from decimal import Decimal
+
+    from quayside.functions.measures import line_tax_measures
+
+    rows = [(Decimal("10000000000000.00"), 3, Decimal("15.000")), (Decimal("0.10"), 1, Decimal("5.000")),
+            (Decimal("1.00"), 1, Decimal("99999999.000"))]
+    frame = spark.createDataFrame(rows, "p decimal(18,2), q int, r decimal(18,3)")
+    found = [tuple(r) for r in frame.select(*line_tax_measures("p", "q", "r")).collect()]
+    assert found == [
+        (Decimal("30000000000000.00"), Decimal("4500000000000.00"), Decimal("34500000000000.00")),
+        (Decimal("0.10"), Decimal("0.01"), Decimal("0.11")), (Decimal("1.00"), None, None)]
+
+
+def test_name_check_rejects_a_final_line_terminator(spark):
+    from quayside.functions.patterns import NAME_PATTERN
+
+    frame = spark.createDataFrame([("Bob Ray",), ("Bob\x85",), ("Bob1",)], "name string")
+    assert [r[0] for r in frame.select(frame.name.rlike(NAME_PATTERN)).collect()] == [
+        True, False, False]
+
+
+def test_staging_replaces_partitions_of_an_earlier_attempt(spark, tmp_path):
+    from quayside.sources.tables import stage
+
+    stage(spark.createDataFrame([(1, 1), (2, 2)], "id long, part int"), str(tmp_path / "s"), ["part"])
+    again = stage(spark.createDataFrame([(3, 2)], "id long, part int"), str(tmp_path / "s"), ["part"])
+    assert [tuple(r) for r in again.collect()] == [(3, 2)]
