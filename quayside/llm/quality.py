@@ -137,8 +137,9 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     labels = (spark.read.parquet(f"{tables}/labels.parquet")
               .where(~held_out_fold() & F.col("quality").isNotNull())
-              .groupBy("doc_id").agg(F.max("quality").alias("quality")))
-    model = fit_quality(docs.join(labels, "doc_id"), "text", F.col("quality"))
+              .groupBy("doc_id").agg(F.max("quality").alias("quality"))
+              .orderBy(F.xxhash64("doc_id")).limit(LEARNED_TEXTS))
+    model = fit_quality(docs.join(F.broadcast(labels), "doc_id"), "text", F.col("quality"))
     return (with_statistics(docs, "text")
             .select("doc_id", held_out_fold().alias("held_out"),
                     quality_score("statistics_", model).alias("score"))

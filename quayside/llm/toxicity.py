@@ -29,6 +29,8 @@ DISCOUNT = 0.75
 # Characters scored or counted at once in a worker.
 CHUNK_CHARS = 4_000_000
 UNLABELLED, ORDINARY, TOXIC = 0, 1, 2
+# Labels sent whole to every executor (some 50 MB); more are joined by shuffling.
+BROADCAST_LABELS = 2_000_000
 # Steps of the logistic curve's fit, and how many histogram cells it is fitted on.
 FIT_STEPS, CELLS = 50, 4000
 
@@ -225,6 +227,8 @@ def with_labels(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFra
     """``docs`` with ``toxic_label_``: the class of labelled rows that are not held out."""
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
              .groupBy(F.col("doc_id").alias("labelled_id_")).agg(F.max("toxic").alias("toxic_")))
+    if known.count() <= BROADCAST_LABELS:
+        known = F.broadcast(known)
     return (docs.join(known, F.col("doc_id") == F.col("labelled_id_"), "left")
             .withColumn("toxic_label_", F.when(~held_out & F.col("toxic_").isNotNull(),
                                                F.when(F.col("toxic_") == 1, TOXIC)
