@@ -108,10 +108,15 @@ def test_repeated_passages_are_found_and_cut(spark):
     docs = spark.createDataFrame(
         [(1, " ".join([*words(9, 80), *passage, *words(10, 20)]), "x"),
          (2, " ".join([*words(11, 10), *passage, *words(12, 90)]), "x"), (3, " ".join(passage), "x"),
-         (4, " ".join([*words(13, 70), *passage[:30]]), "x"), (5, None, "x"), (6, "", "x")], DOCS)
+         (4, " ".join([*words(13, 70), *passage[:30]]), "x"), (5, None, "x"), (6, "", "x"),
+         (7, " ".join([*passage, *words(14, 5)]), "x"), (7, "another text of that id", "x"),
+         (None, " ".join(passage), "x")], DOCS)
     found = passages.repeated_passages(docs)
-    assert {tuple(r) for r in found.collect()} == {(2, 10, 60, 1), (3, 0, 60, 1)}
-    left = {r.doc_id: r.text for r in passages.without_passages(docs, found).collect()}
+    assert {tuple(r)[:4] for r in found.collect()} == {(2, 10, 60, 1), (3, 0, 60, 1), (7, 0, 60, 1)}
+    cut = passages.without_passages(docs.where("doc_id is not null"), found).collect()
+    assert sorted(r.text for r in cut if r.doc_id == 7) == sorted(
+        ["another text of that id", " ".join(words(14, 5))])
+    left = {r.doc_id: r.text for r in cut if r.doc_id != 7}
     assert set(left) == {1, 2, 4, 5, 6}
     assert left[2] == " ".join([*words(11, 10), *words(12, 90)])
 
