@@ -13,7 +13,7 @@ import numpy as np
 
 SHINGLE_WORDS = 5
 # Bytes of text hashed at once; one longer text makes a chunk of its own.
-CHUNK_BYTES = 1_500_000
+CHUNK_BYTES = 500_000
 
 BASE = 0x9E3779B97F4A7C15
 

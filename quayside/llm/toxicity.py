@@ -27,7 +27,7 @@ CLASS_BITS = 6
 ORDER = 4
 DISCOUNT = 0.75
 # Characters scored or counted at once in a worker.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 UNLABELLED, ORDINARY, TOXIC = 0, 1, 2
 # Labels sent whole to every executor (some 50 MB); more are joined by shuffling.
 BROADCAST_LABELS = 2_000_000
