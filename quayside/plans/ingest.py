@@ -174,8 +174,10 @@ def raw_state_as_of(spark: SparkSession, root: str, instant: str = "2025-07-01")
 # --- validate, audit, publish ---------------------------------------------------------------
 
 def validate_batch(spark: SparkSession, spec: IngestSpec, raw_path: str, validated_path: str,
-                   batch_id: int, work_dir: str) -> tuple[DataFrame, bool]:
-    """Promote one raw batch to the validated zone through an audited candidate.
+                   batch_id: int, work_dir: str,
+                   first: int | None = None) -> tuple[DataFrame, bool]:
+    """Promote one raw batch, or the batches from ``first`` to ``batch_id``, to
+    the validated zone through an audited candidate.
 
     The validated table is partitioned by key range like the raw table. The
     key ranges the batch touches are merged and staged; the candidate is those
@@ -185,7 +187,7 @@ def validate_batch(spark: SparkSession, spec: IngestSpec, raw_path: str, validat
     and a passing one writes only what changed. Returns the report and whether
     the candidate was published."""
     raw = read_keyed(spark, raw_path)
-    rows = (raw.where(F.col("batch_id") == F.lit(int(batch_id)))
+    rows = (raw.where(F.col("batch_id").between(batch_id if first is None else first, batch_id))
             .withColumn(RANGE_COLUMN, key_range(F.col(spec.key))))
     staging = f"{work_dir}/candidates/{spec.raw}/batch={batch_id}"
     if table_exists(spark, validated_path):

@@ -23,7 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.decode import decode_epoch_days, decode_epoch_micros, decode_flag
+from quayside.functions.decode import (
+    decode_epoch_days, decode_epoch_micros, decode_flag, to_epoch_micros)
 from quayside.operators.quality import Check
 from quayside.sources.landing import HOUR_COLUMNS
 
@@ -59,6 +60,17 @@ def decode(c: Column, kind: str) -> Column:
     return c.cast(kind)
 
 
+def encode(c: Column, kind: str) -> Column:
+    """A decoded value in its landing form again (a clamped open end stays clamped)."""
+    if kind == "days":
+        return F.unix_date(c)
+    if kind == "micros":
+        return to_epoch_micros(c)
+    if kind == "flag":
+        return c.cast("int")
+    return c
+
+
 def map_columns(df: DataFrame, spec: IngestSpec, keep_unmapped: bool = True) -> DataFrame:
     """Select, decode and rename the mapped columns in one projection.
 

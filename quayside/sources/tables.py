@@ -81,12 +81,15 @@ def overwrite_table(df: DataFrame, path: str, staging_path: str,
     return df.sparkSession.read.parquet(path)
 
 
-def publish(staged: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def publish(staged: DataFrame, path: str, partition_by: Sequence[str] = (),
+            whole: bool = False) -> None:
     """Publish rows already staged elsewhere: overwrite the partitions present
-    in them, or the whole table when it is not partitioned."""
+    in them, or the whole table when it is not partitioned or ``whole`` is set
+    (which also drops partitions that lost all their rows)."""
     writer = staged.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if partition_by and not whole:
         _with_overwrite_mode(staged.sparkSession, "dynamic", lambda: writer.parquet(path))
     else:
         _with_overwrite_mode(staged.sparkSession, "static", lambda: writer.parquet(path))
