@@ -42,7 +42,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table from a folder holding ``<name>.parquet``."""
+    """Read one table from a folder holding ``<name>.parquet``.
+
+    Days and hours are UTC in every job, so the session's time zone is set to
+    UTC before anything is derived from the table."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(root, name))
 
 

@@ -21,15 +21,16 @@ from quayside.sources.tables import stage
 
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing table ``<root>/<name>.parquet`` as a file stream.
+    """The landing table ``<root>/<name>.parquet``, a file or a folder of part
+    files, as a file stream.
 
-    Files added to the folder later under the same name pattern are picked up
-    by the running stream."""
+    Part files added to the folder later are picked up by the running stream.
+    The location is given as a pattern, since a plain path must be a folder."""
     schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_files(spark: SparkSession, location: str, schema, fmt: str = "parquet",

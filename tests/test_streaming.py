@@ -9,7 +9,7 @@ from quayside.operators.latest import latest_per_key
 from quayside.plans.specs import ORDERS, map_columns
 from quayside.sources.landing import batch_id_of
 from quayside.streaming import jobs, landing
-from quayside.streaming.feeds import KeyedMergeSink, run_to_end, stream_files
+from quayside.streaming.feeds import KeyedMergeSink, run_to_end, stream_files, stream_table
 
 STREAM_SQL = sorted(n for n in dir(jobs) if n.endswith("_SQL"))
 
@@ -64,3 +64,18 @@ def test_stream_ingest_restarts_with_new_files(spark, tmp_dir):
     sink(replay, 0)
     got = {r["order_id"]: (r["customer_id"], r["batch_id"]) for r in sink.table(spark).collect()}
     assert got == {1: (9, 2024050103), 2: (1, 2024050101), 3: (1, 2024050104)}
+
+
+def test_table_of_part_files_streams_with_later_files(spark, tmp_dir):
+    orders = [_order(i, 1, 0) for i in range(1, 9)]
+    table = f"{tmp_dir}/sales_orders.parquet"
+
+    def streamed():
+        run_to_end(stream_table(spark, tmp_dir, "sales_orders", 2).writeStream.format("parquet")
+                   .option("path", f"{tmp_dir}/out"), f"{tmp_dir}/progress", restarts=0)
+        return sorted(r["orderid"] for r in spark.read.parquet(f"{tmp_dir}/out").collect())
+
+    spark.createDataFrame(orders[:6], ORDER_SCHEMA).repartition(3).write.parquet(table)
+    assert streamed() == [1, 2, 3, 4, 5, 6]
+    spark.createDataFrame(orders[6:], ORDER_SCHEMA).repartition(2).write.mode("append").parquet(table)
+    assert streamed() == [1, 2, 3, 4, 5, 6, 7, 8]
