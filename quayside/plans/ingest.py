@@ -79,6 +79,16 @@ def key_range(c: Column) -> Column:
     return F.floor(c.cast("long") / F.lit(KEY_RANGE)).cast("long")
 
 
+def in_ranges_of(rows: DataFrame) -> Column:
+    """Whether a stored row lies in a key range that ``rows`` touch.
+
+    The range numbers (one per million keys at most) become literals, so that
+    the scan prunes the other partitions before it starts."""
+    touched = [r[0] for r in rows.select(RANGE_COLUMN).distinct().collect()]
+    known = F.col(RANGE_COLUMN).isin([r for r in touched if r is not None])
+    return F.coalesce(known, F.lit(None in touched))
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """A raw or validated table with every column any of its key-range
     partitions gained, without its partition column."""
@@ -105,9 +115,8 @@ def ingest(landing: DataFrame, spec: IngestSpec, raw_path: str, work_dir: str,
         RANGE_COLUMN, key_range(F.col(spec.key)))
     if table_exists(spark, raw_path):
         stored = spark.read.option("mergeSchema", "true").parquet(raw_path)
-        touched = latest.select(RANGE_COLUMN).distinct()
-        old = stored.join(touched, RANGE_COLUMN, "left_semi")
-        merged = upsert_latest(old, latest, [spec.key], order)
+        latest = stage(latest, f"{work_dir}/staging/{spec.raw}-{uuid.uuid4().hex[:8]}")
+        merged = upsert_latest(stored.where(in_ranges_of(latest)), latest, [spec.key], order)
     else:
         merged = latest
     staged = stage(merged, f"{work_dir}/staging/{spec.raw}-{uuid.uuid4().hex[:8]}", [RANGE_COLUMN])
@@ -192,10 +201,10 @@ def validate_batch(spark: SparkSession, spec: IngestSpec, raw_path: str, validat
     staging = f"{work_dir}/candidates/{spec.raw}/batch={batch_id}"
     if table_exists(spark, validated_path):
         stored = spark.read.option("mergeSchema", "true").parquet(validated_path)
-        touched = rows.select(RANGE_COLUMN).distinct()
-        changed = stage(upsert_rows(stored.join(touched, RANGE_COLUMN, "left_semi"), rows,
-                                    [spec.key]), staging, [RANGE_COLUMN])
-        untouched = stored.join(touched, RANGE_COLUMN, "left_anti")
+        touched = in_ranges_of(rows)
+        changed = stage(upsert_rows(stored.where(touched), rows, [spec.key]), staging,
+                        [RANGE_COLUMN])
+        untouched = stored.where(~touched)
         candidate = changed.unionByName(untouched, allowMissingColumns=True)
     else:
         changed = stage(rows, staging, [RANGE_COLUMN])

@@ -3,7 +3,8 @@
 from decimal import Decimal
 
 from quayside.plans.ingest import (
-    RANGE_COLUMN, decoded_records, ingest, read_keyed, replay_validation, validate_batch)
+    RANGE_COLUMN, decoded_records, in_ranges_of, ingest, read_keyed, replay_validation,
+    validate_batch)
 from quayside.plans.specs import CUSTOMER_TRANSACTIONS, INVOICE_LINES
 from quayside.sources.landing import batch_id_of
 
@@ -131,3 +132,17 @@ def test_ingest_rewrites_only_touched_key_ranges(spark, tmp_dir):
     assert {f: os.path.getmtime(f"{far}/{f}") for f in os.listdir(far)} == before
     rows = {r["invoice_line_id"]: r["quantity"] for r in read_keyed(spark, raw).collect()}
     assert rows == {1: 9, 2_500_000: 6}
+
+
+def test_only_touched_key_ranges_are_scanned(spark, tmp_dir):
+    stored = spark.createDataFrame([(1, 0), (2, 1), (3, None)], f"id long, {RANGE_COLUMN} long")
+    stored.write.partitionBy(RANGE_COLUMN).parquet(f"{tmp_dir}/t")
+    table = spark.read.parquet(f"{tmp_dir}/t")
+    for touched, inside in (([1], {2}), ([1, None], {2, 3}), ([], set())):
+        rows = spark.createDataFrame([(t,) for t in touched], f"{RANGE_COLUMN} long")
+        found = table.where(in_ranges_of(rows))
+        assert {r["id"] for r in found.collect()} == inside
+        assert {r["id"] for r in table.where(~in_ranges_of(rows)).collect()} == {1, 2, 3} - inside
+        assert len({r[0] for r in found.select("_metadata.file_path").collect()}) == len(inside)
+    plan = table.where(in_ranges_of(stored.where("id = 2")))._jdf.queryExecution().toString()
+    assert f"PartitionFilters: [coalesce(({RANGE_COLUMN}" in plan
