@@ -20,14 +20,20 @@ from pyspark.sql import functions as F
 from quayside.llm.batches import short_batches
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-RAW = frozenset("script style textarea title xmp noembed noframes iframe".split())
-UNSEEN = frozenset("head script style title template noscript iframe object svg math audio video "
+RAW = frozenset("script style textarea title xmp noembed noframes noscript iframe".split())
+UNSEEN = frozenset("head script style title template noscript iframe object audio video "
                    "canvas datalist noembed noframes".split())
+# Parts of drawings and formulas that are not shown as text where they stand.
+UNSEEN_DRAWN = frozenset("defs desc metadata symbol clippath mask marker pattern annotation "
+                         "annotation-xml".split())
+# Anything else in an open head, text included, begins the body.
+HEAD_CONTENT = frozenset("base basefont bgsound link meta title noscript noframes style script "
+                         "template".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt "
                    "fieldset figcaption figure footer form header hgroup html legend li main menu "
-                   "nav ol optgroup option section summary table tr ul".split())
+                   "nav ol optgroup option section summary table text tr ul".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote table ul ol dl".split())
-CLOSE_PARAGRAPH = (BLOCKS | SPACED | {"hr"}) - {"option", "optgroup", "body", "html"}
+CLOSE_PARAGRAPH = (BLOCKS | SPACED | {"hr"}) - {"option", "optgroup", "body", "html", "text"}
 
 # A start tag ends these open elements, looking no further out than the last set.
 IMPLIED_ENDS = {
@@ -48,20 +54,47 @@ TABLE_PARTS = frozenset("table thead tbody tfoot tr td th caption".split())
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)"
     r"(?P<attributes>(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')|=)*+)>|<[!?/][^>]*(?:>|\Z)", re.S)
-HIDDEN = re.compile(
-    r"(?:^|\s)hidden(?=[\s=/]|$)|type\s*=\s*[\"']?hidden"
-    r"|style\s*=\s*(?:\"[^\"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-START = re.compile(r"(?:^|\s)start\s*=\s*[\"']?(-?\d{1,9})")
+ATTRIBUTE = re.compile(
+    r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"'][^\s>]*)))?")
+MAY_HIDE = re.compile(r"hidden|style", re.I)
+STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+DECLARATION = re.compile(
+    r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?\s*(?=;|$)")
+START = re.compile(r"\s*([-+]?\d{1,9})")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def attribute_values(attributes: str) -> dict[str, str]:
+    """Values by lower-case name; of attributes with one name the first counts."""
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), unescape("".join(value)))
+    return values
+
+
+def hides(attributes: str) -> bool:
+    """Whether an element's own attributes keep it from being shown."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values = attribute_values(attributes)
+    if "hidden" in values:
+        return True
+    style: dict[str, tuple[str, str]] = {}
+    for name, value, important in DECLARATION.findall(
+            STYLE_COMMENT.sub("", values.get("style", "")).lower()):
+        if important or name not in style or not style[name][1]:
+            style[name] = value, important
+    return (style.get("display", ("",))[0] == "none"
+            or style.get("visibility", ("",))[0] in ("hidden", "collapse"))
+
+
 class Element:
     __slots__ = ("tag", "attributes", "children", "hidden")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag, self.attributes = tag, attributes
         self.children: list[Element | str] = []
-        self.hidden = tag in UNSEEN or bool(attributes) and bool(HIDDEN.search(attributes))
+        self.hidden = tag in UNSEEN or bool(attributes) and hides(attributes)
 
 
 def build_tree(html: str) -> Element:
@@ -91,7 +124,10 @@ def build_tree(html: str) -> Element:
     while at < len(html):
         found = MARKUP.search(html, at)
         if (text := html[at:found.start() if found else len(html)]):
-            open_elements[-1].children.append(unescape(text))
+            text = unescape(text)
+            if open_elements[-1].tag == "head" and SPACE.sub("", text):
+                close({"head"}, SCOPES)
+            open_elements[-1].children.append(text)
         if not found:
             break
         at = found.end()
@@ -108,11 +144,13 @@ def build_tree(html: str) -> Element:
             close({"p"}, SCOPES)
         if tag in IMPLIED_ENDS:
             close_all(*IMPLIED_ENDS[tag])
-        if tag == "body":
+        if open_elements[-1].tag == "head" and tag not in HEAD_CONTENT:
             close({"head"}, SCOPES)
         element = Element(tag, found["attributes"])
+        drawn = still_open["svg"] > 0 or still_open["math"] > 0
+        element.hidden |= drawn and tag in UNSEEN_DRAWN
         open_elements[-1].children.append(element)
-        if tag in RAW:
+        if tag in RAW and not (drawn and found["attributes"].endswith("/")):
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(html, at)
             element.children.append(html[at:end.start() if end else len(html)])
             at = end.end() if end else len(html)
@@ -216,7 +254,7 @@ def render(root: Element) -> str:
                 out.gap = True
             continue
         if tag in ("ul", "ol"):
-            start = START.search(node.attributes)
+            start = START.match(attribute_values(node.attributes).get("start", ""))
             lists.append(None if tag == "ul" else int(start[1]) if start else 1)
             out.depth += 1
         elif tag == "li":

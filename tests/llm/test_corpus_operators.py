@@ -129,6 +129,23 @@ def test_page_layout():
     assert len(html_text.render(html_text.build_tree("<div>" * 50_000 + "x"))) == 1
 
 
+def test_no_visible_text_of_a_page_is_lost():
+    cases = {
+        "<head><title>T</title><p>Hello": "Hello",
+        "<head><meta charset=x>\n<style>a</style> Hello <b>you</b>": "Hello you",
+        "<head><noscript><table></noscript><link></head>a": "a",
+        '<p title="the hidden cost">a<p style="overflow: hidden !important">b': "a\n\nb",
+        "<p data-x='style=\"display:none\"'>a<p style='display:none;display:block'>b": "a\n\nb",
+        "a<p hidden=''>no<p HIDDEN>no<p style='color:red; Display : none'>no<p style=display:none>no":
+            "a",
+        "<p style='visibility:hidden !important;visibility:visible'>no</p>a": "a",
+        "<svg><title/><defs><text>no</text></defs><text>a</text><text>b</text></svg>": "a\nb",
+        "if <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math> then": "if x=1 then",
+        '<ol title="start=7" start="3"><li>a</ol>': "3. a",
+    }
+    assert {page: html_text.render(html_text.build_tree(page)) for page in cases} == cases
+
+
 def test_archives_round_trip(spark, tmp_path):
     def record(name: str, body: bytes, more: str = "") -> bytes:
         block = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(body) + body
