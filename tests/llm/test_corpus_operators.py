@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quayside.llm import (
     bpe, decontamination, html_text, near_duplicates, passages, quality, topk, toxicity,
     url_filters, warc)
@@ -121,6 +122,20 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert left[2] == " ".join([*words(11, 10), *words(12, 90)])
 
 
+def test_pipeline_decides_by_row_where_ids_are_shared_or_missing(spark):
+    a, b, c, d = (" ".join(words(seed, 70)) for seed in range(20, 24))
+    docs = spark.createDataFrame(
+        [(7, c, "x"), (1, a, "x"), (1, a, "x"), (None, b, "x"), (None, b, "x"), (3, c, "x"),
+         (7, d, "x"), (None, d, "x")], DOCS)
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, 1), (b, None), (c, 3), (d, 7)])
+
+    docs = spark.createDataFrame([(None, f"{a} {b}", "x"), (5, f"{a} {c}", "x"), (5, f"{a} {d}", "x")],
+                                 DOCS)
+    left = {r.text: r.doc_id for r in corpus_pipeline.remove_repeated_passages(spark, docs, "").collect()}
+    assert left in ({f"{a} {c}": 5, d: 5, b: None}, {f"{a} {d}": 5, c: 5, b: None})
+
+
 def test_page_layout():
     page = ("<title>no</title><body><h1>Top</h1><p>a &amp; b<p hidden>no<ul><li>x<li>y</ul>"
             "<table><tr><td>long cell<td>1<tr><td>s<td>2</table><script>no</script>end")
