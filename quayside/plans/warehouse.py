@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.keys import key_high_water_mark
@@ -58,6 +58,8 @@ DIMENSIONS = (
 )
 SALES_TABLES = ("sales_invoice_lines", "sales_invoices", "sales_customers", "application_people",
                 "application_cities", "warehouse_stock_items")
+LOOKED_UP_KEYS = ("city_key", "customer_key", "bill_to_customer_key", "stock_item_key",
+                  "salesperson_key")
 
 
 class ValidatedZone(Landing):
@@ -119,20 +121,45 @@ def _first_open(last: int | None, batch_id: int) -> int:
     return 0 if last is None else min(last + 1, batch_id)
 
 
+def _outdated_lines(zone: ValidatedZone, existing: DataFrame, since: int) -> DataFrame:
+    """Validated invoice lines whose stored fact row may differ from a new one.
+
+    That is so if the line, its invoice, or the invoice's customer or salesperson
+    changed from batch ``since`` on, if the package got another name, and as long
+    as a dimension key is missing, since its record may have landed by now."""
+    def changed(name: str, key: str) -> DataFrame:
+        return (zone.rows(name).where(F.col("batch_id") >= since)
+                .select(F.col(key).alias("_changed_key")).distinct())
+
+    headers = zone.rows("sales_invoices")
+    invoices = reduce(DataFrame.union, [
+        headers.join(changed(name, key), F.col(role) == F.col("_changed_key"), "left_semi")
+        .select(F.col("invoice_id").alias("_changed_id"))
+        for name, key, role in (("sales_invoices", "invoice_id", "invoice_id"),
+                                ("sales_customers", "customer_id", "customer_id"),
+                                ("application_people", "person_id", "salesperson_person_id"))
+    ]).distinct()
+    missing = reduce(Column.__or__, [F.col(c).isNull() for c in LOOKED_UP_KEYS])
+    stored = existing.select(F.col("invoice_line_id").alias("_stored_id"),
+                             F.col("package").alias("_stored_package"), missing.alias("_missing"))
+    lines = zone.rows("sales_invoice_lines")
+    return (lines.join(invoices, F.col("invoice_id") == F.col("_changed_id"), "left")
+            .join(stored, F.col("invoice_line_id") == F.col("_stored_id"), "left")
+            .join(facts.package_names(zone), F.col("package_type_id") == F.col("_package_id"), "left")
+            .where((F.col("batch_id") >= since) | F.col("_changed_id").isNotNull()
+                   | F.col("_missing") | ~F.col("_stored_package").eqNullSafe(F.col("package")))
+            .select(*lines.columns))
+
+
 def _merge_sales(zone: ValidatedZone, table_path: str, batch_id: int,
                  run_dir: str) -> facts.FactResult:
-    """Merge the lines that changed, or whose invoice did, since the batch that
-    the fact last took in; a rejected fact is therefore tried again next time."""
+    """Merge the lines that are outdated since the batch that the fact last took
+    in; a rejected fact is therefore tried again next time."""
     spark = zone.spark
     existing = spark.read.parquet(table_path) if table_exists(spark, table_path) else None
     done = key_high_water_mark(existing, "batch_id") if existing is not None else None
-    lines = zone.rows("sales_invoice_lines")
-    if done is not None:
-        since = _first_open(done, batch_id)
-        invoices = (zone.rows("sales_invoices").where(F.col("batch_id") >= since)
-                    .select(F.col("invoice_id").alias("_changed_id")))
-        lines = (lines.join(invoices, F.col("invoice_id") == F.col("_changed_id"), "left")
-                 .where((F.col("batch_id") >= since) | F.col("_changed_id").isNotNull()))
+    lines = (zone.rows("sales_invoice_lines") if done is None else
+             _outdated_lines(zone, existing, _first_open(done, batch_id)))
     lines = landing_form(lines, SPECS["sales_invoice_lines"], LINE_COLUMNS)
     keys = facts.DimensionKeys(zone, (dims.Load("", None),))
     incoming = (facts.sales_fact_rows(zone, keys, lines)

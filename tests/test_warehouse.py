@@ -77,3 +77,53 @@ def test_batches_keep_history_and_keys_and_stop_at_the_gate(spark, tmp_dir):
 
     _, again, same_items, _ = run(LAST)
     assert again == merged and same_items == all_items
+
+
+def _landing_with_late_customer(spark, tmp_dir, batch):
+    """The given tables, but one customer lands only with ``batch``, and another
+    then gets a made-up new delivery city."""
+    tables, root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), f"{tmp_dir}/landing"
+    os.makedirs(root)
+    for name in os.listdir(tables):
+        if name != "sales_customers.parquet":
+            os.symlink(os.path.join(tables, name), f"{root}/{name}")
+    customers = spark.read.parquet(f"{tables}/sales_customers.parquet").where(batch_id_of() <= FIRST)
+    invoices, lines, cities = (
+        spark.read.parquet(f"{tables}/{t}.parquet").where(batch_id_of() <= FIRST)
+        for t in ("sales_invoices", "sales_invoice_lines", "application_cities"))
+    late, moved = (r[0] for r in customers.join(invoices.join(lines, "invoiceid", "left_semi"), "customerid")
+                   .groupBy("customerid").count().orderBy(F.desc("count"), "customerid").limit(2).collect())
+    city = cities.agg(F.max("cityid")).first()[0]
+
+    def landed(rows):
+        return rows.withColumns({part: F.lit(batch // scale % 10 ** digits).cast(rows.schema[part].dataType)
+                                 for part, scale, digits in (("year", 10 ** 6, 4), ("month", 10 ** 4, 2),
+                                                             ("day", 100, 2), ("hour", 1, 2))})
+
+    newest = (customers.where(F.col("customerid") == moved)
+              .orderBy(F.desc("validfrom"), batch_id_of().desc()).limit(1))
+    (customers.where(F.col("customerid") != late)
+     .unionByName(landed(customers.where(F.col("customerid") == late)))
+     .unionByName(landed(newest.withColumn("validfrom", F.col("validfrom") + 1)
+                         .withColumn("deliverycityid", F.lit(city).cast("long"))))
+     .write.parquet(f"{root}/sales_customers.parquet"))
+    return root, late, moved, city
+
+
+def test_older_lines_follow_late_and_changed_customers(spark, tmp_dir):
+    second = FIRST + 1
+    root, late, moved, city = _landing_with_late_customer(spark, tmp_dir, second)
+
+    def sales(lake, *batches):
+        for batch in batches:
+            report = run_batch(spark, root, f"{tmp_dir}/{lake}", batch, TABLES, ()).collect()
+            assert all(r["published"] for r in report if r["table_name"] == "fact_sales")
+        return (spark.read.parquet(f"{tmp_dir}/{lake}/warehouse/fact_sales")
+                .drop("sale_key", "batch_id").orderBy("invoice_line_id").collect())
+
+    before = sales("batches", FIRST)
+    assert late not in {r["customer_key"] for r in before}
+    after = sales("batches", second)
+    assert late in {r["customer_key"] for r in after}
+    assert {r["city_key"] for r in after if r["customer_key"] == moved} == {city}
+    assert after == sales("at_once", second)
