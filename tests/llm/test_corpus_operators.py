@@ -122,6 +122,18 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert left[2] == " ".join([*words(11, 10), *words(12, 90)])
 
 
+def test_changed_passages_are_almost_never_missed(spark):
+    """Passages of the least length with two changed words, next to each other."""
+    rows = []
+    for i in range(400):
+        passage = words(1000 + i, 50)
+        changed = [*passage[:20], "other", "words", *passage[22:]]
+        rows += [(i, " ".join([*words(2000 + i, 60), *passage, *words(3000 + i, 30)]), "x"),
+                 (1000 + i, " ".join([*words(4000 + i, 40), *changed, *words(5000 + i, 50)]), "x")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {tuple(r)[:4] for r in found} == {(1000 + i, 40, 50, i) for i in range(400)}
+
+
 def test_pipeline_decides_by_row_where_ids_are_shared_or_missing(spark):
     a, b, c, d = (" ".join(words(seed, 70)) for seed in range(20, 24))
     docs = spark.createDataFrame(
