@@ -1,6 +1,6 @@
 """One warehouse batch from landing to published tables.
 
-A batch is a landing hour. Every captured table is ingested into the raw zone
+A batch is a landing hour. Every table with a spec is ingested into the raw zone
 and promoted to the validated zone when its checks pass; dimensions and the
 sales fact then read the validated zone only. A step whose input was rejected
 in this batch is skipped, and its published table stays as it was.
