@@ -9,17 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LARGEST = float(1 << 61)
 
 
-def whole_components(rows: DataFrame, vector: str, scale: int, *kept: str) -> DataFrame:
+def whole_components(rows: DataFrame, vector: str, scale: int, *kept: str,
+                     below: int = 1 << 61) -> DataFrame:
     """``kept`` columns and x: components as floor(scale * component), in double precision.
 
     Rows are left out whose vector is null or empty, or holds a component that is null,
-    not finite or too large for a long once scaled.
+    not finite or, once scaled, not smaller than ``below`` in size.
     """
     c = F.col(vector).cast("array<double>")
-    odd = F.exists(c, lambda v: v.isNull() | F.isnan(v) | (F.abs(v * scale) >= LARGEST))
+    odd = F.exists(c, lambda v: v.isNull() | F.isnan(v) | (F.abs(v * scale) >= below))
     return (rows.where(F.col(vector).isNotNull() & (F.size(vector) > 0) & ~odd)
             .select(*kept, F.transform(c, lambda v: F.floor(v * scale)).alias("x")))
 
