@@ -70,10 +70,11 @@ def labelled_copies(digests: DataFrame, index: DigestIndex) -> DataFrame:
     """``digests`` with keep_id, group_size and kept of every row.
 
     Most texts come once and are their own group. Only the digests that come more
-    than once are looked up in the index and joined with the rows.
+    than once are looked up in the index and joined with the rows. They are a checkpoint
+    of their own, which lets Spark split the rows of a very frequent text over tasks.
     """
     groups = (digests.groupBy("digest").agg(F.count("*").alias("group_size"))
-              .where("group_size > 1").join(index.entries(), "digest"))
+              .where("group_size > 1").join(index.entries(), "digest").checkpoint())
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return (digests.join(groups, "digest", "left")
             .select("doc_id", keep.alias("keep_id"),
