@@ -33,7 +33,7 @@ import uuid
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.decode import decode_epoch_micros, decode_flag, micros_of_date
@@ -110,20 +110,32 @@ def ingest(landing: DataFrame, spec: IngestSpec, raw_path: str, work_dir: str,
         if table_exists(spark, raw_path):
             return read_keyed(spark, raw_path)
         return spark.createDataFrame([], batch.schema)
-    order = [spec.order, "batch_id"]
-    latest = latest_per_key(batch, [spec.key], order).withColumn(
-        RANGE_COLUMN, key_range(F.col(spec.key)))
-    if table_exists(spark, raw_path):
-        stored = spark.read.option("mergeSchema", "true").parquet(raw_path)
-        latest = stage(latest, f"{work_dir}/staging/{spec.raw}-{uuid.uuid4().hex[:8]}")
-        merged = upsert_latest(stored.where(in_ranges_of(latest)), latest, [spec.key], order)
-    else:
-        merged = latest
-    staged = stage(merged, f"{work_dir}/staging/{spec.raw}-{uuid.uuid4().hex[:8]}", [RANGE_COLUMN])
-    publish(staged, raw_path, [RANGE_COLUMN])
+    upsert_ranges(batch, spec.key, [spec.order, "batch_id"], raw_path,
+                  f"{work_dir}/staging/{spec.raw}-{uuid.uuid4().hex[:8]}")
     return read_keyed(spark, raw_path)
 
 
+def upsert_ranges(batch: DataFrame, key: str, order: Sequence[str], path: str,
+                  staging: str) -> int:
+    """Merge records into the table at ``path``, made if absent, which keeps each
+    key's greatest ``order``; only the key ranges the records touch are rewritten.
+
+    Returns the number of rows written, counted while they are."""
+    spark = batch.sparkSession
+    written = Observation()
+    rows = F.count(F.lit(1)).alias("rows")
+    latest = latest_per_key(batch, [key], order).withColumn(RANGE_COLUMN, key_range(F.col(key)))
+    if table_exists(spark, path):
+        stored = spark.read.option("mergeSchema", "true").parquet(path)
+        latest = stage(latest, f"{staging}/batch")
+        merged = upsert_latest(stored.where(in_ranges_of(latest)), latest, [key], order)
+        latest = stage(merged.observe(written, rows), f"{staging}/merged", [RANGE_COLUMN])
+    else:
+        latest = latest.observe(written, rows)
+    publish(latest, path, [RANGE_COLUMN])
+    return written.get["rows"]
+
+
 def landing_hours(landing: DataFrame) -> list[int]:
     """The batch ids present in a landing table, ascending. Bounded by the
     number of hours in the landing window, not by the data volume."""
@@ -224,7 +236,7 @@ def hour_number(batch: Column) -> Column:
     return F.floor(F.unix_seconds(ts) / 3600).cast("long")
 
 
-def stamped_rows(records: DataFrame, spec: IngestSpec) -> DataFrame:
+def stamped_rows(records: DataFrame, key: str, order: str) -> DataFrame:
     """The rows each hour writes into the raw table, in hour order.
 
     Within an hour the latest version per key is kept (a combinable
@@ -234,12 +246,11 @@ def stamped_rows(records: DataFrame, spec: IngestSpec) -> DataFrame:
     landing hour: its size is bounded by the calendar span of the replay, not
     by how many records the key has. Adds ``_hour_no``, the hour's number since
     1970."""
-    per_hour = latest_per_key(records, [spec.key, "batch_id"], [spec.order])
-    prior = (Window.partitionBy(spec.key).orderBy("batch_id")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    best_before = F.max(F.col(spec.order)).over(prior)
+    per_hour = latest_per_key(records, [key, "batch_id"], [order])
+    prior = Window.partitionBy(key).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    best_before = F.max(F.col(order)).over(prior)
     wins = per_hour.withColumn(
-        "_wins", best_before.isNull() | F.coalesce(F.col(spec.order) >= best_before, F.lit(False)))
+        "_wins", best_before.isNull() | F.coalesce(F.col(order) >= best_before, F.lit(False)))
     return (wins.where("_wins").drop("_wins")
             .withColumn("_hour_no", hour_number(F.col("batch_id"))))
 
@@ -333,7 +344,7 @@ def replay_validation(records: DataFrame, spec: IngestSpec,
         if c.type not in REPLAY_TYPES or (c.type == "unique" and c.column != spec.key):
             raise ValueError(f"replayed validation does not support {c.name}")
     base = f"{work_dir}/replay/{spec.raw}"
-    stamps = stage(stamped_rows(records, spec), f"{base}/stamps")
+    stamps = stage(stamped_rows(records, spec.key, spec.order), f"{base}/stamps")
     hours = stage(records.select("batch_id").distinct()
                   .withColumn("_hour_no", hour_number(F.col("batch_id"))), f"{base}/hours")
     # Start from each hour's decision on its own rows, nothing validated before.

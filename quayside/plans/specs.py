@@ -84,18 +84,15 @@ def map_columns(df: DataFrame, spec: IngestSpec, keep_unmapped: bool = True) ->
     return df.select(*mapped, *extra)
 
 
-def _cols(text: str) -> tuple[tuple[str, str, str], ...]:
-    out = []
-    for line in text.strip().splitlines():
-        source, target, kind = line.split()
-        out.append((source, target, kind))
-    return tuple(out)
+def columns_of(text: str) -> tuple[tuple[str, str, str], ...]:
+    """(landing name, raw name, decoding) from lines of three words."""
+    return tuple(tuple(line.split()) for line in text.splitlines() if line.strip())
 
 
 INVOICE_LINES = IngestSpec(
     landing="sales_invoice_lines", raw="invoice_lines", key="invoice_line_id",
     order="last_edited_when", layout=("bucket", 10, "invoice_id"),
-    columns=_cols("""
+    columns=columns_of("""
         invoicelineid invoice_line_id keep
         invoiceid invoice_id keep
         stockitemid stock_item_id keep
@@ -119,7 +116,7 @@ INVOICE_LINES = IngestSpec(
 INVOICES = IngestSpec(
     landing="sales_invoices", raw="invoices", key="invoice_id", order="last_edited_when",
     layout=("bucket", 10, "invoice_id"),
-    columns=_cols("""
+    columns=columns_of("""
         invoiceid invoice_id keep
         customerid customer_id keep
         billtocustomerid bill_to_customer_id keep
@@ -151,7 +148,7 @@ INVOICES = IngestSpec(
 ORDERS = IngestSpec(
     landing="sales_orders", raw="orders", key="order_id", order="last_edited_when",
     layout=("bucket", 10, "order_id"),
-    columns=_cols("""
+    columns=columns_of("""
         orderid order_id keep
         customerid customer_id keep
         salespersonpersonid salesperson_person_id keep
@@ -175,7 +172,7 @@ ORDERS = IngestSpec(
 ORDER_LINES = IngestSpec(
     landing="sales_order_lines", raw="order_lines", key="order_line_id", order="last_edited_when",
     layout=("bucket", 10, "order_id"),
-    columns=_cols("""
+    columns=columns_of("""
         orderlineid order_line_id keep
         orderid order_id keep
         stockitemid stock_item_id keep
@@ -196,7 +193,7 @@ ORDER_LINES = IngestSpec(
 CUSTOMERS = IngestSpec(
     landing="sales_customers", raw="customers", key="customer_id", order="valid_from",
     layout=("identity", "buying_group_id"),
-    columns=_cols("""
+    columns=columns_of("""
         customerid customer_id keep
         customername customer_name keep
         billtocustomerid bill_to_customer_id keep
@@ -234,7 +231,7 @@ CUSTOMERS = IngestSpec(
 CUSTOMER_TRANSACTIONS = IngestSpec(
     landing="sales_customer_transactions", raw="customer_transactions",
     key="customer_transaction_id", order="last_edited_when", layout=("month", "transaction_date"),
-    columns=_cols("""
+    columns=columns_of("""
         customertransactionid customer_transaction_id keep
         customerid customer_id keep
         transactiontypeid transaction_type_id keep
@@ -260,7 +257,7 @@ STOCK_TRANSACTIONS = IngestSpec(
     landing="warehouse_stock_item_transactions", raw="stock_item_transactions",
     key="stock_item_transaction_id", order="last_edited_when",
     layout=("month", "transaction_occurred_when"),
-    columns=_cols("""
+    columns=columns_of("""
         stockitemtransactionid stock_item_transaction_id keep
         stockitemid stock_item_id keep
         transactiontypeid transaction_type_id keep
@@ -278,7 +275,7 @@ STOCK_TRANSACTIONS = IngestSpec(
 
 PEOPLE = IngestSpec(
     landing="application_people", raw="people", key="person_id", order="valid_from",
-    columns=_cols("""
+    columns=columns_of("""
         personid person_id keep
         fullname full_name keep
         preferredname preferred_name keep
@@ -306,7 +303,7 @@ PEOPLE = IngestSpec(
 CITIES = IngestSpec(
     landing="application_cities", raw="cities", key="city_id", order="valid_from",
     layout=("identity", "state_province_id"),
-    columns=_cols("""
+    columns=columns_of("""
         cityid city_id keep
         cityname city_name keep
         stateprovinceid state_province_id keep
@@ -321,7 +318,7 @@ CITIES = IngestSpec(
 
 STOCK_ITEMS = IngestSpec(
     landing="warehouse_stock_items", raw="stock_items", key="stock_item_id", order="valid_from",
-    columns=_cols("""
+    columns=columns_of("""
         stockitemid stock_item_id keep
         stockitemname stock_item_name keep
         supplierid supplier_id keep

@@ -86,13 +86,11 @@ def publish(staged: DataFrame, path: str, partition_by: Sequence[str] = (),
     """Publish rows already staged elsewhere: overwrite the partitions present
     in them, or the whole table when it is not partitioned or ``whole`` is set
     (which also drops partitions that lost all their rows)."""
-    writer = staged.write.mode("overwrite")
+    mode = "dynamic" if partition_by and not whole else "static"
+    writer = staged.write.mode("overwrite").option("partitionOverwriteMode", mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if partition_by and not whole:
-        _with_overwrite_mode(staged.sparkSession, "dynamic", lambda: writer.parquet(path))
-    else:
-        _with_overwrite_mode(staged.sparkSession, "static", lambda: writer.parquet(path))
+    writer.parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
