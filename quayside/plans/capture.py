@@ -37,7 +37,7 @@ SCHEMAS = {f"{schema}_{table}": ddl for (schema, table), ddl in AFTER_IMAGE_SCHE
 TABLES_AT_ONCE = 8
 
 
-def for_each_table(work: Callable[[str], object], tables: Sequence[str]) -> list:
+def for_each_table(work: Callable[..., object], tables: Sequence) -> list:
     """The results of ``work`` for every table; Spark runs several tables' jobs at once."""
     with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
         return list(pool.map(work, tables))

@@ -15,6 +15,7 @@ which the validated zone can be read as it stood after any batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from itertools import count
 
@@ -25,10 +26,10 @@ from quayside.operators.latest import latest_per_key
 from quayside.operators.quality import Check, assertion_holds, row_passes
 from quayside.plans.capture import CapturedRecords, for_each_table, union_all
 from quayside.plans.captured_specs import CAPTURED
-from quayside.plans.ingest import stamped_rows
+from quayside.plans.ingest import read_keyed, stamped_rows, upsert_ranges
 from quayside.plans.specs import IngestSpec
 from quayside.session import new_run_dir
-from quayside.sources.tables import stage
+from quayside.sources.tables import stage, table_exists
 
 BATCH = ["table_name", "batch_id"]
 REPORT_COLUMNS = ("table_name", "batch_id", "rows_checked", "failed_checks", "published")
@@ -160,26 +161,36 @@ class Publication:
                 return report
             decisions = report.select(*BATCH, "published")
 
+    def published(self, table: str, last: int | None = None) -> DataFrame:
+        """Rows of the published batches up to ``last``, or of all."""
+        batches = self.report.where((F.col("table_name") == table) & F.col("published")
+                                    & (F.col("batch_id") <= (last or 1 << 62))).select("batch_id")
+        return self.candidates(table).join(batches, "batch_id", "left_semi")
+
     def state(self, table: str, last: int | None = None) -> DataFrame:
         """The validated table as the batches up to ``last``, or all, leave it."""
-        published = self.report.where((F.col("table_name") == table) & F.col("published")
-                                      & (F.col("batch_id") <= (last or 1 << 62))).select("batch_id")
-        return latest_per_key(self.candidates(table).join(published, "batch_id", "left_semi"),
-                              ["record_id"], ["batch_id"])
+        return latest_per_key(self.published(table, last), ["record_id"], ["batch_id"])
 
     def raw(self, table: str) -> DataFrame:
         """The raw table after the last batch: what was written last for every record."""
         return latest_per_key(self.candidates(table), ["record_id"], ["batch_id"])
 
+    def upsert(self, zone: str, table: str, rows: DataFrame) -> None:
+        """Merge rows into a table of a zone, by key range."""
+        upsert_ranges(rows, "record_id", ["version", "batch_id"], f"{self.lake}/{zone}/{table}",
+                      f"{self.lake}/runs/{uuid.uuid4().hex}")
+
     def publish(self) -> None:
         """Write the validated tables, and the report of every batch by table."""
         (self.report.select(*REPORT_COLUMNS).repartitionByRange("table_name", "batch_id")
          .write.mode("overwrite").partitionBy("table_name").json(f"{self.lake}/reports"))
-        for_each_table(lambda table: stage(self.state(table), f"{self.lake}/validated/{table}"),
-                       self.tables)
+        for_each_table(lambda table: self.upsert("validated", table, self.published(table)), self.tables)
 
     def validated(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.lake}/validated/{table}")
+        """The validated table as it is stored; no rows if none of its batches was published."""
+        path = f"{self.lake}/validated/{table}"
+        return read_keyed(self.spark, path) if table_exists(self.spark, path) else (
+            self.candidates(table).limit(0))
 
 
 def publish_tables(spark: SparkSession, root: str, name: str,
@@ -195,3 +206,59 @@ def validate_captured_tables(spark: SparkSession, root: str) -> DataFrame:
     publication = publish_tables(spark, root, "validate-captured")
     publication.publish()
     return publication.report.select(*REPORT_COLUMNS)
+
+
+# --- rows held back by failed batches ---------------------------------------------------------
+
+HELD_COLUMNS = ("table_name", "record_id", "batch_id", "outcome", "failed_checks")
+
+
+def held_back_rows(publication: Publication) -> DataFrame:
+    """Raw rows whose version the validated tables lack, each judged alone.
+
+    A row fails a check that it breaks itself. The value of a unique column fails if
+    another raw row of the table has the same."""
+    keys = ["table_name", "record_id"]
+    raw = latest_per_key(publication.writes, keys, ["batch_id"])
+    shared = (raw.where(F.col("unique_value").isNotNull()).groupBy("table_name", "unique_value").count()
+              .where("count > 1").select("table_name", "unique_value", F.lit(1).alias("shared")))
+    stored = union_all([publication.validated(table).select(
+        F.lit(table).alias("table_name"), "record_id", F.col("version").alias("stored_version"),
+        F.lit(True).alias("stored")) for table in publication.tables])
+    broken = sum((F.col(f"broken_{i}") for i in range(SLOTS)), F.coalesce("shared", F.lit(0)))
+    return (raw.join(stored, keys, "left")
+            .where("stored is null or not version <=> stored_version")
+            .join(shared, ["table_name", "unique_value"], "left")
+            .select(*keys, "batch_id", F.when(broken == 0, "recovered").otherwise("quarantined")
+                    .alias("outcome"), broken.cast("int").alias("failed_checks")))
+
+
+def recover(publication: Publication) -> DataFrame:
+    """Upsert the held-back rows without faults into the validated tables and write the
+    others to quarantine tables; returns the outcome of every held-back row.
+
+    A quarantined record keeps its earlier validated version. Running it again recovers
+    nothing more and finds the same rows in quarantine."""
+    run = f"{publication.lake}/recoveries/{uuid.uuid4().hex}"
+    held = stage(held_back_rows(publication), run)
+    found = held.select("table_name", "outcome").distinct().collect()
+
+    def move(work: tuple[str, str]) -> None:
+        table, outcome = work
+        mine = held.where((F.col("table_name") == table) & (F.col("outcome") == outcome))
+        rows = publication.raw(table).join(mine.select("record_id", "failed_checks"), "record_id")
+        if outcome == "recovered":
+            publication.upsert("validated", table, rows.drop("failed_checks"))
+        else:
+            stage(rows, f"{publication.lake}/quarantine/{table}")
+
+    for_each_table(move, [tuple(row) for row in found])
+    return held
+
+
+def recover_held_back_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of all captured tables that failed batches held back: which of them were
+    recovered into the validated tables, and how many checks the others fail."""
+    publication = publish_tables(spark, root, "recover")
+    publication.publish()
+    return recover(publication).select(*HELD_COLUMNS)
