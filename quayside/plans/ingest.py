@@ -79,13 +79,13 @@ def key_range(c: Column) -> Column:
     return F.floor(c.cast("long") / F.lit(KEY_RANGE)).cast("long")
 
 
-def in_ranges_of(rows: DataFrame) -> Column:
-    """Whether a stored row lies in a key range that ``rows`` touch.
+def in_ranges_of(rows: DataFrame, column: str = RANGE_COLUMN) -> Column:
+    """Whether a stored row lies in a key range, or another partition, that ``rows`` touch.
 
     The range numbers (one per million keys at most) become literals, so that
     the scan prunes the other partitions before it starts."""
-    touched = [r[0] for r in rows.select(RANGE_COLUMN).distinct().collect()]
-    known = F.col(RANGE_COLUMN).isin([r for r in touched if r is not None])
+    touched = [r[0] for r in rows.select(column).distinct().collect()]
+    known = F.col(column).isin([r for r in touched if r is not None])
     return F.coalesce(known, F.lit(None in touched))
 
 
