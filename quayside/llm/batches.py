@@ -1,6 +1,7 @@
-"""Size of the row batches that Python workers receive."""
+"""Size of the row batches that Python workers receive, and which rows are moved at all."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 DOCUMENTS_PER_BATCH = 1000
@@ -14,3 +15,19 @@ def short_batches(spark: SparkSession) -> None:
     """
     if not 0 < int(spark.conf.get(SETTING)) <= DOCUMENTS_PER_BATCH:
         spark.conf.set(SETTING, str(DOCUMENTS_PER_BATCH))
+
+
+# Ids sent to every task at most: 16 MB of numbers.
+BROADCAST_IDS = 2_000_000
+
+
+def rows_of(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is among ``ids``, a table of one column that is cheap to read again.
+
+    A join moves all texts before it knows that few are wanted. Up to BROADCAST_IDS ids
+    therefore go to the rows instead; beyond that an ordinary join selects them.
+    """
+    wanted = ids.toDF("wanted_").distinct()
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    return rows.join(wanted, F.col(column) == F.col("wanted_"), "left_semi")

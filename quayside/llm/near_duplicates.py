@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import short_batches
+from quayside.llm.batches import rows_of, short_batches
 from quayside.llm.components import connected_components
 from quayside.llm.shingles import Hasher, chunks, shingle_sets
 from quayside.session import ensure_checkpoint_dir, new_run_dir
@@ -132,6 +132,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     Only texts in a pair are moved.
     """
+    texts = rows_of(texts, "doc_id", pairs.select("a").union(pairs.select("b")))
     return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .where(shared_shingles(F.col("text_a"), F.col("text_b"))).select("a", "b"))
@@ -183,12 +184,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sketches(docs, doc_id, text).write.parquet(f"{work}/sketches")
     sketched = spark.read.parquet(f"{work}/sketches")
     # One entry per distinct set; its smallest id stands for it.
-    sets = (sketched.where("set_key is not null").groupBy("set_key")
-            .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"),
-                 F.first("small").alias("small"), F.first("n_shingles").alias("n")))
-    filed = sets.select("id", "n", "small", F.explode("keys").alias("key"))
+    (sketched.where("set_key is not null").groupBy("set_key")
+     .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("small").alias("small"),
+          F.first("n_shingles").alias("n")).write.parquet(f"{work}/sets"))
+    sets = spark.read.parquet(f"{work}/sets")
+    # Most entries hold one text and go; the others then get what is compared.
+    filed = sets.select("id", F.explode("keys").alias("key"))
     shared = filed.groupBy("key").agg(F.count("*").alias("n_texts")).where("n_texts > 1")
-    entries = filed.join(shared, "key").select("key", "id", "n", "small").checkpoint()
+    entries = (filed.join(shared, "key").select("key", "id").join(sets.select("id", "n", "small"), "id")
+               .select("key", "id", "n", "small").checkpoint())
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     n_texts = sketched.count()
