@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,10 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 # Agreement is counted on so many small symbols. In texts that are just similar
 # enough 208 agree on average (standard deviation 6.2), at 50 % similarity 160.
 SMALL_SYMBOLS, LEAST_AGREEING = 256, 177
+# Entries with more texts are compared in blocks of so many, inside tasks.
+TEXTS_PER_BLOCK = 256
+# Texts of up to so many bytes in all are sent to the pairs, not the pairs to the texts.
+BROADCAST_BYTES = 32_000_000
 # Rounds with another hub each go on while they link more than this share of the texts.
 WORTHWHILE_SHARE = 0.01
 
@@ -130,21 +135,60 @@ def shared_shingles(left: Column, right: Column) -> Column:
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) whose full texts are similar enough.
 
-    Only texts in a pair are moved.
+    Only texts in a pair are moved, and where few texts make many pairs, only once.
     """
-    texts = rows_of(texts, "doc_id", pairs.select("a").union(pairs.select("b")))
+    texts = rows_of(texts, "doc_id", pairs.select("a").union(pairs.select("b"))).checkpoint()
+    if (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= BROADCAST_BYTES:
+        texts = F.broadcast(texts)
     return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .where(shared_shingles(F.col("text_a"), F.col("text_b"))).select("a", "b"))
 
 
-def open_pairs(labelled: DataFrame, hubs: bool) -> DataFrame:
+def blocked_pairs(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b): open pairs of entries with many texts, each found in the first entry it shares.
+
+    Blocks of an entry meet one another; a task compares two of them by their sketches and
+    returns only the pairs that agree enough.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def texts(cell: pa.Scalar) -> list[np.ndarray]:
+            held = cell.values
+            flat = [held.field(i).to_numpy() for i in range(3)]
+            return [*flat, *(held.field(i).flatten().to_numpy().reshape(len(held), -1) for i in (3, 4))]
+
+        for batch in batches:
+            for row in range(batch.num_rows):
+                same = batch.column("block")[row].as_py() == batch.column("other")[row].as_py()
+                a, b = (texts(batch.column(name)[row]) for name in ("texts", "others"))
+                bits = (a[3].view(np.uint64)[:, None] ^ b[3].view(np.uint64))
+                bits = (bits | bits >> np.uint64(1)) & np.uint64(0x5555555555555555)
+                near = SMALL_SYMBOLS - np.bitwise_count(bits).sum(axis=2, dtype=np.int64) >= LEAST_AGREEING
+                n, m = a[2][:, None], b[2]
+                near &= ((a[1][:, None] != b[1])
+                         & (100 * np.minimum(n, m) >= SIMILAR_PERCENT * np.maximum(n, m)))
+                i, j = np.nonzero(near & (a[0][:, None] < b[0]) if same else near)
+                shared = a[4][i] == b[4][j]
+                first = a[4][i, shared.argmax(axis=1)] == batch.column("key")[row].as_py()
+                i, j = a[0][i[first]], b[0][j[first]]
+                yield pa.RecordBatch.from_pydict({"a": np.minimum(i, j), "b": np.maximum(i, j)})
+
+    blocks = F.floor(F.col("n_texts") / TEXTS_PER_BLOCK) + 1
+    packed = (large.join(sets.select("id", "keys"), "id")
+              .groupBy("key", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
+              .agg(F.collect_list(F.struct("id", "component", "n", "small", "keys")).alias("texts")))
+    others = packed.select("key", F.col("block").alias("other"), F.col("texts").alias("others"))
+    return (packed.withColumn("other", F.explode(F.sequence(F.lit(0), "block")))
+            .join(others, ["key", "other"]).mapInArrow(compare, "a long, b long"))
+
+
+def open_pairs(labelled: DataFrame, hubs: bool, sets: DataFrame) -> DataFrame:
     """(a, b): candidate pairs of texts that share an entry but no component yet.
 
     With ``hubs`` each entry's texts meet one of them only: the text that shares
     entries with the most others, as the source of many edited copies does.
     Without, all open pairs are returned; of an entry's largest component only the
-    pairs with other texts are looked at.
+    pairs with other texts are looked at. ``sets`` then has the keys of every text.
     """
     by_component = labelled.groupBy("key", "component").agg(F.count("*").alias("n_texts"))
     mixed = (by_component.groupBy("key")
@@ -152,7 +196,10 @@ def open_pairs(labelled: DataFrame, hubs: bool) -> DataFrame:
                   F.sum("n_texts").alias("n_texts"))
              .where("n_components > 1").select("key", "main", "n_texts"))
     still = labelled.join(mixed, "key")
+    blocked = None
     if not hubs:
+        blocked = blocked_pairs(still.where(F.col("n_texts") > TEXTS_PER_BLOCK), sets)
+        still = still.where(F.col("n_texts") <= TEXTS_PER_BLOCK)
         other = still.where("component <> main")
         once = (F.col("component") == F.col("main")) | (F.col("id") < F.col("hub"))
     else:
@@ -162,11 +209,12 @@ def open_pairs(labelled: DataFrame, hubs: bool) -> DataFrame:
         once = F.lit(True)
     other = other.select("key", F.col("id").alias("hub"), F.col("component").alias("hub_component"),
                          F.col("n").alias("hub_n"), F.col("small").alias("hub_small"))
-    return (still.join(other, "key")
-            .where((F.col("component") != F.col("hub_component")) & once
-                   & (100 * F.least("n", "hub_n") >= SIMILAR_PERCENT * F.greatest("n", "hub_n"))
-                   & (agreeing("small", "hub_small") >= LEAST_AGREEING))
-            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+    found = (still.join(other, "key")
+             .where((F.col("component") != F.col("hub_component")) & once
+                    & (100 * F.least("n", "hub_n") >= SIMILAR_PERCENT * F.greatest("n", "hub_n"))
+                    & (agreeing("small", "hub_small") >= LEAST_AGREEING))
+             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")))
+    return (found.union(blocked) if blocked else found).distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -200,7 +248,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     links = tried = components = None
     every_pair = False
     while True:
-        pairs = open_pairs(labelled, hubs=not every_pair)
+        pairs = open_pairs(labelled, not every_pair, sets)
         pairs = (pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs).checkpoint()
         found = confirmed(pairs, texts).distinct().checkpoint()
         n_found = found.count()
