@@ -36,8 +36,8 @@ def test_token_ids_equal_the_tokenizers_library(tokenizer):
     texts += ["".join(chr(draw.randrange(1, 0x2000)) for _ in range(40)) for _ in range(300)]
     for text in texts:
         packed = tokenizer.encode(text)
-        assert list(memoryview(packed).cast("I")) if packed else [] == library.encode(
-            text, add_special_tokens=False).ids
+        ids = list(memoryview(packed).cast("I")) if packed else []
+        assert ids == library.encode(text, add_special_tokens=False).ids
         assert tokenizer.decode(packed) == text
 
 
