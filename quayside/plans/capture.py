@@ -116,7 +116,7 @@ def ingest_tables(captured: CapturedRecords, lake: str, first: int | None = None
         seen = Observation()
         records = captured.records(table, first, last)
         raw = f"{lake}/raw/{table}"
-        if table_exists(captured.spark, raw) and records.isEmpty():
+        if records.isEmpty():
             return table, 0, 0
         counted = records.observe(seen, F.count(F.lit(1)).alias("records"))
         written = upsert_ranges(counted, "record_id", ["version", "batch_id"], raw,
@@ -142,7 +142,7 @@ def ingest_captured_tables(spark: SparkSession, root: str) -> DataFrame:
     return union_all([
         read_keyed(spark, f"{lake}/raw/{table}").select(
             F.lit(table).alias("table_name"), "record_id", "version", "last_edited_by", "batch_id")
-        for table in captured.tables])
+        for table in captured.tables if table_exists(spark, f"{lake}/raw/{table}")])
 
 
 # --- reference SQL (DuckDB) over the landing tables -------------------------------------------

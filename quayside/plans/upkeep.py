@@ -168,7 +168,8 @@ def compact_tables(spark: SparkSession, lake: str, database: str,
                 f"{lake}/{database}/{table}")
         return stored_partitions(spark.table(name), table)
 
-    return union_all(for_each_table(compact_one, tables))
+    return union_all(for_each_table(
+        compact_one, [t for t in tables if table_exists(spark, f"{lake}/raw/{t}")]))
 
 
 def compact_raw_tables(spark: SparkSession, root: str) -> DataFrame:
