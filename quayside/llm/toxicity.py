@@ -1,186 +1,131 @@
-"""Toxicity scores from two class-conditional Kneser-Ney language models.
+"""Toxicity scores from two class-conditional Kneser-Ney models of words.
 
-Both models predict each character from the three before it. Their own counts
-are discounted and the freed mass goes to one shared model, built from the
-continuation counts of the whole corpus, so an expression that is rare in a
-class borrows the same estimate on either side and favours neither. A text's
-evidence is its mean log-likelihood ratio per character; a logistic curve
-fitted on the labelled texts turns it into a score.
+One model is of toxic texts, the other of ordinary ones. As Kneser-Ney smoothing
+does, they count in how many contexts a word stands, not how often; a context is
+a whole text here, so that one text repeating a word proves nothing. Counts are
+discounted by twice their sampling error and both models give the freed mass to
+one shared estimate from all texts. A word seen in fewer than five labelled texts
+of either class thus has equal likelihoods on both sides and favours neither.
 
-Characters fall into 64 classes, so a model never has more than 64^4 entries
-(a bound of 64 MB on what is sent to each worker) however large the corpus is.
+A text is judged by its log-likelihood ratio per known word and by that of its
+most toxic word, so that a long ordinary text doesn't drown one toxic expression.
+A logistic curve, fitted on labelled texts that the counts leave out, turns both
+into a score.
+
+All counts and likelihoods are tables of words, which grow with the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import short_batches
+from quayside.session import ensure_checkpoint_dir
 
-CLASS_BITS = 6
-ORDER = 4
-DISCOUNT = 0.75
-# Characters scored or counted at once in a worker.
-CHUNK_CHARS = 1_000_000
+# Words are runs of letters and digits; beyond ASCII every character counts as one.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Share of each model's mass that the shared estimate gets.
+SHARED_MASS = 0.1
 UNLABELLED, ORDINARY, TOXIC = 0, 1, 2
-# Labels sent whole to every executor (some 50 MB); more are joined by shuffling.
-BROADCAST_LABELS = 2_000_000
-# Steps of the logistic curve's fit, and how many histogram cells it is fitted on.
-FIT_STEPS, CELLS = 50, 4000
+# Rows of words, labels or texts sent whole to every executor (some 50 MB); more are
+# joined by shuffling.
+BROADCAST_WORDS, BROADCAST_LABELS = 500_000, 2_000_000
+# Steps of the logistic curve's fit, and cells per unit of evidence that it is fitted on.
+FIT_STEPS, CELLS_PER_UNIT = 50, 20
 
 
 class ToxicityModel(NamedTuple):
-    """Evidence of each known character sequence, and the curve over the mean."""
+    """Words with their log-likelihood ratios, and the curve over a text's evidence.
+
+    Without both toxic and ordinary labels there is no model and ``words`` is None.
+    """
 
-    codes: np.ndarray     # sorted sequences of ORDER classes
-    weights: np.ndarray   # log-likelihood ratio of the last given the others
-    slope: float
+    words: DataFrame | None
+    mean: float
+    strongest: float
     offset: float
 
 
-def character_classes(text: str) -> np.ndarray:
-    """Class of each character: 0 no letter, 1-26 a-z, 27 digits, 28-63 other letters."""
-    points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype=np.uint32)
-    table = np.zeros(128, dtype=np.uint32)
-    table[97:123] = np.arange(1, 27)
-    table[48:58] = 27
-    classes = table[np.minimum(points, 127)]
-    beyond = points >= 192
-    classes[beyond] = 28 + points[beyond] % 36
-    return classes
+def small_side(rows: DataFrame, most: int) -> DataFrame:
+    """``rows``, marked for broadcasting if there are at most ``most``."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def text_key(text: str) -> Column:
+    """96 bits that stand for a text, so that scores are joined without moving texts."""
+    return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"))
 
 
-def sequence_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all character sequences of ``texts``, and where each text starts.
+def text_words(docs: DataFrame, text: str, beside: Column) -> DataFrame:
+    """(beside, word): each different word of each text; no row for null and empty texts.
 
-    Every text begins with ORDER - 1 boundary characters and so has at least one code.
+    ``beside`` is computed once for a text, before its words become rows.
     """
-    joint = (" " * (ORDER - 1)).join(["", *(text or " " for text in texts)])
-    classes = character_classes(joint)
-    codes = classes[ORDER - 1:].copy()
-    for back in range(1, ORDER):
-        codes |= classes[ORDER - 1 - back:len(classes) - back] << np.uint32(CLASS_BITS * back)
-    lengths = np.array([len(lowered(text)) or 1 for text in texts])
-    return codes, np.concatenate([[0], np.cumsum(lengths + ORDER - 1)[:-1]])
+    words = F.array_remove(F.array_distinct(F.split(F.lower(text), BETWEEN_WORDS)), "")
+    return (docs.select(beside.alias("beside"), words.alias("words"))
+            .select("beside", F.explode("words").alias("word")))
 
 
-def lowered(text: str | None) -> str:
-    return text.lower() if text else ""
+def word_evidence(docs: DataFrame, text: str, label: Column) -> DataFrame | None:
+    """(word, weight): log-likelihood ratio, toxic over ordinary, of words that have one."""
+    counts = (text_words(docs, text, label).withColumnRenamed("beside", "label")
+              .groupBy("word").agg(F.count("*").alias("texts"),
+                                   F.count_if(F.col("label") == TOXIC).alias("toxic"),
+                                   F.count_if(F.col("label") == ORDINARY).alias("ordinary"))
+              .checkpoint())
 
+    def discounted(n: str) -> Column:
+        return F.greatest(F.col(n) - 2 * F.sqrt(n), F.lit(0.0))
 
-def chunks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts of about CHUNK_CHARS characters, one text at least."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text or "") > CHUNK_CHARS:
-            yield start, i
-            start, size = i, 0
-        size += len(text or "")
-    if start < len(texts):
-        yield start, len(texts)
+    total = counts.agg(F.sum("texts").alias("texts"), F.sum(discounted("toxic")).alias("toxic"),
+                       F.sum(discounted("ordinary")).alias("ordinary")).first()
+    if not total.toxic or not total.ordinary:
+        return None
+    shared = SHARED_MASS * F.col("texts") / total.texts
 
+    def likelihood(n: str) -> Column:
+        return (1 - SHARED_MASS) * discounted(n) / total[n] + shared
 
-def count_sequences(docs: DataFrame, text: str, label: Column) -> DataFrame:
-    """(code, label, n): character sequences of all texts by label.
+    return (counts.where((discounted("toxic") > 0) | (discounted("ordinary") > 0))
+            .select("word", F.log(likelihood("toxic") / likelihood("ordinary")).alias("weight"))
+            .checkpoint())
 
-    A task sends one row for each sequence it has met, whatever its number of texts.
-    """
-    def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            texts, labels = part["text"].tolist(), part["label"].to_numpy()
-            for start, end in chunks(texts):
-                codes, starts = sequence_codes(texts[start:end])
-                lengths = np.diff(np.append(starts, len(codes)))
-                marked = codes << np.uint32(2) | np.repeat(labels[start:end], lengths).astype(
-                    np.uint32)
-                found, n = np.unique(marked, return_counts=True)
-                yield pd.DataFrame({"code": (found >> 2).astype("int64"),
-                                    "label": (found & 3).astype("int32"), "n": n})
-
-    read = docs.select(F.col(text).alias("text"), label.cast("int").alias("label"))
-    return (read.mapInPandas(count, "code long, label int, n long")
-            .groupBy("code", "label").agg(F.sum("n").alias("n")))
-
-
-def shared_estimate(codes: np.ndarray, length: int) -> np.ndarray:
-    """Interpolated Kneser-Ney estimate of each code's last character.
-
-    ``codes`` are the distinct sequences of ``length`` characters. An estimate
-    from fewer characters counts the different characters seen before them.
+
+def text_evidence(docs: DataFrame, text: str, words: DataFrame) -> DataFrame:
+    """(key, mean, strongest) of every different text that holds a known word.
+
+    Copies of a text fall into one row and leave its figures as they are.
     """
-    if length == 1:
-        return np.full(len(codes), 1 / (1 << CLASS_BITS))
-    shorter, at = np.unique(codes & ((1 << CLASS_BITS * (length - 1)) - 1), return_inverse=True)
-    continuations = np.bincount(at)
-    _, context = np.unique(shorter >> CLASS_BITS, return_inverse=True)
-    total = np.bincount(context, continuations)
-    kinds = np.bincount(context)
-    lower = shared_estimate(shorter, length - 1)
-    estimate = ((continuations - DISCOUNT) + DISCOUNT * kinds[context] * lower) / total[context]
-    return estimate[at]
-
-
-def evidence(codes: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Log-likelihood ratio, toxic over ordinary, of every sequence's last character."""
-    shared = shared_estimate(codes, ORDER)
-    _, context = np.unique(codes >> CLASS_BITS, return_inverse=True)
-
-    def estimate(counts: np.ndarray) -> np.ndarray:
-        total = np.bincount(context, counts)[context]
-        kinds = np.bincount(context, counts > 0)[context]
-        own = np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds * shared
-        return np.where(total > 0, own / np.maximum(total, 1), shared)
-
-    return np.log(estimate(toxic)) - np.log(estimate(ordinary))
-
-
-def mean_evidence(docs: DataFrame, text: str, codes: np.ndarray, weights: np.ndarray) -> Column:
-    """Column of each text's mean log-likelihood ratio; empty texts have that of a blank."""
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (codes.astype(np.uint32), weights.astype(np.float32)))
-
-    @F.pandas_udf("double")
-    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known, values = shared.value
-        table = np.zeros(1 << CLASS_BITS * ORDER, dtype=np.float32)
-        table[known] = values
-        for part in parts:
-            texts, means = part.tolist(), []
-            for start, end in chunks(texts):
-                found, starts = sequence_codes(texts[start:end])
-                lengths = np.diff(np.append(starts, len(found)))
-                means.append(np.add.reduceat(table[found], starts, dtype=np.float64) / lengths)
-            yield pd.Series(np.concatenate(means) if means else [], dtype="float64")
-
-    return score(F.col(text))
-
-
-def fit_curve(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve over weighted values, by Newton's method.
-
-    ``toxic`` and ``ordinary`` count the texts of each value. Each class weighs as the
+    return (text_words(docs, text, text_key(text)).withColumnRenamed("beside", "key")
+            .join(small_side(words, BROADCAST_WORDS), "word")
+            .groupBy("key").agg(F.avg("weight").alias("mean"), F.max("weight").alias("strongest")))
+
+
+def fit_curve(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """Logistic weights of the columns of ``values`` and the offset, by Newton's method.
+
+    ``toxic`` and ``ordinary`` count the texts of each row. Each class weighs as the
     root of its size, between equal classes, which would flag clean texts, and plain
     counts, which would pass toxic ones. A slight ridge keeps separable data finite.
     """
     toxic, ordinary = (n / np.sqrt(max(n.sum(), 1)) for n in (toxic, ordinary))
     weight = (toxic + ordinary) / (toxic + ordinary).sum()
     share = toxic / (toxic + ordinary)
-    centre = (weight * values).sum() / weight.sum()
-    scale = np.sqrt((weight * (values - centre) ** 2).sum() / weight.sum()) or 1.0
-    design = np.stack([(values - centre) / scale, np.ones(len(values))])
-    beta = np.zeros(2)
+    centre = weight @ values
+    scale = np.sqrt(weight @ (values - centre) ** 2)
+    scale[scale == 0] = 1.0
+    design = np.column_stack([(values - centre) / scale, np.ones(len(values))]).T
+    beta = np.zeros(len(design))
     for _ in range(FIT_STEPS):
         p = 1 / (1 + np.exp(-np.clip(beta @ design, -30, 30)))
         slope = design @ (weight * (share - p)) - 1e-3 * beta
-        curve = (design * (weight * p * (1 - p))) @ design.T + 1e-3 * np.eye(2)
+        curve = (design * (weight * p * (1 - p))) @ design.T + 1e-3 * np.eye(len(design))
         beta += np.clip(np.linalg.solve(curve, slope), -2, 2)
-    return beta[0] / scale, beta[1] - beta[0] * centre / scale
+    slopes = beta[:-1] / scale
+    return np.append(slopes, beta[-1] - slopes @ centre)
 
 
 def fit_toxicity(docs: DataFrame, text: str, label: Column) -> ToxicityModel:
@@ -189,47 +134,61 @@ def fit_toxicity(docs: DataFrame, text: str, label: Column) -> ToxicityModel:
     Texts of any other label only feed the shared counts. One labelled text in four
     is not counted for its class but serves to fit the curve, since a model thinks
     too well of texts it has seen; if these lack a class, all labelled texts serve.
-    With one class or none among the labels every score is one half.
     """
-    short_batches(docs.sparkSession)
+    ensure_checkpoint_dir(docs.sparkSession)
     label = F.coalesce(label.cast("int"), F.lit(UNLABELLED))
     for_curve = F.coalesce(F.pmod(F.xxhash64(text), F.lit(4)) == 0, F.lit(False))
-    counted = count_sequences(
-        docs, text, F.when(for_curve, UNLABELLED).otherwise(label)).toPandas()
-    table = counted.pivot_table(index="code", columns="label", values="n", fill_value=0)
-    codes = table.index.to_numpy(dtype=np.int64)
-    if ORDINARY not in table or TOXIC not in table:
-        return ToxicityModel(codes, np.zeros(len(codes)), 0.0, 0.0)
-    weights = evidence(codes, table[ORDINARY].to_numpy(float), table[TOXIC].to_numpy(float))
-    width = 2 * np.abs(weights).max() / CELLS or 1.0
-    scored = (docs.where(label != UNLABELLED)
-              .select(label.alias("label"), for_curve.alias("for_curve"),
-                      F.round(mean_evidence(docs, text, codes, weights) / width).alias("cell"))
-              .groupBy("for_curve", "cell").agg(F.count_if(F.col("label") == TOXIC).alias("toxic"),
-                                   F.count_if(F.col("label") == ORDINARY).alias("ordinary"))
-              .toPandas())
+    words = word_evidence(docs, text, F.when(for_curve, UNLABELLED).otherwise(label))
+    if words is None:
+        return ToxicityModel(None, 0.0, 0.0, 0.0)
+    labelled = docs.where(label != UNLABELLED)
+    # Evidence is a logarithm of counts, so there are a few thousand cells at most.
+    cells = [F.round(F.coalesce(c, F.lit(0.0)) * CELLS_PER_UNIT).alias(c)
+             for c in ("mean", "strongest")]
+    scored = (labelled.select(text_key(text).alias("key"), label.alias("label"),
+                              for_curve.alias("for_curve"))
+              .join(text_evidence(labelled, text, words), "key", "left")
+              .groupBy("for_curve", *cells)
+              .agg(F.count_if(F.col("label") == TOXIC).alias("toxic"),
+                   F.count_if(F.col("label") == ORDINARY).alias("ordinary")).toPandas())
     unseen = scored[scored["for_curve"]]
     if unseen["toxic"].sum() and unseen["ordinary"].sum():
         scored = unseen
-    slope, offset = fit_curve(scored["cell"].to_numpy(float) * width,
-                              scored["toxic"].to_numpy(float), scored["ordinary"].to_numpy(float))
-    return ToxicityModel(codes, weights, slope, offset)
+    return ToxicityModel(words, *map(float, fit_curve(
+        scored[["mean", "strongest"]].to_numpy(float) / CELLS_PER_UNIT,
+        scored["toxic"].to_numpy(float), scored["ordinary"].to_numpy(float))))
+
+
+def score_toxicity(docs: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
+    """(key, score) of the different texts with a known word; higher means likelier toxic.
+
+    ``key`` is their ``text_key``. Texts without a row have ``blank_score``.
+    """
+    if model.words is None:
+        return docs.select(text_key(text).alias("key"), F.lit(0.0).alias("score")).limit(0)
+    evidence = (F.col("mean") * model.mean + F.col("strongest") * model.strongest + model.offset)
+    return text_evidence(docs, text, model.words).select(
+        "key", (1 / (1 + F.exp(-evidence))).alias("score"))
+
+
+def blank_score(model: ToxicityModel) -> float:
+    """Score of null and empty texts and of those without known words; 0 without a model."""
+    return 0.0 if model.words is None else float(1 / (1 + np.exp(-model.offset)))
 
 
-def score_toxicity(docs: DataFrame, text: str, model: ToxicityModel) -> Column:
-    """Score column from 0 to 1; higher means likelier toxic."""
-    mean = mean_evidence(docs, text, model.codes, model.weights)
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-(mean * F.lit(float(model.slope))
-                                              + F.lit(float(model.offset)))))
+def without_toxic(docs: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
+    """Rows of ``docs`` that are likelier ordinary; those without known words stay."""
+    rejected = (score_toxicity(docs, text, model).where("score >= 0.5")
+                .select(F.col("key").alias("rejected_")).checkpoint())
+    return docs.join(small_side(rejected, BROADCAST_LABELS),
+                     text_key(text) == F.col("rejected_"), "left_anti")
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     """``docs`` with ``toxic_label_``: the class of labelled rows that are not held out."""
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
              .groupBy(F.col("doc_id").alias("labelled_id_")).agg(F.max("toxic").alias("toxic_")))
-    if known.count() <= BROADCAST_LABELS:
-        known = F.broadcast(known)
-    return (docs.join(known, F.col("doc_id") == F.col("labelled_id_"), "left")
+    return (docs.join(small_side(known, BROADCAST_LABELS), F.col("doc_id") == F.col("labelled_id_"), "left")
             .withColumn("toxic_label_", F.when(~held_out & F.col("toxic_").isNotNull(),
                                                F.when(F.col("toxic_") == 1, TOXIC)
                                                .otherwise(ORDINARY)).otherwise(UNLABELLED))
@@ -247,6 +206,9 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
     model = fit_toxicity(with_labels(docs, labels, held_out_fold()), "text",
                          F.col("toxic_label_"))
-    return (docs.select("doc_id", held_out_fold().alias("held_out"),
-                        score_toxicity(docs, "text", model).alias("score"))
+    scores = score_toxicity(docs, "text", model)
+    return (docs.select("doc_id", held_out_fold().alias("held_out"), text_key("text").alias("key"))
+            .join(scores, "key", "left")
+            .select("doc_id", "held_out",
+                    F.coalesce("score", F.lit(blank_score(model))).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

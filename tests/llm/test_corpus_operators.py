@@ -196,20 +196,37 @@ def test_archives_round_trip(spark, tmp_path):
         (2, 0, hashlib.sha1(b"").hexdigest(), "response", None)}
 
 
-def test_learned_scores_on_held_out_texts(spark):
+def marked_texts(spark):
+    """Made-up texts; one in four is marked and ends in an expression of its own."""
     rows, vocabulary = [], words(1, 50)
     for i in range(400):
         text = random.Random(i).choices(vocabulary, k=40)
-        rows.append((i, " ".join([*text, "zzyzzy", "zzyzzo"] if i % 4 == 0 else text), int(i % 4 == 0)))
-    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+        rows.append((i, " ".join([*text, "Zzyzzy!", "zzyzzo"] if i % 4 == 0 else text), int(i % 4 == 0)))
+    return spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+
+
+def test_toxicity_of_held_out_texts(spark):
+    docs = marked_texts(spark)
     label = F.when(F.col("doc_id") < 300, F.col("toxic") + toxicity.ORDINARY)
     model = toxicity.fit_toxicity(docs, "text", label)
-    wrong = docs.where("doc_id >= 300").where(
-        (toxicity.score_toxicity(docs, "text", model) >= 0.5) != (F.col("toxic") == 1))
-    assert wrong.count() <= 5  # of a hundred
-    odd = spark.createDataFrame([(None,), ("",)], "text string")
-    assert all(0 <= r[0] <= 1 for r in odd.select(
-        toxicity.score_toxicity(odd, "text", model)).collect())
+    long_text = " ".join(random.Random(9).choices(words(1, 50), k=5000))
+    more = spark.createDataFrame(
+        [(500, f"{long_text} zzyzzy {long_text}", 1), (501, long_text, 0), (502, None, 0), (503, "", 0),
+         (504, "unheard of", 0), (505, long_text, 0)], docs.schema)
+    asked = docs.where("doc_id >= 300").union(more)
+    kept = {r.doc_id for r in toxicity.without_toxic(asked, "text", model).collect()}
+    assert kept == {r.doc_id for r in asked.where("toxic = 0").collect()}
+    scores = toxicity.score_toxicity(asked, "text", model)
+    assert scores.where("score between 0 and 1").count() == asked.select("text").distinct().count() - 3
+    assert 0 <= toxicity.blank_score(model) < 0.5
+
+
+def test_without_toxic_labels_every_document_stays(spark):
+    docs = marked_texts(spark)
+    for learned in (docs.where("toxic = 0"), docs.limit(0)):
+        model = toxicity.fit_toxicity(learned, "text", F.lit(toxicity.ORDINARY))
+        assert toxicity.without_toxic(docs, "text", model).count() == 400
+        assert toxicity.blank_score(model) == 0
 
 
 def test_quality_rules(spark):
