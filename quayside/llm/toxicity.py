@@ -20,6 +20,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,6 +129,19 @@ def fit_curve(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np
     return np.append(slopes, beta[-1] - slopes @ centre)
 
 
+def evidence_cells(docs: DataFrame, text: str, label: Column, words: DataFrame) -> pd.DataFrame:
+    """Number of toxic and of ordinary texts by their rounded evidence.
+
+    Evidence is a logarithm of counts, so there are a few thousand cells at most.
+    """
+    cells = [F.round(F.coalesce(c, F.lit(0.0)) * CELLS_PER_UNIT).alias(c)
+             for c in ("mean", "strongest")]
+    return (docs.select(text_key(text).alias("key"), label.alias("label"))
+            .join(text_evidence(docs, text, words), "key", "left").groupBy(*cells)
+            .agg(F.count_if(F.col("label") == TOXIC).alias("toxic"),
+                 F.count_if(F.col("label") == ORDINARY).alias("ordinary")).toPandas())
+
+
 def fit_toxicity(docs: DataFrame, text: str, label: Column) -> ToxicityModel:
     """Fit the two models on the texts whose ``label`` is ORDINARY or TOXIC.
 
@@ -142,18 +156,9 @@ def fit_toxicity(docs: DataFrame, text: str, label: Column) -> ToxicityModel:
     if words is None:
         return ToxicityModel(None, 0.0, 0.0, 0.0)
     labelled = docs.where(label != UNLABELLED)
-    # Evidence is a logarithm of counts, so there are a few thousand cells at most.
-    cells = [F.round(F.coalesce(c, F.lit(0.0)) * CELLS_PER_UNIT).alias(c)
-             for c in ("mean", "strongest")]
-    scored = (labelled.select(text_key(text).alias("key"), label.alias("label"),
-                              for_curve.alias("for_curve"))
-              .join(text_evidence(labelled, text, words), "key", "left")
-              .groupBy("for_curve", *cells)
-              .agg(F.count_if(F.col("label") == TOXIC).alias("toxic"),
-                   F.count_if(F.col("label") == ORDINARY).alias("ordinary")).toPandas())
-    unseen = scored[scored["for_curve"]]
-    if unseen["toxic"].sum() and unseen["ordinary"].sum():
-        scored = unseen
+    scored = evidence_cells(labelled.where(for_curve), text, label, words)
+    if not (scored["toxic"].sum() and scored["ordinary"].sum()):
+        scored = evidence_cells(labelled, text, label, words)
     return ToxicityModel(words, *map(float, fit_curve(
         scored[["mean", "strongest"]].to_numpy(float) / CELLS_PER_UNIT,
         scored["toxic"].to_numpy(float), scored["ordinary"].to_numpy(float))))
