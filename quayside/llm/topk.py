@@ -24,6 +24,10 @@ QUERIES_PER_BLOCK = 512
 BINS = 512
 # Products are summed exactly in single precision below this size.
 SINGLE_EXACT = 1 << 24
+# Scores must lie below this size, so that their distances fit in 64 bits.
+LARGEST_SCORE = (1 << 62) - 1
+# Every shard gets a copy of the queries; so many for each core balance the work.
+SHARDS_PER_CORE = 4
 
 
 def whole_vectors(rows: DataFrame, vec_id: str, vector: str, scale: int) -> DataFrame:
@@ -147,13 +151,15 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     Both tables hold (vec_id, v) with whole components. Vectors of another width
     and the query's own id are no candidates; equal scores go to the smaller id;
     with fewer than ``k`` candidates all are returned. A query id that comes
-    twice is asked once, with its smallest vector.
+    twice is asked once, with its smallest vector. Scores beyond LARGEST_SCORE are
+    not supported; large components that lead to smaller ones are.
     """
     size = vectors.agg(
         F.count("*").alias("n"), F.max(F.size("v")).alias("width"),
         F.max(F.array_max(F.transform("v", F.abs))).alias("most")).first()
-    reach = (size.width or 1) * max(1, size.most or 1) ** 2
-    shards = 1 + size.n // VECTORS_PER_BLOCK
+    reach = min((size.width or 1) * max(1, size.most or 1) ** 2, LARGEST_SCORE)
+    shards = min(1 + size.n // VECTORS_PER_BLOCK,
+                 SHARDS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism)
     passes = 1
     while BINS ** passes < 2 * reach + 1:
         passes += 1
