@@ -62,6 +62,8 @@ DECLARATION = re.compile(
     r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?\s*(?=;|$)")
 START = re.compile(r"\s*([-+]?\d{1,9})")
 SPACE = re.compile(r"[ \t\n\r\f]+")
+# Columns up to this width are always aligned, wider ones if they grow by this factor at most.
+WIDE_COLUMN, MOST_PADDING = 40, 4
 
 
 def attribute_values(attributes: str) -> dict[str, str]:
@@ -72,29 +74,35 @@ def attribute_values(attributes: str) -> dict[str, str]:
     return values
 
 
-def hides(attributes: str) -> bool:
-    """Whether an element's own attributes keep it from being shown."""
+def own_display(attributes: str) -> tuple[bool, bool | None]:
+    """Whether an element's own attributes remove it, and whether they make its text visible.
+
+    What is removed takes all its content along. Visibility is inherited (None), and
+    content can be visible inside an element that is not.
+    """
     if not MAY_HIDE.search(attributes):
-        return False
+        return False, None
     values = attribute_values(attributes)
     if "hidden" in values:
-        return True
+        return True, None
     style: dict[str, tuple[str, str]] = {}
     for name, value, important in DECLARATION.findall(
             STYLE_COMMENT.sub("", values.get("style", "")).lower()):
         if important or name not in style or not style[name][1]:
             style[name] = value, important
-    return (style.get("display", ("",))[0] == "none"
-            or style.get("visibility", ("",))[0] in ("hidden", "collapse"))
+    visibility = {"hidden": False, "collapse": False, "visible": True, "initial": True}
+    return (style.get("display", ("",))[0] == "none",
+            visibility.get(style.get("visibility", ("",))[0]))
 
 
 class Element:
-    __slots__ = ("tag", "attributes", "children", "hidden")
+    __slots__ = ("tag", "attributes", "children", "hidden", "visible")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag, self.attributes = tag, attributes
         self.children: list[Element | str] = []
-        self.hidden = tag in UNSEEN or bool(attributes) and hides(attributes)
+        removed, self.visible = own_display(attributes)
+        self.hidden = tag in UNSEEN or removed
 
 
 def build_tree(html: str) -> Element:
@@ -152,7 +160,8 @@ def build_tree(html: str) -> Element:
         open_elements[-1].children.append(element)
         if tag in RAW and not (drawn and found["attributes"].endswith("/")):
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(html, at)
-            element.children.append(html[at:end.start() if end else len(html)])
+            raw = html[at:end.start() if end else len(html)]
+            element.children.append(unescape(raw) if tag == "textarea" else raw)
             at = end.end() if end else len(html)
         elif tag not in VOID and not found["attributes"].endswith("/"):
             open_elements.append(element)
@@ -204,12 +213,18 @@ class Writer:
 
 
 def aligned(rows: list[list[str]]) -> list[str]:
-    """Table rows as lines whose cells start in the same columns."""
-    widths: list[int] = []
+    """Table rows as lines whose cells start in the same columns.
+
+    What follows a wide column is not aligned where that would take mostly blanks.
+    """
+    columns: list[list[int]] = []
     for row in rows:
-        widths += [0] * (len(row) - len(widths))
+        columns += [[] for _ in range(len(row) - len(columns))]
         for i, cell in enumerate(row[:-1]):
-            widths[i] = max(widths[i], len(cell))
+            columns[i].append(len(cell))
+    widths = [max(lengths, default=0) for lengths in columns]
+    widths = [0 if width > WIDE_COLUMN and width * len(lengths) > MOST_PADDING * sum(lengths) else width
+              for width, lengths in zip(widths, columns)]
     return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip()
             for row in rows]
 
@@ -220,13 +235,15 @@ def render(root: Element) -> str:
     tables: list[list[list[str]]] = []
     lists: list[int | None] = []
     preformatted = 0
-    todo: list[tuple[Element | str, bool]] = [(root, False)]
+    todo: list[tuple[Element | str, bool, bool]] = [(root, False, True)]
     while todo:
-        node, leaving = todo.pop()
+        node, leaving, visible = todo.pop()
         out = writers[-1]
         if isinstance(node, str):
-            out.text(node, preformatted > 0)
+            if visible:
+                out.text(node, preformatted > 0)
             continue
+        visible = visible if node.visible is None else node.visible
         tag = node.tag
         if node.hidden:
             continue
@@ -259,7 +276,7 @@ def render(root: Element) -> str:
             out.depth += 1
         elif tag == "li":
             number = lists[-1] if lists else None
-            out.mark = "-" if number is None else f"{number}."
+            out.mark = "" if not visible else "-" if number is None else f"{number}."
             if number is not None:
                 lists[-1] = number + 1
         elif tag == "pre":
@@ -272,8 +289,8 @@ def render(root: Element) -> str:
             if not tables[-1]:
                 tables[-1].append([])
             writers.append(Writer())
-        todo.append((node, True))
-        todo.extend((child, False) for child in reversed(node.children))
+        todo.append((node, True, visible))
+        todo.extend((child, False, visible) for child in reversed(node.children))
     return writers[0].result()
 
 

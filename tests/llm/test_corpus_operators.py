@@ -90,6 +90,16 @@ def test_top_k_against_sorting(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_top_k_with_one_large_component(spark):
+    held = {0: [1.0, 2.0], 20: [3.0, -1.0], 21: [1e9, 0.5], 22: [-1e9, 4.0]}
+    vectors = topk.whole_vectors(spark.createDataFrame(list(held.items()), "id long, v array<double>"),
+                                 "id", "v", scale=64)
+    found = topk.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=2).collect()
+    assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in found} == {
+        (q, rank, i, int(64 * 64 * (held[q][0] * held[i][0] + held[q][1] * held[i][1])))
+        for q, best in ((0, (21, 20)), (20, (21, 0))) for rank, i in enumerate(best, 1)}
+
+
 def test_decontamination(spark):
     item, short = words(4, 14), words(5, 3)
     text = " ".join([*words(6, 5), *item[2:13], *words(7, 4)])
@@ -169,10 +179,19 @@ def test_no_visible_text_of_a_page_is_lost():
         "<svg><title/><defs><text>no</text></defs><text>a</text><text>b</text></svg>": "a\nb",
         "if <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math> then": "if x=1 then",
         '<ol title="start=7" start="3"><li>a</ol>': "3. a",
+        "<div style=visibility:hidden>no<p style='visibility:visible'>a<b>b</b></p>no</div>": "ab",
+        "<ul><li style='visibility:hidden'>no<li>a</ul>": "- a",
+        "<textarea>a &amp; <b></textarea>": "a & <b>",
     }
     assert {page: html_text.render(html_text.build_tree(page)) for page in cases} == cases
 
 
+def test_wide_cells_do_not_blow_up_a_table():
+    page = f"<table><tr><td>{'x' * 20_000}<td>1{'<tr><td>a<td>2' * 2000}</table>"
+    text = html_text.render(html_text.build_tree(page))
+    assert len(text) < len(page) and text.endswith("a  2")
+
+
 def test_archives_round_trip(spark, tmp_path):
     def record(name: str, body: bytes, more: str = "") -> bytes:
         block = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(body) + body
