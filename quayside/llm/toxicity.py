@@ -108,11 +108,9 @@ def text_evidence(docs: DataFrame, text: str, words: DataFrame) -> DataFrame:
 def fit_curve(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Logistic weights of the columns of ``values`` and the offset, by Newton's method.
 
-    ``toxic`` and ``ordinary`` count the texts of each row. Each class weighs as the
-    root of its size, between equal classes, which would flag clean texts, and plain
-    counts, which would pass toxic ones. A slight ridge keeps separable data finite.
+    ``toxic`` and ``ordinary`` count the texts of each row. Every text weighs the same,
+    as equal classes would flag clean texts. A slight ridge keeps separable data finite.
     """
-    toxic, ordinary = (n / np.sqrt(max(n.sum(), 1)) for n in (toxic, ordinary))
     weight = (toxic + ordinary) / (toxic + ordinary).sum()
     share = toxic / (toxic + ordinary)
     centre = weight @ values
