@@ -7,10 +7,11 @@ discounted by twice their sampling error and both models give the freed mass to
 one shared estimate from all texts. A word seen in fewer than five labelled texts
 of either class thus has equal likelihoods on both sides and favours neither.
 
-A text is judged by its log-likelihood ratio per known word and by that of its
-most toxic word, so that a long ordinary text doesn't drown one toxic expression.
-A logistic curve, fitted on labelled texts that the counts leave out, turns both
-into a score.
+A text is judged by its log-likelihood ratio per known word, by the likelihood
+ratio of its average word and by the ratio of its most toxic one, so that a long
+ordinary text doesn't drown one toxic expression. The number of known words counts
+too, as long texts hold some odd word by chance. A logistic curve, fitted on
+labelled texts that the word counts leave out, turns these into a score.
 
 All counts and likelihoods are tables of words, which grow with the corpus.
 """
@@ -34,8 +35,11 @@ UNLABELLED, ORDINARY, TOXIC = 0, 1, 2
 # Rows of words, labels or texts sent whole to every executor (some 50 MB); more are
 # joined by shuffling.
 BROADCAST_WORDS, BROADCAST_LABELS = 500_000, 2_000_000
+# What the curve weighs, and the aggregates of a text's word weights that give it.
+EVIDENCE = {"mean": "avg(weight)", "strongest": "max(weight)",
+            "average_word": "ln(avg(exp(weight)))", "known_words": "ln(1 + count(*))"}
 # Steps of the logistic curve's fit, and cells per unit of evidence that it is fitted on.
-FIT_STEPS, CELLS_PER_UNIT = 50, 20
+FIT_STEPS, CELLS_PER_UNIT = 50, 4
 
 
 class ToxicityModel(NamedTuple):
@@ -45,9 +49,9 @@ class ToxicityModel(NamedTuple):
     """
 
     words: DataFrame | None
-    mean: float
-    strongest: float
+    slopes: list[float]
     offset: float
+    toxic_share: float
 
 
 def small_side(rows: DataFrame, most: int) -> DataFrame:
@@ -96,13 +100,13 @@ def word_evidence(docs: DataFrame, text: str, label: Column) -> DataFrame | None
 
 
 def text_evidence(docs: DataFrame, text: str, words: DataFrame) -> DataFrame:
-    """(key, mean, strongest) of every different text that holds a known word.
+    """(key, *EVIDENCE) of every different text that holds a known word.
 
     Copies of a text fall into one row and leave its figures as they are.
     """
     return (text_words(docs, text, text_key(text)).withColumnRenamed("beside", "key")
             .join(small_side(words, BROADCAST_WORDS), "word")
-            .groupBy("key").agg(F.avg("weight").alias("mean"), F.max("weight").alias("strongest")))
+            .groupBy("key").agg(*(F.expr(value).alias(name) for name, value in EVIDENCE.items())))
 
 
 def fit_curve(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
@@ -128,15 +132,16 @@ def fit_curve(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np
 
 
 def evidence_cells(docs: DataFrame, text: str, label: Column, words: DataFrame) -> pd.DataFrame:
-    """Number of toxic and of ordinary texts by their rounded evidence.
+    """Toxic and ordinary texts, counted by cells of like evidence, with each cell's averages.
 
-    Evidence is a logarithm of counts, so there are a few thousand cells at most.
+    All evidence is a logarithm of counts, so cells stay few however many texts there
+    are. Texts without known words are left out.
     """
-    cells = [F.round(F.coalesce(c, F.lit(0.0)) * CELLS_PER_UNIT).alias(c)
-             for c in ("mean", "strongest")]
+    cells = [F.round(F.col(c) * CELLS_PER_UNIT).alias(f"{c}_cell") for c in EVIDENCE]
     return (docs.select(text_key(text).alias("key"), label.alias("label"))
-            .join(text_evidence(docs, text, words), "key", "left").groupBy(*cells)
-            .agg(F.count_if(F.col("label") == TOXIC).alias("toxic"),
+            .join(text_evidence(docs, text, words), "key").groupBy(*cells)
+            .agg(*(F.avg(c).alias(c) for c in EVIDENCE),
+                 F.count_if(F.col("label") == TOXIC).alias("toxic"),
                  F.count_if(F.col("label") == ORDINARY).alias("ordinary")).toPandas())
 
 
@@ -152,14 +157,14 @@ def fit_toxicity(docs: DataFrame, text: str, label: Column) -> ToxicityModel:
     for_curve = F.coalesce(F.pmod(F.xxhash64(text), F.lit(4)) == 0, F.lit(False))
     words = word_evidence(docs, text, F.when(for_curve, UNLABELLED).otherwise(label))
     if words is None:
-        return ToxicityModel(None, 0.0, 0.0, 0.0)
+        return ToxicityModel(None, [], 0.0, 0.0)
     labelled = docs.where(label != UNLABELLED)
     scored = evidence_cells(labelled.where(for_curve), text, label, words)
     if not (scored["toxic"].sum() and scored["ordinary"].sum()):
         scored = evidence_cells(labelled, text, label, words)
-    return ToxicityModel(words, *map(float, fit_curve(
-        scored[["mean", "strongest"]].to_numpy(float) / CELLS_PER_UNIT,
-        scored["toxic"].to_numpy(float), scored["ordinary"].to_numpy(float))))
+    toxic, ordinary = (scored[c].to_numpy(float) for c in ("toxic", "ordinary"))
+    *slopes, offset = map(float, fit_curve(scored[list(EVIDENCE)].to_numpy(float), toxic, ordinary))
+    return ToxicityModel(words, slopes, offset, float(toxic.sum() / (toxic + ordinary).sum()))
 
 
 def score_toxicity(docs: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
@@ -169,14 +174,17 @@ def score_toxicity(docs: DataFrame, text: str, model: ToxicityModel) -> DataFram
     """
     if model.words is None:
         return docs.select(text_key(text).alias("key"), F.lit(0.0).alias("score")).limit(0)
-    evidence = (F.col("mean") * model.mean + F.col("strongest") * model.strongest + model.offset)
+    evidence = sum((F.col(c) * slope for c, slope in zip(EVIDENCE, model.slopes)), F.lit(model.offset))
     return text_evidence(docs, text, model.words).select(
         "key", (1 / (1 + F.exp(-evidence))).alias("score"))
 
 
 def blank_score(model: ToxicityModel) -> float:
-    """Score of null and empty texts and of those without known words; 0 without a model."""
-    return 0.0 if model.words is None else float(1 / (1 + np.exp(-model.offset)))
+    """Score of null and empty texts and of those without known words.
+
+    Nothing speaks for either class, so it is the share of toxic texts; 0 without a model.
+    """
+    return model.toxic_share
 
 
 def without_toxic(docs: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
