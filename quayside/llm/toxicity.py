@@ -163,7 +163,12 @@ def fit_toxicity(docs: DataFrame, text: str, label: Column) -> ToxicityModel:
     if not (scored["toxic"].sum() and scored["ordinary"].sum()):
         scored = evidence_cells(labelled, text, label, words)
     toxic, ordinary = (scored[c].to_numpy(float) for c in ("toxic", "ordinary"))
-    *slopes, offset = map(float, fit_curve(scored[list(EVIDENCE)].to_numpy(float), toxic, ordinary))
+    values = scored[list(EVIDENCE)].to_numpy(float)
+    *slopes, offset = map(float, fit_curve(values, toxic, ordinary))
+    if slopes[-1] > 0:
+        # Many known words may excuse an odd one but are no sign of toxicity themselves.
+        *slopes, offset = map(float, fit_curve(values[:, :-1], toxic, ordinary))
+        slopes.append(0.0)
     return ToxicityModel(words, slopes, offset, float(toxic.sum() / (toxic + ordinary).sum()))
 
 
