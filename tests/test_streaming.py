@@ -25,6 +25,19 @@ def test_landing_stream_matches_sql(spark):
     assert_same_rows(df, landing.LAND_CHANGES_HOURLY_SQL, scale="sf0.001")
 
 
+def test_landing_hour_is_one_file_however_far_apart_its_positions(spark, tmp_dir):
+    changes = spark.range(400).selectExpr(
+        "'lake.sales.orders' AS topic", "id * 5000000 AS position",
+        "timestamp'2024-05-01 00:30:00' + make_interval(0, 0, 0, 0, int(id % 40)) AS ts")
+    changes.repartition(1).write.parquet(f"{tmp_dir}/changes")
+    stream = stream_files(spark, f"{tmp_dir}/changes", changes.schema)
+    landing.land_hourly(stream, f"{tmp_dir}/landed", f"{tmp_dir}/progress")
+    landed = spark.read.format(landing.AVRO_FORMAT).load(f"{tmp_dir}/landed")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert landed.count() == 400 and landed.groupBy("day", "hour").count().count() == 40
+    assert len(landed.inputFiles()) < 40 + tasks  # an hour at the edge of a task's range has two
+
+
 ORDER_SCHEMA = (
     "orderid long, customerid long, salespersonpersonid long, pickedbypersonid long, "
     "contactpersonid long, backorderorderid long, orderdate int, expecteddeliverydate int, "
