@@ -14,7 +14,9 @@ that threshold less than once in a million times.
 Groups of equal texts are one entry. In an entry of many texts not all pairs are
 tried: texts are first compared with one hub, and what is linked already needs no
 second link. Pairs of texts that stay apart in spite of a shared entry are all
-compared in the end, so no link between different texts is lost.
+compared in the end, so no link between different texts is lost. In large entries
+that happens block by block inside tasks, which return what hangs together instead
+of every pair.
 """
 
 from __future__ import annotations
@@ -38,8 +40,10 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 # Agreement is counted on so many small symbols. In texts that are just similar
 # enough 208 agree on average (standard deviation 6.2), at 50 % similarity 160.
 SMALL_SYMBOLS, LEAST_AGREEING = 256, 177
-# Entries with more texts are compared in blocks of so many, inside tasks.
-TEXTS_PER_BLOCK = 256
+# Entries with more texts are compared inside tasks, in blocks of so many.
+TEXTS_IN_PAIRS, TEXTS_PER_BLOCK = 32, 256
+# Full shingle sets are compared in blocks of about so many texts and shingles at most.
+SETS_PER_BLOCK, SHINGLES_PER_BLOCK = 1024, 500_000
 # Texts of up to so many bytes in all are sent to the pairs, not the pairs to the texts.
 BROADCAST_BYTES = 32_000_000
 # Rounds with another hub each go on while they link more than this share of the texts.
@@ -145,61 +149,120 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .where(shared_shingles(F.col("text_a"), F.col("text_b"))).select("a", "b"))
 
 
-def blocked_pairs(large: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b): open pairs of entries with many texts, each found in the first entry it shares.
+def hung_together(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.Table:
+    """(a, b): each id with the smallest that it reaches, given which of ``a`` and ``b`` are linked.
 
-    Blocks of an entry meet one another; a task compares two of them by their sketches and
-    returns only the pairs that agree enough.
+    As many rows as ids at most, however many links there are.
+    """
+    none = np.iinfo(np.int64).max
+    ids, low_a, low_b = np.concatenate([a, b]), a, b
+    while True:
+        to_b = np.minimum(low_b, np.where(linked, low_a[:, None], none).min(axis=0, initial=none))
+        to_a = np.minimum(low_a, np.where(linked, to_b, none).min(axis=1, initial=none))
+        if (to_a == low_a).all() and (to_b == low_b).all():
+            break
+        low_a, low_b = to_a, to_b
+    low = np.concatenate([low_a, low_b])
+    return pa.table({"a": low[low != ids], "b": ids[low != ids]})
+
+
+def alike(large: DataFrame) -> DataFrame:
+    """(id, cluster, n): texts of entries with many texts that open pairs of like sketches connect.
+
+    Blocks of an entry meet one another; a task compares two of them.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def texts(cell: pa.Scalar) -> list[np.ndarray]:
             held = cell.values
-            flat = [held.field(i).to_numpy() for i in range(3)]
-            return [*flat, *(held.field(i).flatten().to_numpy().reshape(len(held), -1) for i in (3, 4))]
+            return [*(held.field(i).to_numpy() for i in range(3)),
+                    held.field(3).flatten().to_numpy().reshape(len(held), -1).view(np.uint64)]
 
         for batch in batches:
             for row in range(batch.num_rows):
-                same = batch.column("block")[row].as_py() == batch.column("other")[row].as_py()
                 a, b = (texts(batch.column(name)[row]) for name in ("texts", "others"))
-                bits = (a[3].view(np.uint64)[:, None] ^ b[3].view(np.uint64))
-                bits = (bits | bits >> np.uint64(1)) & np.uint64(0x5555555555555555)
-                near = SMALL_SYMBOLS - np.bitwise_count(bits).sum(axis=2, dtype=np.int64) >= LEAST_AGREEING
+                agreeing = np.full((len(a[0]), len(b[0])), SMALL_SYMBOLS, np.int16)
+                for x, y in zip(a[3].T, b[3].T):
+                    bits = x[:, None] ^ y
+                    bits = (bits | bits >> np.uint64(1)) & np.uint64(0x5555555555555555)
+                    agreeing -= np.bitwise_count(bits)
                 n, m = a[2][:, None], b[2]
-                near &= ((a[1][:, None] != b[1])
-                         & (100 * np.minimum(n, m) >= SIMILAR_PERCENT * np.maximum(n, m)))
-                i, j = np.nonzero(near & (a[0][:, None] < b[0]) if same else near)
-                shared = a[4][i] == b[4][j]
-                first = a[4][i, shared.argmax(axis=1)] == batch.column("key")[row].as_py()
-                i, j = a[0][i[first]], b[0][j[first]]
-                yield pa.RecordBatch.from_pydict({"a": np.minimum(i, j), "b": np.maximum(i, j)})
+                near = ((agreeing >= LEAST_AGREEING) & (a[1][:, None] != b[1])
+                        & (100 * np.minimum(n, m) >= SIMILAR_PERCENT * np.maximum(n, m)))
+                yield from hung_together(near, a[0], b[0]).to_batches()
 
     blocks = F.floor(F.col("n_texts") / TEXTS_PER_BLOCK) + 1
-    packed = (large.join(sets.select("id", "keys"), "id")
-              .groupBy("key", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
-              .agg(F.collect_list(F.struct("id", "component", "n", "small", "keys")).alias("texts")))
+    packed = (large.groupBy("key", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
+              .agg(F.collect_list(F.struct("id", "component", "n", "small")).alias("texts")))
     others = packed.select("key", F.col("block").alias("other"), F.col("texts").alias("others"))
-    return (packed.withColumn("other", F.explode(F.sequence(F.lit(0), "block")))
-            .join(others, ["key", "other"]).mapInArrow(compare, "a long, b long"))
+    near = (packed.withColumn("other", F.explode(F.sequence(F.lit(0), "block")))
+            .join(others, ["key", "other"]).mapInArrow(compare, "a long, b long").distinct().checkpoint())
+    return (connected_components(near).withColumnRenamed("component", "cluster")
+            .join(large.groupBy("id").agg(F.max("n").alias("n")), "id"))
+
+
+def shared_counts(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``a`` shares with each set of ``b``."""
+    sets, width = [*a, *b], 4096
+    _, column, held_by = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = held_by > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    counts = np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, int(shared.sum()), width):
+        part = slice(*np.searchsorted(column, [start, start + width]))
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[owner[part], column[part] - start] = 1
+        counts += holds[:len(a)] @ holds[len(a):].T
+    return counts.astype(np.int64)
+
+
+def links_within(clusters: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b): links that connect what full shingle sets connect within each cluster.
+
+    All texts of a cluster are compared with one another, two blocks in a task.
+    """
+    def compare(rows: pa.Table) -> pa.Table:
+        block, ids = rows["block"].to_numpy(), rows["doc_id"].to_numpy()
+        sets = list(shingle_sets(Hasher(), rows["text"].to_pylist()))
+        a, b = (np.flatnonzero(block == side) for side in (block.min(), block.max()))
+        both = shared_counts([sets[i] for i in a], [sets[i] for i in b])
+        sizes = np.array([len(s) for s in sets])
+        joint = sizes[a][:, None] + sizes[b] - both
+        return hung_together((both > 0) & (100 * both >= SIMILAR_PERCENT * joint), ids[a], ids[b])
+
+    sizes = clusters.groupBy("cluster").agg(F.greatest(
+        F.floor(F.count("*") / SETS_PER_BLOCK), F.floor(F.sum("n") / SHINGLES_PER_BLOCK)).alias("last"))
+    placed = (clusters.join(sizes, "cluster")
+              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1))
+              .select("id", "cluster", "block",
+                      F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("other")))
+    return (rows_of(texts, "doc_id", clusters.select("id")).join(placed, F.col("doc_id") == F.col("id"))
+            .select("cluster", F.least("block", "other").alias("low"),
+                    F.greatest("block", "other").alias("high"), "block", "doc_id", "text")
+            .groupBy("cluster", "low", "high").applyInArrow(compare, "a long, b long"))
+
+
+def still_open(labelled: DataFrame) -> DataFrame:
+    """Entries whose texts are not all in one component, with their size and ``main`` component."""
+    by_component = labelled.groupBy("key", "component").agg(F.count("*").alias("n_texts"))
+    mixed = (by_component.groupBy("key")
+             .agg(F.count("*").alias("n_components"), F.max_by("component", "n_texts").alias("main"),
+                  F.sum("n_texts").alias("n_texts"))
+             .where("n_components > 1").select("key", "main", "n_texts"))
+    return labelled.join(mixed, "key")
 
 
-def open_pairs(labelled: DataFrame, hubs: bool, sets: DataFrame) -> DataFrame:
+def open_pairs(still: DataFrame, hubs: bool) -> DataFrame:
     """(a, b): candidate pairs of texts that share an entry but no component yet.
 
     With ``hubs`` each entry's texts meet one of them only: the text that shares
     entries with the most others, as the source of many edited copies does.
     Without, all open pairs are returned; of an entry's largest component only the
-    pairs with other texts are looked at. ``sets`` then has the keys of every text.
+    pairs with other texts are looked at.
     """
-    by_component = labelled.groupBy("key", "component").agg(F.count("*").alias("n_texts"))
-    mixed = (by_component.groupBy("key")
-             .agg(F.count("*").alias("n_components"), F.max_by("component", "n_texts").alias("main"),
-                  F.sum("n_texts").alias("n_texts"))
-             .where("n_components > 1").select("key", "main", "n_texts"))
-    still = labelled.join(mixed, "key")
-    blocked = None
     if not hubs:
-        blocked = blocked_pairs(still.where(F.col("n_texts") > TEXTS_PER_BLOCK), sets)
-        still = still.where(F.col("n_texts") <= TEXTS_PER_BLOCK)
         other = still.where("component <> main")
         once = (F.col("component") == F.col("main")) | (F.col("id") < F.col("hub"))
     else:
@@ -209,12 +272,11 @@ def open_pairs(labelled: DataFrame, hubs: bool, sets: DataFrame) -> DataFrame:
         once = F.lit(True)
     other = other.select("key", F.col("id").alias("hub"), F.col("component").alias("hub_component"),
                          F.col("n").alias("hub_n"), F.col("small").alias("hub_small"))
-    found = (still.join(other, "key")
-             .where((F.col("component") != F.col("hub_component")) & once
-                    & (100 * F.least("n", "hub_n") >= SIMILAR_PERCENT * F.greatest("n", "hub_n"))
-                    & (agreeing("small", "hub_small") >= LEAST_AGREEING))
-             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")))
-    return (found.union(blocked) if blocked else found).distinct()
+    return (still.join(other, "key")
+            .where((F.col("component") != F.col("hub_component")) & once
+                   & (100 * F.least("n", "hub_n") >= SIMILAR_PERCENT * F.greatest("n", "hub_n"))
+                   & (agreeing("small", "hub_small") >= LEAST_AGREEING))
+            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -248,9 +310,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     links = tried = components = None
     every_pair = False
     while True:
-        pairs = open_pairs(labelled, not every_pair, sets)
+        still = still_open(labelled)
+        if every_pair:
+            many = F.col("n_texts") > TEXTS_IN_PAIRS
+            within = links_within(alike(still.where(many)).checkpoint(), texts)
+            still = still.where(~many)
+        pairs = open_pairs(still, not every_pair)
         pairs = (pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs).checkpoint()
-        found = confirmed(pairs, texts).distinct().checkpoint()
+        found = confirmed(pairs, texts)
+        found = (found.union(within) if every_pair else found).distinct().checkpoint()
         n_found = found.count()
         if n_found:
             links = links.union(found) if links else found

@@ -44,3 +44,27 @@ def test_edited_copies_against_all_pairs(spark, monkeypatch, per_block):
     found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
     expected = groups_by_hand(texts)
     assert found == expected and 2 < len(set(expected.values())) < 100
+
+
+def test_pairs_of_a_large_group_stay_inside_tasks(spark, monkeypatch):
+    """200 copies with four changed words each, most of them just too different to be linked."""
+    monkeypatch.setattr(near_duplicates, "TEXTS_IN_PAIRS", 8)
+    monkeypatch.setattr(near_duplicates, "SETS_PER_BLOCK", 70)
+    draw, texts, moved = random.Random(6), {}, []
+    source = [f"w{i}" for i in range(200)]
+    for i in range(200):
+        copy = list(source)
+        for place in draw.sample(range(200), 4):
+            copy[place] = f"x{i}-{place}"
+        texts[i] = " ".join(copy)
+    confirmed = near_duplicates.confirmed
+
+    def counted(pairs, docs):
+        moved.append(pairs.count())
+        return confirmed(pairs, docs)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == groups_by_hand(texts) and len(set(found.values())) > 20
+    assert sum(moved) < 10 * len(texts), moved  # of 19,900 pairs
