@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import rows_of, short_batches
+from quayside.llm.batches import few_tasks, rows_of, short_batches
 from quayside.llm.components import connected_components
 from quayside.llm.shingles import Hasher, chunks, shingle_sets
 from quayside.session import ensure_checkpoint_dir, new_run_dir
@@ -244,17 +244,18 @@ def links_within(clusters: DataFrame, texts: DataFrame) -> DataFrame:
             .groupBy("cluster", "low", "high").applyInArrow(compare, "a long, b long"))
 
 
-def still_open(labelled: DataFrame) -> DataFrame:
+def still_open(labelled: DataFrame, n_entries: int) -> DataFrame:
     """Entries whose texts are not all in one component, with their size and ``main`` component."""
-    by_component = labelled.groupBy("key", "component").agg(F.count("*").alias("n_texts"))
+    by_component = few_tasks(labelled.groupBy("key", "component").agg(F.count("*").alias("n_texts")),
+                             n_entries)
     mixed = (by_component.groupBy("key")
              .agg(F.count("*").alias("n_components"), F.max_by("component", "n_texts").alias("main"),
                   F.sum("n_texts").alias("n_texts"))
              .where("n_components > 1").select("key", "main", "n_texts"))
-    return labelled.join(mixed, "key")
+    return few_tasks(labelled.join(mixed, "key"), n_entries).checkpoint()
 
 
-def open_pairs(still: DataFrame, hubs: bool) -> DataFrame:
+def open_pairs(still: DataFrame, n_entries: int, hubs: bool) -> DataFrame:
     """(a, b): candidate pairs of texts that share an entry but no component yet.
 
     With ``hubs`` each entry's texts meet one of them only: the text that shares
@@ -267,16 +268,17 @@ def open_pairs(still: DataFrame, hubs: bool) -> DataFrame:
         once = (F.col("component") == F.col("main")) | (F.col("id") < F.col("hub"))
     else:
         met = still.groupBy("id").agg(F.sum("n_texts").alias("met"))
-        other = still.join(met, "id").groupBy("key").agg(F.max(F.struct(
+        other = few_tasks(still.join(met, "id"), n_entries).groupBy("key").agg(F.max(F.struct(
             "met", "id", "component", "n", "small")).alias("hub")).select("key", "hub.*")
         once = F.lit(True)
     other = other.select("key", F.col("id").alias("hub"), F.col("component").alias("hub_component"),
                          F.col("n").alias("hub_n"), F.col("small").alias("hub_small"))
-    return (still.join(other, "key")
+    near = (still.join(other, "key")
             .where((F.col("component") != F.col("hub_component")) & once
                    & (100 * F.least("n", "hub_n") >= SIMILAR_PERCENT * F.greatest("n", "hub_n"))
                    & (agreeing("small", "hub_small") >= LEAST_AGREEING))
-            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")))
+    return few_tasks(near, n_entries).distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -301,24 +303,27 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # Most entries hold one text and go; the others then get what is compared.
     filed = sets.select("id", F.explode("keys").alias("key"))
     shared = filed.groupBy("key").agg(F.count("*").alias("n_texts")).where("n_texts > 1")
-    entries = (filed.join(shared, "key").select("key", "id").join(sets.select("id", "n", "small"), "id")
-               .select("key", "id", "n", "small").checkpoint())
+    n_texts = sketched.count()
+    entries = few_tasks(few_tasks(filed.join(shared, "key").select("key", "id"), n_texts)
+                        .join(sets.select("id", "n", "small"), "id")
+                        .select("key", "id", "n", "small"), n_texts).checkpoint()
+    n_entries = entries.count()
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
-    n_texts = sketched.count()
     labelled = entries.withColumn("component", F.col("id"))
     links = tried = components = None
     every_pair = False
     while True:
-        still = still_open(labelled)
+        still = still_open(labelled, n_entries)
         if every_pair:
             many = F.col("n_texts") > TEXTS_IN_PAIRS
             within = links_within(alike(still.where(many)).checkpoint(), texts)
             still = still.where(~many)
-        pairs = open_pairs(still, not every_pair)
-        pairs = (pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs).checkpoint()
+        pairs = open_pairs(still, n_entries, not every_pair)
+        pairs = few_tasks(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs,
+                          n_entries).checkpoint()
         found = confirmed(pairs, texts)
-        found = (found.union(within) if every_pair else found).distinct().checkpoint()
+        found = few_tasks((found.union(within) if every_pair else found).distinct(), n_entries).checkpoint()
         n_found = found.count()
         if n_found:
             links = links.union(found) if links else found

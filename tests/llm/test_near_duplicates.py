@@ -7,6 +7,7 @@ import random
 import pytest
 
 from quayside.llm import near_duplicates
+from quayside.llm.components import connected_components
 
 
 def groups_by_hand(texts: dict[int, str]) -> dict[int, int]:
@@ -68,3 +69,19 @@ def test_pairs_of_a_large_group_stay_inside_tasks(spark, monkeypatch):
     found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
     assert found == groups_by_hand(texts) and len(set(found.values())) > 20
     assert sum(moved) < 10 * len(texts), moved  # of 19,900 pairs
+
+
+def test_small_link_tables_take_few_tasks(spark):
+    links = spark.createDataFrame([(7, 3), (3, 9), (9, 1), (20, 30), (30, 25), (5, 5)], "a long, b long")
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        components = connected_components(links)
+        assert components.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert sorted(map(tuple, components.collect())) == [
+            (1, 1), (3, 1), (7, 1), (9, 1), (20, 20), (25, 20), (30, 20)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
