@@ -42,6 +42,8 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 SMALL_SYMBOLS, LEAST_AGREEING = 256, 177
 # Entries with more texts are compared inside tasks, in blocks of so many.
 TEXTS_IN_PAIRS, TEXTS_PER_BLOCK = 32, 256
+# A task remembers the links of about so many texts; beyond that it starts anew.
+TEXTS_IN_FOREST = 500_000
 # Full shingle sets are compared in blocks of about so many texts and shingles at most.
 SETS_PER_BLOCK, SHINGLES_PER_BLOCK = 1024, 500_000
 # Texts of up to so many bytes in all are sent to the pairs, not the pairs to the texts.
@@ -166,10 +168,36 @@ def hung_together(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.Table:
     return pa.table({"a": low[low != ids], "b": ids[low != ids]})
 
 
-def alike(large: DataFrame) -> DataFrame:
+class Forest:
+    """Links that a task has returned, to tell those that connect nothing new."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def root(self, text: int) -> int:
+        above = self.above
+        while (up := above.setdefault(text, text)) != text:
+            above[text] = above[up]
+            text = up
+        return text
+
+    def new(self, links: pa.Table) -> pa.Table:
+        """Those of the ``links`` (a, b) that connect what none before them did."""
+        if len(self.above) > TEXTS_IN_FOREST:
+            self.above.clear()
+        fresh = []
+        for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
+            a, b = self.root(a), self.root(b)
+            fresh.append(a != b)
+            self.above[max(a, b)] = min(a, b)
+        return links.filter(pa.array(fresh, pa.bool_()))
+
+
+def alike(large: DataFrame, n_entries: int) -> DataFrame:
     """(id, cluster, n): texts of entries with many texts that open pairs of like sketches connect.
 
-    Blocks of an entry meet one another; a task compares two of them.
+    Blocks of an entry meet one another, two at a time. Like texts share many entries, so
+    a task returns only links that connect something new: one row per text at most.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def texts(cell: pa.Scalar) -> list[np.ndarray]:
@@ -177,6 +205,7 @@ def alike(large: DataFrame) -> DataFrame:
             return [*(held.field(i).to_numpy() for i in range(3)),
                     held.field(3).flatten().to_numpy().reshape(len(held), -1).view(np.uint64)]
 
+        forest = Forest()
         for batch in batches:
             for row in range(batch.num_rows):
                 a, b = (texts(batch.column(name)[row]) for name in ("texts", "others"))
@@ -188,14 +217,14 @@ def alike(large: DataFrame) -> DataFrame:
                 n, m = a[2][:, None], b[2]
                 near = ((agreeing >= LEAST_AGREEING) & (a[1][:, None] != b[1])
                         & (100 * np.minimum(n, m) >= SIMILAR_PERCENT * np.maximum(n, m)))
-                yield from hung_together(near, a[0], b[0]).to_batches()
+                yield from forest.new(hung_together(near, a[0], b[0])).to_batches()
 
     blocks = F.floor(F.col("n_texts") / TEXTS_PER_BLOCK) + 1
     packed = (large.groupBy("key", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
               .agg(F.collect_list(F.struct("id", "component", "n", "small")).alias("texts")))
     others = packed.select("key", F.col("block").alias("other"), F.col("texts").alias("others"))
-    near = (packed.withColumn("other", F.explode(F.sequence(F.lit(0), "block")))
-            .join(others, ["key", "other"]).mapInArrow(compare, "a long, b long").distinct().checkpoint())
+    met = packed.withColumn("other", F.explode(F.sequence(F.lit(0), "block"))).join(others, ["key", "other"])
+    near = few_tasks(met, n_entries).mapInArrow(compare, "a long, b long").distinct().checkpoint()
     return (connected_components(near).withColumnRenamed("component", "cluster")
             .join(large.groupBy("id").agg(F.max("n").alias("n")), "id"))
 
@@ -317,7 +346,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         still = still_open(labelled, n_entries)
         if every_pair:
             many = F.col("n_texts") > TEXTS_IN_PAIRS
-            within = links_within(alike(still.where(many)).checkpoint(), texts)
+            within = links_within(alike(still.where(many), n_entries).checkpoint(), texts)
             still = still.where(~many)
         pairs = open_pairs(still, n_entries, not every_pair)
         pairs = few_tasks(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from quayside.llm import near_duplicates
@@ -85,3 +86,11 @@ def test_small_link_tables_take_few_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_links_found_in_several_entries_are_returned_once():
+    forest = near_duplicates.Forest()
+    links = pa.table({"a": [1, 1, 2], "b": [2, 3, 3]})
+    assert forest.new(links).to_pydict() == {"a": [1, 1], "b": [2, 3]}
+    assert forest.new(links).num_rows == 0
+    assert forest.new(pa.table({"a": [2, 7], "b": [7, 8]})).to_pydict() == {"a": [2, 7], "b": [7, 8]}
