@@ -144,6 +144,18 @@ def test_changed_passages_are_almost_never_missed(spark):
     assert {tuple(r)[:4] for r in found} == {(1000 + i, 40, 50, i) for i in range(400)}
 
 
+def test_passages_are_found_though_earlier_texts_hold_all_their_phrases(spark):
+    """Ten earlier texts hold nine words each of every passage, so no phrase leads to its source alone."""
+    repeated = [words(6000 + i, 50) for i in range(30)]
+    rows = [(j, " ".join(" ".join([*passage[5 * j:5 * j + 9], *words(7000 + 100 * j + i, 12)])
+                         for i, passage in enumerate(repeated)), "x") for j in range(10)]
+    for i, passage in enumerate(repeated):
+        rows += [(1000 + i, " ".join([*words(8000 + i, 60), *passage, *words(8100 + i, 30)]), "x"),
+                 (2000 + i, " ".join([*words(8200 + i, 40), *passage, *words(8300 + i, 50)]), "x")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {tuple(r)[:4] for r in found} == {(2000 + i, 40, 50, 1000 + i) for i in range(30)}
+
+
 def test_pipeline_decides_by_row_where_ids_are_shared_or_missing(spark):
     a, b, c, d = (" ".join(words(seed, 70)) for seed in range(20, 24))
     docs = spark.createDataFrame(
