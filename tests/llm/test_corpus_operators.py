@@ -156,6 +156,28 @@ def test_passages_are_found_though_earlier_texts_hold_all_their_phrases(spark):
     assert {tuple(r)[:4] for r in found} == {(2000 + i, 40, 50, 1000 + i) for i in range(30)}
 
 
+def test_passages_that_others_hold_together_are_left_out(spark):
+    text = words(8400, 120)
+    rows = [(1, " ".join([*text[:60], *words(8401, 30)]), "x"), (2, " ".join([*text[20:80], *words(8402, 30)]), "x"),
+            (3, " ".join([*text[40:], *words(8403, 30)]), "x"), (4, " ".join(text), "x")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {tuple(r)[:4] for r in found if r.doc_id == 4} == {(4, 0, 60, 1), (4, 40, 80, 3)}
+
+
+def test_passages_are_found_in_every_block_and_share(spark, monkeypatch):
+    """Texts of one family, of which only the one before has the same three changed words."""
+    monkeypatch.setattr(passages, "BLOCK_TEXTS", 7)
+    monkeypatch.setattr(passages, "TASK_SOURCES", 5)
+    base, rows = words(8500, 60), []
+    for i in range(40):
+        text = list(base)
+        for k in (10, 25, 40):
+            text[k] = f"changed{i // 2}at{k}"
+        rows.append((i, " ".join([*words(8600 + i, 20), *text]), "x"))
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {tuple(r)[:4] for r in found} == {(i, 20, 60, i - 1) for i in range(1, 40, 2)}
+
+
 def test_pipeline_decides_by_row_where_ids_are_shared_or_missing(spark):
     a, b, c, d = (" ".join(words(seed, 70)) for seed in range(20, 24))
     docs = spark.createDataFrame(
