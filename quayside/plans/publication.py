@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,6 +51,7 @@ def unique_column(spec: IngestSpec) -> str | None:
     return found[0] if found else None
 
 
+WITH_UNIQUE_COLUMN = [table for table, spec in CAPTURED.items() if unique_column(spec)]
 SLOTS = max(len(row_checks(spec)) for spec in CAPTURED.values())
 COUNTED = [f"{kind}_{i}" for i in range(SLOTS) for kind in ("broken", "valued")]
 
@@ -77,19 +80,29 @@ def checked_rows(rows: DataFrame, table: str) -> DataFrame:
         *(flag.cast("long").alias(name) for flag, name in zip(flags, COUNTED)))
 
 
-def audit_batches(writes: DataFrame, decisions: DataFrame) -> DataFrame:
+def before_and_after(writes: DataFrame, failed: DataFrame) -> DataFrame:
+    """Every written row with what its record held in the validated table before and after
+    it, given the ``failed`` batches (table_name, batch_id), which are not published."""
+    earlier = (Window.partitionBy("table_name", "record_id").orderBy("batch_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    published = F.col("failed").isNull() & F.col("batch_id").isNotNull()
+    held = F.when(published, F.struct("unique_value", *COUNTED))
+    return (writes.join(failed.withColumn("failed", F.lit(True)), BATCH, "left")
+            .select(*BATCH, "unique_value", *COUNTED, held.alias("held"),
+                    F.last(held, True).over(earlier).alias("before"))
+            .withColumn("after", F.coalesce("held", "before")).drop("held"))
+
+
+def audit_batches(writes: DataFrame, failed: DataFrame) -> DataFrame:
     """(table_name, batch_id, rows_checked, failed_checks) of every batch's candidate, given
-    which batches are published.
+    which batches failed.
 
     A candidate holds the batch's own rows and, of every other record, what was last
     published. Each written row tells what the record held in the validated table before
     and after it, so the candidate's totals are running sums over a table's batches."""
-    history = Window.partitionBy("table_name", "record_id").orderBy("batch_id")
-    held = F.when(F.col("published"), F.struct("unique_value", *COUNTED))
-    rows = writes.join(decisions, BATCH, "left").select(
-        *BATCH, "unique_value", *COUNTED,
-        F.last(held, True).over(history.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.last(held, True).over(history).alias("after"))
+    rows = before_and_after(writes, failed)
+    # Most tables have no unique column beside the key; their rows need no second look.
+    with_unique = before_and_after(writes.where(F.col("table_name").isin(WITH_UNIQUE_COLUMN)), failed)
 
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0))
@@ -106,7 +119,7 @@ def audit_batches(writes: DataFrame, decisions: DataFrame) -> DataFrame:
     failed = sum((((in_candidate[f"broken_{i}"] > 0) | (in_candidate[f"valued_{i}"] == 0)).cast("int")
                   for i in range(SLOTS)), F.lit(0))
     return (sums.select(*BATCH, "rows_checked", failed.alias("failed"))
-            .join(shared_values(rows), BATCH, "left")
+            .join(shared_values(with_unique), BATCH, "left")
             .select(*BATCH, "rows_checked",
                     (F.col("failed") + F.coalesce("shared", F.lit(0))).cast("int").alias("failed_checks")))
 
@@ -138,7 +151,7 @@ class Publication:
         for_each_table(lambda table: self._stage_candidates(captured, table), self.tables)
         writes = union_all([checked_rows(self.candidates(table), table) for table in self.tables])
         self.writes = stage(writes, f"{lake}/checked")
-        self.report = self._decide()
+        self.report, self.failed = self._decide()
 
     def _stage_candidates(self, captured: CapturedRecords, table: str) -> None:
         rows = stamped_rows(captured.records(table), "record_id", "version").drop("_hour_no")
@@ -148,24 +161,28 @@ class Publication:
         """The rows that every batch wrote into a raw table."""
         return self.spark.read.parquet(f"{self.lake}/candidates/{table}")
 
-    def _decide(self) -> DataFrame:
-        broken = sum((F.sum(f"broken_{i}") for i in range(SLOTS)), F.lit(0))
-        decisions = stage(self.writes.groupBy(*BATCH).agg((broken == 0).alias("published")),
-                          f"{self.lake}/decisions/0")
+    def _decide(self) -> tuple[DataFrame, DataFrame]:
+        """The report of every batch, and the batches that failed.
+
+        Only the failed batches are passed on and joined; most batches pass."""
+        broken = reduce(or_, (F.col(f"broken_{i}") > 0 for i in range(SLOTS)))
+        failed = stage(self.writes.where(broken).select(*BATCH).distinct(), f"{self.lake}/failed/0")
         for turn in count(1):
-            report = stage(audit_batches(self.writes, decisions)
+            report = stage(audit_batches(self.writes, failed)
                            .withColumn("published", F.col("failed_checks") == 0),
                            f"{self.lake}/decisions/{turn}")
-            changed = report.join(decisions.withColumnRenamed("published", "before"), BATCH)
-            if changed.where("published <> before").isEmpty():
-                return report
-            decisions = report.select(*BATCH, "published")
+            before = failed.withColumn("failed", F.lit(True))
+            changed = (report.where(F.col("batch_id").isNotNull()).join(before, BATCH, "left")
+                       .where(F.col("published") == F.col("failed").isNotNull()))
+            if changed.isEmpty():
+                return report, failed
+            failed = stage(report.where(~F.col("published")).select(*BATCH), f"{self.lake}/failed/{turn}")
 
     def published(self, table: str, last: int | None = None) -> DataFrame:
         """Rows of the published batches up to ``last``, or of all."""
-        batches = self.report.where((F.col("table_name") == table) & F.col("published")
-                                    & (F.col("batch_id") <= (last or 1 << 62))).select("batch_id")
-        return self.candidates(table).join(batches, "batch_id", "left_semi")
+        failed = self.failed.where(F.col("table_name") == table).select("batch_id")
+        return (self.candidates(table).where(F.col("batch_id") <= (last or 1 << 62))
+                .join(failed, "batch_id", "left_anti"))
 
     def state(self, table: str, last: int | None = None) -> DataFrame:
         """The validated table as the batches up to ``last``, or all, leave it."""

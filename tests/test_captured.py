@@ -15,6 +15,8 @@ from quayside.plans import account_reports, capture, publication, reports, upkee
 from quayside.plans.capture import CapturedRecords, ingest_tables
 from quayside.plans.captured_specs import CAPTURED
 from quayside.plans.ingest import read_keyed
+from quayside.session import new_run_dir
+from quayside.sources.tables import stage
 
 ENVELOPES = ("topic string, source_schema string, source_table string, record_key string, op string, "
              "position long, ts timestamp, before_json string, after_json string")
@@ -138,6 +140,31 @@ def test_country_names_over_time_and_recovery(spark, tmp_path):
     assert [(r.record_id, r.country_name) for r in kept] == [(3, "A")]
 
 
+def test_records_without_id_and_repeated_changes(spark, tmp_path):
+    root = write_envelopes(spark, tmp_path, [
+        (1, None, 0, country(1, "A"), "r"), (2, None, 1, country(2, "B"), "c"),
+        (3, 3, 1, country(3, "C"), "c"), (3, 3, 1, country(3, "C"), "c"),
+        (4, 4, 2, country(4, "C"), "c")])                                   # 3 holds C: held back
+    found, report = compare_with_hand(spark, root, ("application_countries",))
+    assert [b - 2024010100 for _, b, *_, published in sorted(report) if not published] == [2]
+    # A record without an id is never found again, so it is listed each time.
+    for _ in range(2):
+        held = publication.recover(found).select(*publication.HELD_COLUMNS).collect()
+        assert {tuple(r)[1:] for r in held} == {
+            (None, 2024010101, "recovered", 0), (4, 2024010102, "quarantined", 1)}
+
+
+def test_only_tables_with_a_unique_column_are_audited_twice(spark):
+    flags = ", ".join(f"{name} long" for name in publication.COUNTED)
+    folder = new_run_dir(spark, "test")
+    writes = stage(spark.createDataFrame([], "table_name string, record_id long, version long, "
+                                             f"batch_id long, unique_value string, {flags}"), f"{folder}/writes")
+    failed = stage(writes.select(*publication.BATCH), f"{folder}/failed")
+    plan = publication.audit_batches(writes, failed)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "record_id" in line]
+    assert ["application_countries" in scan for scan in scans] == [False, True]
+
+
 def test_deleted_rows_leave_every_zone(spark, tmp_path):
     assert_same_rows(upkeep.apply_source_deletes(spark, data_dir()), upkeep.APPLY_SOURCE_DELETES_SQL)
 
@@ -162,7 +189,6 @@ def test_deleted_rows_leave_every_zone(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def compacted(spark):
-    from quayside.session import new_run_dir
     lake = new_run_dir(spark, "test")
     tables = ("sales_orders", "sales_order_lines", "application_cities", "purchasing_purchase_orders")
     ingest_tables(CapturedRecords(spark, data_dir(), lake, tables), lake)
