@@ -188,9 +188,13 @@ class Publication:
         """The validated table as the batches up to ``last``, or all, leave it."""
         return latest_per_key(self.published(table, last), ["record_id"], ["batch_id"])
 
-    def raw(self, table: str) -> DataFrame:
-        """The raw table after the last batch: what was written last for every record."""
-        return latest_per_key(self.candidates(table), ["record_id"], ["batch_id"])
+    def raw(self, table: str, records: DataFrame | None = None) -> DataFrame:
+        """The raw table after the last batch: what was written last for every record, or
+        for those of ``records`` (record_id)."""
+        rows = self.candidates(table)
+        if records is not None:
+            rows = rows.join(records, "record_id", "left_semi")
+        return latest_per_key(rows, ["record_id"], ["batch_id"])
 
     def upsert(self, zone: str, table: str, rows: DataFrame) -> None:
         """Merge rows into a table of a zone, by key range."""
@@ -236,18 +240,21 @@ def held_back_rows(publication: Publication) -> DataFrame:
     A row fails a check that it breaks itself. The value of a unique column fails if
     another raw row of the table has the same."""
     keys = ["table_name", "record_id"]
-    raw = latest_per_key(publication.writes, keys, ["batch_id"])
-    shared = (raw.where(F.col("unique_value").isNotNull()).groupBy("table_name", "unique_value").count()
+    broken = sum((F.col(f"broken_{i}") for i in range(SLOTS)), F.lit(0))
+    raw = latest_per_key(publication.writes.select(
+        *keys, "version", "batch_id", "unique_value", broken.alias("broken")), keys, ["batch_id"])
+    shared = (raw.where(F.col("table_name").isin(WITH_UNIQUE_COLUMN) & F.col("unique_value").isNotNull())
+              .groupBy("table_name", "unique_value").count()
               .where("count > 1").select("table_name", "unique_value", F.lit(1).alias("shared")))
     stored = union_all([publication.validated(table).select(
         F.lit(table).alias("table_name"), "record_id", F.col("version").alias("stored_version"),
         F.lit(True).alias("stored")) for table in publication.tables])
-    broken = sum((F.col(f"broken_{i}") for i in range(SLOTS)), F.coalesce("shared", F.lit(0)))
+    faults = F.col("broken") + F.coalesce("shared", F.lit(0))
     return (raw.join(stored, keys, "left")
             .where("stored is null or not version <=> stored_version")
             .join(shared, ["table_name", "unique_value"], "left")
-            .select(*keys, "batch_id", F.when(broken == 0, "recovered").otherwise("quarantined")
-                    .alias("outcome"), broken.cast("int").alias("failed_checks")))
+            .select(*keys, "batch_id", F.when(faults == 0, "recovered").otherwise("quarantined")
+                    .alias("outcome"), faults.cast("int").alias("failed_checks")))
 
 
 def recover(publication: Publication) -> DataFrame:
@@ -263,7 +270,8 @@ def recover(publication: Publication) -> DataFrame:
     def move(work: tuple[str, str]) -> None:
         table, outcome = work
         mine = held.where((F.col("table_name") == table) & (F.col("outcome") == outcome))
-        rows = publication.raw(table).join(mine.select("record_id", "failed_checks"), "record_id")
+        rows = (publication.raw(table, mine.select("record_id"))
+                .join(mine.select("record_id", "failed_checks"), "record_id"))
         if outcome == "recovered":
             publication.upsert("validated", table, rows.drop("failed_checks"))
         else:

@@ -113,11 +113,23 @@ def compare_with_hand(spark, root, tables):
     return found, report
 
 
+def scans_of_countries_only(df):
+    """For every scan of the written rows in a plan: whether it reads only countries."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return ["application_countries" in line for line in plan.splitlines()
+            if "FileScan" in line and "unique_value" in line]
+
+
 def test_validation_against_hourly_model(spark):
-    _, report = compare_with_hand(spark, data_dir("odd"), (
+    found, report = compare_with_hand(spark, data_dir("odd"), (
         "sales_customer_transactions", "sales_order_lines", "purchasing_suppliers",
         "application_countries", "sales_buying_groups"))
     assert sum(not published for *_, published in report) > 20
+    assert scans_of_countries_only(publication.held_back_rows(found)) == [False, True]
+
+    some = found.candidates("sales_order_lines").where("record_id % 7 = 0").select("record_id")
+    wanted = found.raw("sales_order_lines").where("record_id % 7 = 0")
+    assert Counter(found.raw("sales_order_lines", some).collect()) == Counter(wanted.collect())
 
 
 def test_country_names_over_time_and_recovery(spark, tmp_path):
@@ -160,9 +172,7 @@ def test_only_tables_with_a_unique_column_are_audited_twice(spark):
     writes = stage(spark.createDataFrame([], "table_name string, record_id long, version long, "
                                              f"batch_id long, unique_value string, {flags}"), f"{folder}/writes")
     failed = stage(writes.select(*publication.BATCH), f"{folder}/failed")
-    plan = publication.audit_batches(writes, failed)._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in plan.splitlines() if "FileScan" in line and "record_id" in line]
-    assert ["application_countries" in scan for scan in scans] == [False, True]
+    assert scans_of_countries_only(publication.audit_batches(writes, failed)) == [False, True]
 
 
 def test_deleted_rows_leave_every_zone(spark, tmp_path):
