@@ -38,6 +38,20 @@ def test_landing_hour_is_one_file_however_far_apart_its_positions(spark, tmp_dir
     assert len(landed.inputFiles()) < 40 + tasks  # an hour at the edge of a task's range has two
 
 
+def test_small_landed_files_share_tasks(spark, tmp_dir):
+    rows = spark.range(64).selectExpr("id AS position", "if(id % 8 = 0, null, id) AS value")
+    rows.repartition(64, "position").write.option("maxRecordsPerFile", 1).format(
+        landing.AVRO_FORMAT).save(f"{tmp_dir}/landed")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")  # a read for every file
+    try:
+        landed = landing.read_landed(spark, f"{tmp_dir}/landed")
+        assert landed.rdd.getNumPartitions() == 8
+        assert sorted(map(tuple, landed.collect())) == sorted(map(tuple, rows.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 ORDER_SCHEMA = (
     "orderid long, customerid long, salespersonpersonid long, pickedbypersonid long, "
     "contactpersonid long, backorderorderid long, orderdate int, expecteddeliverydate int, "
